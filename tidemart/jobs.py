@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemart.plans import ingest
 from tidemart.plans.details import ORDER_FACT_COLUMNS
+from tidemart.plans.reports import freshness, items, operations, reviews, sales
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources import grids
 
@@ -153,3 +154,392 @@ def item_ownership(spark: SparkSession, root: str) -> DataFrame:
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """The central daily sales mart."""
     return _wh(spark, root).daily_sales
+
+
+def clip_remix_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Remix clip sales per business day, tier and author."""
+    return _wh(spark, root).clip_remix_daily
+
+
+def clip_editor_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Clip editor sales per business day, tier and account."""
+    return _wh(spark, root).clip_editor_daily
+
+
+def clip_network_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Agency-network clip sales per business day, tier and network id."""
+    return _wh(spark, root).clip_network_daily
+
+
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of still-valid commission finally earned, per anchor and order age."""
+    return _wh(spark, root).retention_curve
+
+
+def income_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted month-to-date income per anchor and day."""
+    return _wh(spark, root).income_forecast.drop("company_rate")
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly target attainment per anchor."""
+    return _wh(spark, root).target_attainment
+
+
+# Sales reports.
+
+def cohort_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One leader's cohort: yesterday and month-to-date GMV, commission and target attainment."""
+    w = _wh(spark, root)
+    return sales.cohort_scorecard(w.daily_sales, w.targets, w.cohort, w.periods)
+
+
+def item_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date performance per cohort anchor and item, with anchor subtotals."""
+    w = _wh(spark, root)
+    return sales.item_performance(w.daily_sales, w.cohort, w.periods)
+
+
+def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Yesterday and month-to-date per cohort anchor, name variants merged."""
+    return _wh(spark, root).team_performance
+
+
+def formatted_team_report(spark: SparkSession, root: str) -> DataFrame:
+    """Team performance as display text."""
+    return sales.formatted_team_report(_wh(spark, root).team_performance)
+
+
+def anchor_target_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date final GMV against target per anchor."""
+    w = _wh(spark, root)
+    return sales.anchor_target_progress(w.daily_sales, w.targets, w.periods)
+
+
+def company_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Company-wide yesterday and month-to-date sales, income and target."""
+    w = _wh(spark, root)
+    return sales.company_scorecard(w.daily_sales, w.income_forecast, w.clip_all, w.targets, w.periods)
+
+
+def project_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The company scorecard per project group, in pinned order."""
+    w = _wh(spark, root)
+    return sales.project_scorecard(w.daily_sales, w.income_forecast, w.clip_all, w.anchors, w.targets,
+                                   w.periods)
+
+
+def target_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Anchors numbered by priority, final GMV and target."""
+    w = _wh(spark, root)
+    return sales.target_leaderboard(w.daily_sales, w.anchors, w.targets, w.periods)
+
+
+def combined_gmv(spark: SparkSession, root: str) -> DataFrame:
+    """Online plus offline final GMV per anchor, total last."""
+    w = _wh(spark, root)
+    return sales.combined_gmv(w.daily_sales, w.sheet("offline_sales"), w.periods)
+
+
+def item_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date cohort items with first sale, BD and return rate by GMV."""
+    w = _wh(spark, root)
+    return sales.item_listing(w.daily_sales, w.cohort, w.periods)
+
+
+def protected_items(spark: SparkSession, root: str) -> DataFrame:
+    """Yesterday's big-selling item rows with a protection date."""
+    w = _wh(spark, root)
+    return sales.protected_items(w.daily_sales, w.periods)
+
+
+def high_value_items(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date item rows above 10,000 final GMV for every account, with category levels."""
+    w = _wh(spark, root)
+    ranges = sales.account_ranges(w.account_dim, w.periods.mtd_start, w.periods.yesterday)
+    return sales.high_value_items(w.daily_sales, ranges)
+
+
+def best_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Last week's item and anchor totals ranked by gross GMV."""
+    w = _wh(spark, root)
+    return sales.best_sellers(w.daily_sales, w.periods)
+
+
+def refund_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Yesterday's refund rate by GMV per cohort item, with a total."""
+    w = _wh(spark, root)
+    return sales.refund_rates(w.daily_sales, w.cohort, w.periods)
+
+
+def unregistered_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items sold since the floor month with no registered product."""
+    from tidemart.plans.reports.common import leader_accounts
+    w = _wh(spark, root)
+    return sales.unregistered_items(w.daily_sales, w.link_fact, leader_accounts(w.raw("accounts")), w.periods)
+
+
+def item_commission_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Items over 1,000 month-to-date final GMV per account with their dominant rate pair and link status."""
+    w = _wh(spark, root)
+    return items.item_commission_rates(w.live_order_fact, w.account_dim, w.link_fact, w.periods)
+
+
+def external_sourcing_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of final GMV from items with no BD owner."""
+    import datetime as dt
+    w = _wh(spark, root)
+    p = w.periods
+    month_end = (p.mtd_start + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+    return sales.external_sourcing_rate(w.daily_sales, p.mtd_start.replace(month=1), month_end)
+
+
+def bd_daily_gmv(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per anchor and BD, offline items excluded."""
+    w = _wh(spark, root)
+    return sales.bd_daily_gmv(w.daily_sales, w.sheet("exclusions", "items"), w.periods)
+
+
+def event_day_gmv(spark: SparkSession, root: str) -> DataFrame:
+    """Event calendar rows with the account's sales that day."""
+    w = _wh(spark, root)
+    return sales.event_day_gmv(w.sheet("event_calendar"), w.daily_sales)
+
+
+def bd_gmv_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Last week's final GMV per BD and sourcing bucket, with a total."""
+    w = _wh(spark, root)
+    return sales.bd_gmv_breakdown(w.daily_sales, w.periods)
+
+
+def bd_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct products sold per BD and anchor last week."""
+    w = _wh(spark, root)
+    return sales.bd_product_counts(w.daily_sales, w.periods)
+
+
+def bd_anchor_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the anchor team each BD served last week."""
+    w = _wh(spark, root)
+    return sales.bd_anchor_coverage(w.daily_sales, w.periods)
+
+
+def bd_target_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date final GMV against target per roster BD, team and overall."""
+    w = _wh(spark, root)
+    return sales.bd_target_progress(w.daily_sales, w.sheet("bd_targets"), w.sheet("bd_teams"), w.periods)
+
+
+def report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One nested payload per group leader of yesterday's sales by anchor."""
+    w = _wh(spark, root)
+    return sales.report_cards(w.daily_sales, w.account_dim, w.periods)
+
+
+# Delivery, clips, settlement and finance.
+
+def delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort item-days with many orders not fully shipped."""
+    w = _wh(spark, root)
+    return operations.delivery_backlog(w.daily_sales, w.cohort, w.periods)
+
+
+def delivery_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of recent cohort item-days per shipping-rate band."""
+    w = _wh(spark, root)
+    return operations.delivery_bands(w.daily_sales, w.cohort, w.periods)
+
+
+def clip_delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Clip item-days before yesterday not fully shipped, with title alerts."""
+    w = _wh(spark, root)
+    return operations.clip_delivery_backlog(w.clip_orders, w.periods)
+
+
+def supplier_shipping_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping time, late orders and returns per supplier and maker."""
+    import datetime as dt
+    w = _wh(spark, root)
+    p = w.periods
+    start = dt.datetime.combine(p.week_start, dt.time(4))
+    run_at = dt.datetime.combine(p.as_of, dt.time(5))
+    return operations.supplier_shipping_sla(w.order_fact, w.link_fact, w.raw("products"), w.supplier_dim,
+                                            start, start + dt.timedelta(days=7), run_at)
+
+
+def clip_channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Clip sales yesterday and month-to-date by channel, tier, owner and label."""
+    w = _wh(spark, root)
+    return operations.clip_channel_summary(w.clip_editor_daily, w.clip_remix_daily, w.clip_network_daily,
+                                           w.sheet("account_labels"), w.periods)
+
+
+def clip_item_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Clip items ranked per owner by month-to-date and yesterday's orders."""
+    w = _wh(spark, root)
+    return operations.clip_item_ranking(w.clip_orders, w.sheet("account_labels"), w.periods)
+
+
+def daily_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Settled amounts per settlement day and account, plus a clip row per day."""
+    w = _wh(spark, root)
+    return operations.daily_settlement(w.order_fact, w.account_dim, w.periods)
+
+
+def clip_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Settled clip commission per day, channel and tier."""
+    w = _wh(spark, root)
+    return operations.clip_settlement(w.clip_orders, w.periods)
+
+
+def finance_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Finance detail per day, account, item and rate pair, with a total row."""
+    return _wh(spark, root).finance_detail
+
+
+def finance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Finance summary per anchor with a total row."""
+    w = _wh(spark, root)
+    return operations.finance_summary(w.finance_detail, w.account_dim)
+
+
+def forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date forecast summary per anchor with its share of company income."""
+    w = _wh(spark, root)
+    return operations.forecast_report(w.income_forecast, w.periods)
+
+
+def ad_spend_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ad KPI of the lead anchor."""
+    import datetime as dt
+    w = _wh(spark, root)
+    return operations.ad_spend_kpi(w.sheet("ad_spend"), w.sheet("rebates"), w.daily_sales, w.targets,
+                                   w.order_fact, w.account_dim, dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+
+
+def live_session_gmv(spark: SparkSession, root: str) -> DataFrame:
+    """Valid sales of linked items inside each planned live session."""
+    w = _wh(spark, root)
+    return operations.live_session_gmv(w.sheet("live_plans"), w.order_fact, w.link_fact, w.raw("users"))
+
+
+def off_air_commission(spark: SparkSession, root: str) -> DataFrame:
+    """Commission of the lead account's orders placed outside every broadcast."""
+    w = _wh(spark, root)
+    return operations.off_air_commission(w.order_fact, w.remix_order_fact, w.live_records)
+
+
+def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows received since yesterday per source."""
+    import datetime as dt
+    w = _wh(spark, root)
+    since = dt.datetime.combine(w.periods.yesterday, dt.time(0))
+    return freshness.source_freshness(w.raw("order_feed"), w.raw("broker_feed"), w.raw("campaign_items"),
+                                      w.grid, since)
+
+
+# Catalogue and review reports.
+
+def bd_intake(spark: SparkSession, root: str) -> DataFrame:
+    """BD products awaiting stocking and stocked last week."""
+    w = _wh(spark, root)
+    return reviews.bd_intake(w.raw("products"), w.supplier_dim, w.week())
+
+
+def bd_supplier_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    """New approved suppliers per BD last week."""
+    w = _wh(spark, root)
+    return reviews.bd_supplier_onboarding(w.raw("suppliers"), w.supplier_dim, w.week())
+
+
+def bd_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Stocked over reviewed BD products per BD and team, month to date."""
+    w = _wh(spark, root)
+    return reviews.bd_pass_rate(w.raw("products"), w.supplier_dim, w.sheet("bd_teams"), w.periods.mtd_start,
+                                w.periods.yesterday)
+
+
+def bd_cost_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Cost-review rejections over cost-reviewed BD products per BD and team, month to date."""
+    w = _wh(spark, root)
+    return reviews.bd_cost_reject_rate(w.raw("products"), w.supplier_dim, w.sheet("bd_teams"),
+                                       w.periods.mtd_start, w.periods.yesterday)
+
+
+def withdrawn_products(spark: SparkSession, root: str) -> DataFrame:
+    """On-sale BD products that were withdrawn."""
+    w = _wh(spark, root)
+    return reviews.withdrawn_products(w.raw("products"), w.raw("reviews"), w.supplier_dim, w.raw("users"),
+                                      w.week()[1])
+
+
+def cost_audit_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per BD: cost-reviewed products, first rejections and last passes."""
+    w = _wh(spark, root)
+    return reviews.cost_audit_rates(w.raw("reviews"), w.raw("products"), w.supplier_dim, w.week())
+
+
+def review_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Hours each review waited, and each reviewer's share within 24 hours."""
+    w = _wh(spark, root)
+    return reviews.review_turnaround(w.raw("reviews"), w.raw("product_edits"), w.raw("products"),
+                                     w.review_fact, w.week())
+
+
+def bd_product_review_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Review trail of BD-sourced products."""
+    w = _wh(spark, root)
+    return reviews.bd_product_review_trail(w.review_fact, w.bd_product_dim, w.supplier_dim, w.raw("users"),
+                                           w.categories)
+
+
+def anchor_product_review_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Review trail of anchor-sourced products."""
+    w = _wh(spark, root)
+    return reviews.anchor_product_review_trail(w.review_fact, w.anchor_product_dim, w.raw("users"),
+                                               w.categories)
+
+
+def supplier_review_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Review trail of suppliers."""
+    w = _wh(spark, root)
+    return reviews.supplier_review_trail(w.review_fact, w.supplier_dim)
+
+
+def review_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Role, action, outcome and attempt numbers for each review of the week's BD products."""
+    return _wh(spark, root).review_timeline
+
+
+def review_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct products per BD at each review stage."""
+    return _wh(spark, root).review_funnel
+
+
+def qc_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """First and last QC pass and reject counts per BD."""
+    return _wh(spark, root).qc_outcomes
+
+
+def rejection_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Worst rejection reason per QC rejection, counted per BD."""
+    return _wh(spark, root).rejection_severity
+
+
+def price_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Cost-rejected products with price and commission before and now."""
+    return _wh(spark, root).price_adjustments
+
+
+def reconcile_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the eight review-funnel identities."""
+    return _wh(spark, root).reconcile_funnel
+
+
+def review_weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly review risk tables as (table, JSON record) rows."""
+    w = _wh(spark, root)
+    return reviews.review_weekly_report({
+        "timeline": w.review_timeline, "funnel": w.review_funnel, "qc_outcomes": w.qc_outcomes,
+        "rejection_severity": w.rejection_severity, "price_adjustments": w.price_adjustments,
+        "reconciliation": w.reconcile_funnel})

@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.plans import details, dims, ingest, marts, ownership
+from tidemart.plans import clips, details, dims, forecast, ingest, marts, ownership, targets
+from tidemart.plans.reports import common, freshness, operations, reviews, sales
 from tidemart.plans.calendar import DEFAULT_AS_OF, Periods
 from tidemart.sources import grids
 from tidemart.sources.tables import Tables
@@ -172,3 +173,95 @@ class Warehouse:
         return self.raw("products").select(
             F.col("id").cast("string").alias("product_id"),
             F.col("supplier_id").cast("string").alias("supplier_id")).join(s, "supplier_id", "left")
+
+    # Clip marts.
+    @cached_property
+    def clip_remix_daily(self) -> DataFrame:
+        return clips.clip_remix_daily(self.commission_split_fact, self.remix_order_fact, self.tenures)
+
+    @cached_property
+    def clip_editor_daily(self) -> DataFrame:
+        return clips.clip_editor_daily(self.order_fact, self.remix_order_fact, self.broker_order_fact,
+                                       self.tenures, self.sheet("campaign_tiers"))
+
+    @cached_property
+    def clip_network_daily(self) -> DataFrame:
+        return clips.clip_network_daily(self.network_order_fact, self.tenures)
+
+    @cached_property
+    def clip_all(self) -> DataFrame:
+        return clips.clip_totals(self.clip_editor_daily, self.clip_remix_daily, self.clip_network_daily)
+
+    # Forecast and targets.
+    @cached_property
+    def retention_curve(self) -> DataFrame:
+        training = forecast.training_orders(self.live_order_fact, self.account_dim,
+                                            self.sheet("exclusions", "orders"), self.as_of)
+        return forecast.retention_curve(training)
+
+    @cached_property
+    def income_forecast(self) -> DataFrame:
+        p = self.periods
+        return forecast.income_forecast(self.daily_sales, self.retention_curve, self.account_dim,
+                                        self.rate_overrides, self.as_of, p.mtd_start, p.yesterday)
+
+    @cached_property
+    def target_attainment(self) -> DataFrame:
+        return targets.target_attainment(self.targets, self.account_dim, self.daily_sales, self.clip_all)
+
+    # Report inputs.
+    @cached_property
+    def cohort(self) -> DataFrame:
+        """Anchor names of the smallest group leader's accounts."""
+        return common.leader_cohort(self.raw("accounts"))
+
+    @cached_property
+    def anchors(self) -> DataFrame:
+        return targets.one_row_per_anchor(self.account_dim)
+
+    @cached_property
+    def clip_orders(self) -> DataFrame:
+        return operations.clip_orders(self.order_fact, self.remix_order_fact, self.commission_split_fact,
+                                      self.broker_order_fact, self.network_order_fact, self.tenures,
+                                      self.sheet("campaign_tiers"))
+
+    def week(self):
+        return self.periods.week_bounds()
+
+    @cached_property
+    def review_timeline(self) -> DataFrame:
+        p = self.periods
+        return reviews.review_timeline(self.raw("reviews"), self.raw("products"), self.supplier_dim,
+                                       self.raw("users"), (p.week_start, p.week_end))
+
+    @cached_property
+    def review_funnel(self) -> DataFrame:
+        return reviews.review_funnel(self.review_timeline)
+
+    @cached_property
+    def qc_outcomes(self) -> DataFrame:
+        return reviews.qc_outcomes(self.review_timeline)
+
+    @cached_property
+    def rejection_severity(self) -> DataFrame:
+        p = self.periods
+        return reviews.rejection_severity(self.raw("reviews"), self.raw("products"), self.supplier_dim,
+                                          self.sheet("deny_reasons"), (p.week_start, p.week_end))
+
+    @cached_property
+    def price_adjustments(self) -> DataFrame:
+        return reviews.price_adjustments(self.review_timeline, self.raw("reviews"), self.raw("products"),
+                                         self.raw("product_edits"), self.raw("users"),
+                                         self.sheet("deny_reasons"), self.week())
+
+    @cached_property
+    def reconcile_funnel(self) -> DataFrame:
+        return reviews.reconcile_funnel(self.review_funnel, self.qc_outcomes, self.rejection_severity)
+
+    @cached_property
+    def team_performance(self) -> DataFrame:
+        return sales.team_performance(self.daily_sales, self.cohort, self.periods)
+
+    @cached_property
+    def finance_detail(self) -> DataFrame:
+        return operations.finance_detail(self.live_order_fact, self.account_dim, self.link_fact, self.periods)
