@@ -8,6 +8,8 @@ and can be changed through the underlying model functions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ from tidemart.plans import ingest
 from tidemart.plans.details import ORDER_FACT_COLUMNS
 from tidemart.plans.reports import freshness, items, operations, reviews, sales
 from tidemart.plans.warehouse import Warehouse
+from tidemart.session import scratch_path
 from tidemart.sources import grids
+from tidemart.sources.schemas import BROKER_FEED
+from tidemart.streaming import batch as inc
+from tidemart.streaming import exports as export_ingest
+from tidemart.streaming import mart as mart_refresh
+from tidemart.streaming import orders as order_stream
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -543,3 +551,104 @@ def review_weekly_report(spark: SparkSession, root: str) -> DataFrame:
         "timeline": w.review_timeline, "funnel": w.review_funnel, "qc_outcomes": w.qc_outcomes,
         "rejection_severity": w.rejection_severity, "price_adjustments": w.price_adjustments,
         "reconciliation": w.reconcile_funnel})
+
+
+# Incremental and streaming jobs. Each writes its state below a fresh folder
+# under the session's checkpoint root and returns what it reads back.
+
+def land_raw_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Land the order feed as a raw copy partitioned by landing day and account, and read it back."""
+    w = _wh(spark, root)
+    landing = scratch_path(spark, "landing-orders")
+    inc.land_raw(w.raw("order_feed"), landing)
+    return inc.read_landed(spark, landing)
+
+
+def lookback_window(spark: SparkSession, root: str) -> DataFrame:
+    """Order records of the 2024-05-10 06:00-08:00 extract window, widened by the late-data look-back."""
+    w = _wh(spark, root)
+    rows = inc.lookback_slice(w.raw("order_feed"), dt.datetime(2024, 5, 10, 6), dt.datetime(2024, 5, 10, 8))
+    return rows.select("oid", "distributor_id", "update_time", "cps_order_status", "order_trade_amount",
+                       "fetched_at")
+
+
+def restatement_start(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest business day touched by the changes fetched on 2024-06-10."""
+    w = _wh(spark, root)
+    return inc.restatement_start(w.raw("order_feed"), w.raw("broker_feed"), dt.datetime(2024, 6, 10),
+                                 dt.datetime(2024, 6, 11))
+
+
+def replay_landed_range(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the landed extracts of 2024-03-01..07 into the current snapshot; newer rows are kept."""
+    w = _wh(spark, root)
+    landing = scratch_path(spark, "landing-orders")
+    inc.land_raw(w.raw("order_feed"), landing)
+    begin, end = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 8)
+    landed = inc.read_landed(spark, landing, begin.date(), (end - dt.timedelta(days=1)).date())
+    landed = landed.where((F.col("fetched_at") >= F.lit(begin)) & (F.col("fetched_at") < F.lit(end)))
+    replayed = ingest.seller_snapshot(landed.drop("land_day", "account_id"), w.seller_snapshot)
+    return replayed.select(*ingest.SELLER_COLUMNS)
+
+
+def _land_feed(spark: SparkSession, feed: DataFrame, name: str) -> str:
+    landing = scratch_path(spark, f"landing-{name}")
+    (feed.withColumn("land_day", F.to_date("fetched_at")).repartition("land_day").write
+     .partitionBy("land_day").mode("overwrite").json(landing))
+    return landing
+
+
+def stream_order_upsert(spark: SparkSession, root: str, max_files: int = 50) -> DataFrame:
+    """Stream the landed seller feed in micro-batches into the keyed order snapshot."""
+    w = _wh(spark, root)
+    landing = _land_feed(spark, w.raw("order_feed"), "orders")
+    state = scratch_path(spark, "stream-orders")
+    log = order_stream.seller_log(spark, f"{state}/log")
+    stream = order_stream.feed_stream(spark, landing, _with_day(w.raw("order_feed").schema), max_files)
+    order_stream.stream_upsert(stream.drop("land_day"), log, ingest.flatten_seller_orders, f"{state}/checkpoint")
+    return log.read().select(*ingest.SELLER_COLUMNS)
+
+
+def _with_day(schema):
+    from pyspark.sql import types as T
+    return T.StructType(schema.fields + [T.StructField("land_day", T.DateType(), True)])
+
+
+def stream_broker_upsert(spark: SparkSession, root: str, max_files: int = 50) -> DataFrame:
+    """Stream the landed broker feed in micro-batches into the keyed broker snapshot."""
+    w = _wh(spark, root)
+    landing = _land_feed(spark, w.raw("broker_feed"), "brokers")
+    state = scratch_path(spark, "stream-brokers")
+    log = order_stream.broker_log(spark, f"{state}/log")
+    stream = order_stream.feed_stream(spark, landing, _with_day(BROKER_FEED), max_files)
+    order_stream.stream_upsert(stream.drop("land_day"), log, ingest.flatten_broker_orders, f"{state}/checkpoint")
+    return log.read().select(*ingest.BROKER_COLUMNS)
+
+
+def refresh_daily_mart(spark: SparkSession, root: str, max_files: int = 60) -> DataFrame:
+    """Stream both order feeds and keep the daily mart restated from each batch's earliest day."""
+    w = _wh(spark, root)
+    orders_landing = _land_feed(spark, w.raw("order_feed"), "orders")
+    brokers_landing = _land_feed(spark, w.raw("broker_feed"), "brokers")
+    state = scratch_path(spark, "daily-mart")
+    orders = order_stream.feed_stream(spark, orders_landing, _with_day(w.raw("order_feed").schema), max_files)
+    brokers = order_stream.feed_stream(spark, brokers_landing, _with_day(BROKER_FEED), max_files)
+    store = mart_refresh.refresh_daily_mart(spark, root, orders.drop("land_day"), brokers.drop("land_day"),
+                                            state, f"{state}/checkpoint", w.as_of)
+    return store.read(w.daily_sales.schema)
+
+
+def ingest_new_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load export files as they arrive (here: files up to mid-March, then the rest), each exactly once."""
+    w = _wh(spark, root)
+    job = export_ingest.ExportIngest(spark, scratch_path(spark, "exports"))
+    job.run(w.grid, F.col("drop_day") < F.lit("2024-03-15"))
+    job.run(w.grid)
+    job.run(w.grid)
+    return job.read()
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the scheduled refresh into a fresh folder and return the daily mart it wrote."""
+    from tidemart.plans.refresh import refresh_warehouse
+    return refresh_warehouse(spark, root, scratch_path(spark, "warehouse"))

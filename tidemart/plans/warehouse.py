@@ -25,12 +25,15 @@ class Warehouse:
     """Models of one folder of raw tables, for one run date."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
-                 tables: Tables | None = None):
+                 tables: Tables | None = None, overrides: dict[str, DataFrame] | None = None):
+        """``overrides`` replaces named models (for example a snapshot read from a change log)."""
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.periods = Periods(as_of)
         self.tables = tables or Tables(spark, root)
+        for name, df in (overrides or {}).items():
+            self.__dict__[name] = df
 
     # Raw tables.
     def raw(self, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.time import parse_local, serial_to_date, serial_to_timestamp
+from tidemart.sources.schemas import GRID_ROWS as GRID_SCHEMA
 
 SHEET_ROOT = "sheets/"
 DROP_ROOT = "drops/"
@@ -264,16 +265,17 @@ def by_header(name: str) -> Column:
     return F.when(c.isin(*MISSING), None).otherwise(c)
 
 
-def conform_exports(grid: DataFrame) -> DataFrame:
-    """Typed rows of the commission, remix and network exports, one per (kind, o_id).
+EXPORT_COLUMNS = ["export_kind", "o_id", "account_id", "author_id", "author_name", "network_id", "item_id",
+                  "amount", "order_create_time", "file_path"]
+EXPORT_ORDER = ["drop_day", "file_name", "file_path", "row_no"]
 
-    A later drop of the same order replaces the earlier one: greatest date
-    folder, then file name, then row.
-    """
+
+def typed_exports(grid: DataFrame) -> DataFrame:
+    """Typed rows of the commission, remix and network exports, with the columns that order drops."""
     rows = with_header_positions(drop_files(grid))
     amount = F.when(F.col("export_kind") == "commission", by_header("Estimated Income")) \
         .when(F.col("export_kind") == "network", by_header("Settlement Amount"))
-    typed = rows.select(
+    return rows.select(
         "export_kind",
         F.trim(by_header("Order ID")).alias("o_id"),
         "account_id",
@@ -285,11 +287,22 @@ def conform_exports(grid: DataFrame) -> DataFrame:
         parse_local(by_header("Order Created")).alias("order_create_time"),
         "file_path", "drop_day", "file_name", "row_no",
     )
-    w = Window.partitionBy("export_kind", "o_id").orderBy(
-        F.col("drop_day").desc(), F.col("file_name").desc(), F.col("file_path").desc(),
-        F.col("row_no").desc())
-    return (typed.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-            .drop("__rn", "drop_day", "file_name", "row_no"))
+
+
+def latest_exports(typed: DataFrame, keep_order: bool = False) -> DataFrame:
+    """One row per (kind, o_id): greatest date folder, then file name, then path, then row wins."""
+    w = Window.partitionBy("export_kind", "o_id").orderBy(*[F.col(c).desc() for c in EXPORT_ORDER])
+    out = typed.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    return out if keep_order else out.select(*EXPORT_COLUMNS)
+
+
+def conform_exports(grid: DataFrame) -> DataFrame:
+    """Typed rows of the commission, remix and network exports, one per (kind, o_id).
+
+    A later drop of the same order replaces the earlier one: greatest date
+    folder, then file name, then row.
+    """
+    return latest_exports(typed_exports(grid))
 
 
 def live_records(grid: DataFrame) -> DataFrame:
