@@ -41,8 +41,9 @@ CAMPAIGN_COLUMNS = [
 ]
 
 # Version order of a landed record: the greatest update time wins, then the
-# later fetch, then the further-advanced status.
-ORDER_VERSION = ["update_time", "fetched_at", "cps_order_status"]
+# later fetch, then the further-advanced status; versions tied on all three
+# are interchangeable, and the greatest title makes the pick reproducible.
+ORDER_VERSION = ["update_time", "fetched_at", "cps_order_status", "item_title"]
 
 
 def _id(c: str) -> Column:
