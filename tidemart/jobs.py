@@ -27,7 +27,7 @@ from tidemart.streaming import orders as order_stream
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+    return Warehouse(spark, root, materialize=True)
 
 
 # Ingest and snapshots.

@@ -27,9 +27,9 @@ def live_scope(line_col: str = "line"):
     return F.col(line_col).isin(1, 3) | F.col(line_col).isNull()
 
 
-def live_orders(facts: DataFrame, remix: DataFrame, split: DataFrame) -> DataFrame:
-    """Order facts without the orders credited to clip channels (remix export, commission split)."""
-    return join_anti(join_anti(facts, remix, "o_id"), split, "o_id")
+def live_orders(facts: DataFrame, clip_ids: DataFrame) -> DataFrame:
+    """Order facts without the orders credited to clip channels (named in the remix or commission export)."""
+    return join_anti(facts, clip_ids, "o_id")
 
 
 def yesterday_window(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -88,19 +88,18 @@ def dedupe_overrides(overrides: DataFrame) -> DataFrame:
     return o.dropDuplicates(["order_date", "account_id"])
 
 
-def daily_sales(facts: DataFrame, remix: DataFrame, split: DataFrame, accounts: DataFrame,
-                overrides: DataFrame, ownership: DataFrame, as_of: dt.date) -> DataFrame:
+def daily_sales(orders: DataFrame, accounts: DataFrame, overrides: DataFrame, ownership: DataFrame,
+                as_of: dt.date) -> DataFrame:
     """Central daily mart per business day, account, item and title.
 
-    ``facts`` is the order fact, ``remix`` and ``split`` the clip facts whose
-    orders are left out, ``accounts`` the account dimension, ``overrides``
-    the per-day company rates and ``ownership`` the item ownership history.
-    The aggregate runs before any dimension join, and ownership is joined
-    last, on far fewer rows than there are orders.
+    ``orders`` is the order fact without clip-channel orders (``live_orders``),
+    ``accounts`` the account dimension, ``overrides`` the per-day company
+    rates and ``ownership`` the item ownership history. The aggregate runs
+    before any dimension join, and ownership is joined last, on far fewer
+    rows than there are orders.
     """
     acc = F.broadcast(accounts.select("account_id", "anchor_name", "line",
                                       "organization_commission_rate"))
-    orders = live_orders(facts, remix, split)
     daily = aggregate_daily(orders, as_of)
     scoped = daily.join(acc, "account_id", "left").where(live_scope())
     rated = company_rate(scoped, accounts, dedupe_overrides(overrides))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemart.plans import clips, details, dims, forecast, ingest, marts, ownership, targets
 from tidemart.plans.reports import common, freshness, operations, reviews, sales
 from tidemart.plans.calendar import DEFAULT_AS_OF, Periods
+from tidemart.session import scratch_path
 from tidemart.sources import grids
 from tidemart.sources.tables import Tables
 
@@ -25,16 +26,41 @@ class Warehouse:
     """Models of one folder of raw tables, for one run date."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
-                 tables: Tables | None = None, overrides: dict[str, DataFrame] | None = None):
-        """``overrides`` replaces named models (for example a snapshot read from a change log)."""
+                 tables: Tables | None = None, overrides: dict[str, DataFrame] | None = None,
+                 materialize: bool = False):
+        """``overrides`` replaces named models (for example a snapshot read from a change log).
+
+        With ``materialize`` the models that many others build on (order
+        detail, accounts, sheet rows, exports, the daily and clip marts) are
+        written once as Parquet below the session's checkpoint folder and read
+        back. Later plans then start from compact files instead of repeating
+        the whole lineage in every branch, and a lost executor recomputes from
+        those files.
+        """
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.periods = Periods(as_of)
         self.tables = tables or Tables(spark, root)
+        self.materialize = materialize
+        self._scratch: str | None = None
         for name, df in (overrides or {}).items():
             self.__dict__[name] = df
 
+    # Models written once when materializing: the ones several branches of
+    # one plan read, whose lineage includes a shuffle of every order version.
+    SHARED = ("order_fact", "daily_sales")
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once and continue from the written copy (when materializing)."""
+        if not self.materialize or name not in self.SHARED:
+            return df
+        if self._scratch is None:
+            self._scratch = scratch_path(self.spark, "models")
+        path = f"{self._scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # Raw tables.
     def raw(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -57,9 +83,14 @@ class Warehouse:
     def grid(self) -> DataFrame:
         return self.raw("grid_rows")
 
+    @cached_property
+    def sheet_rows(self) -> DataFrame:
+        """Data rows of every hand-kept sheet, split from headers and trailing notes once."""
+        return self.keep("sheet_rows", grids.sheet_data_rows(self.grid))
+
     @cached_property
     def exports(self) -> DataFrame:
-        return grids.conform_exports(self.grid)
+        return self.keep("exports", grids.conform_exports(self.grid))
 
     @cached_property
     def live_records(self) -> DataFrame:
@@ -67,31 +98,31 @@ class Warehouse:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return grids.sheet_targets(self.grid)
+        return grids.sheet_targets(self.sheet_rows)
 
     @cached_property
     def manual_owners(self) -> DataFrame:
-        return grids.sheet_manual_owners(self.grid)
+        return grids.sheet_manual_owners(self.sheet_rows)
 
     @cached_property
     def tenures(self) -> DataFrame:
-        return grids.sheet_tenures(self.grid)
+        return grids.sheet_tenures(self.sheet_rows)
 
     @cached_property
     def rate_overrides(self) -> DataFrame:
-        return grids.sheet_rate_overrides(self.grid)
+        return grids.sheet_rate_overrides(self.sheet_rows)
 
     @cached_property
     def categories(self) -> DataFrame:
-        return grids.sheet_categories(self.grid)
+        return grids.sheet_categories(self.sheet_rows)
 
     def sheet(self, name: str, *args) -> DataFrame:
-        return getattr(grids, f"sheet_{name}")(self.grid, *args)
+        return getattr(grids, f"sheet_{name}")(self.sheet_rows, *args)
 
     # Details.
     @cached_property
     def order_fact(self) -> DataFrame:
-        return details.order_fact(self.seller_snapshot, self.broker_snapshot)
+        return self.keep("order_fact", details.order_fact(self.seller_snapshot, self.broker_snapshot))
 
     @cached_property
     def broker_order_fact(self) -> DataFrame:
@@ -109,16 +140,24 @@ class Warehouse:
     def network_order_fact(self) -> DataFrame:
         return details.network_order_fact(self.exports, self.order_fact)
 
+    @cached_property
+    def clip_order_ids(self) -> DataFrame:
+        """Order ids credited to clip channels: named in the remix or commission export."""
+        return grids.export_order_ids(self.grid, ("remix", "commission"))
+
     @cached_property
     def live_order_fact(self) -> DataFrame:
-        """Order facts without remix and commission-split orders."""
-        return marts.live_orders(self.order_fact, self.remix_order_fact.select("o_id"),
-                                 self.commission_split_fact.select("o_id"))
+        """Order facts without remix and commission-split orders.
+
+        Only the export ids matter for this set difference, so the clip
+        facts themselves are not built.
+        """
+        return marts.live_orders(self.order_fact, self.clip_order_ids)
 
     # Dimensions.
     @cached_property
     def account_dim(self) -> DataFrame:
-        return dims.account_dim(self.raw("accounts"), self.raw("users"))
+        return self.keep("account_dim", dims.account_dim(self.raw("accounts"), self.raw("users")))
 
     @cached_property
     def user_dim(self) -> DataFrame:
@@ -166,9 +205,9 @@ class Warehouse:
     # Marts.
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return marts.daily_sales(self.order_fact, self.remix_order_fact.select("o_id"),
-                                 self.commission_split_fact.select("o_id"), self.account_dim,
-                                 self.rate_overrides, self.item_ownership, self.as_of)
+        return self.keep("daily_sales", marts.daily_sales(self.live_order_fact, self.account_dim,
+                                                          self.rate_overrides, self.item_ownership,
+                                                          self.as_of))
 
     def product_bd(self) -> DataFrame:
         """BD name of each product through its supplier (NULL when unknown)."""
@@ -180,16 +219,18 @@ class Warehouse:
     # Clip marts.
     @cached_property
     def clip_remix_daily(self) -> DataFrame:
-        return clips.clip_remix_daily(self.commission_split_fact, self.remix_order_fact, self.tenures)
+        return self.keep("clip_remix_daily", clips.clip_remix_daily(
+            self.commission_split_fact, self.remix_order_fact, self.tenures))
 
     @cached_property
     def clip_editor_daily(self) -> DataFrame:
-        return clips.clip_editor_daily(self.order_fact, self.remix_order_fact, self.broker_order_fact,
-                                       self.tenures, self.sheet("campaign_tiers"))
+        return self.keep("clip_editor_daily", clips.clip_editor_daily(
+            self.order_fact, self.remix_order_fact, self.broker_order_fact, self.tenures,
+            self.sheet("campaign_tiers")))
 
     @cached_property
     def clip_network_daily(self) -> DataFrame:
-        return clips.clip_network_daily(self.network_order_fact, self.tenures)
+        return self.keep("clip_network_daily", clips.clip_network_daily(self.network_order_fact, self.tenures))
 
     @cached_property
     def clip_all(self) -> DataFrame:

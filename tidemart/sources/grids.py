@@ -51,8 +51,17 @@ def sheet_data_rows(grid: DataFrame, file_path: str | None = None, sheet: str |
     """Data rows of sheet grids: after the header rows, before the first blank key cell.
 
     The stop row is a per-(file, sheet) minimum, computed as an aggregate and
-    joined back, so no sheet has to be held by one task in a window.
+    joined back, so no sheet has to be held by one task in a window. Rows
+    already split this way (marked by a ``data_row`` column) are only
+    filtered to the requested sheet.
     """
+    if "data_row" in grid.columns:
+        rows = grid
+        if file_path is not None:
+            rows = rows.where(F.col("file_path") == file_path)
+        if sheet is not None:
+            rows = rows.where(F.col("sheet") == sheet)
+        return rows
     g = grid.where(F.col("file_path").startswith(SHEET_ROOT))
     if file_path is not None:
         g = g.where(F.col("file_path") == file_path)
@@ -66,7 +75,7 @@ def sheet_data_rows(grid: DataFrame, file_path: str | None = None, sheet: str |
              .agg(F.min("row_no").alias("__stop")))
     rows = body.join(stops, ["file_path", "sheet"], "left").where(
         F.col("__stop").isNull() | (F.col("row_no") < F.col("__stop")))
-    return rows.drop("__stop", "__hr")
+    return rows.drop("__stop", "__hr").withColumn("data_row", F.lit(True))
 
 
 def sheet_records(grid: DataFrame) -> DataFrame:
@@ -289,6 +298,12 @@ def typed_exports(grid: DataFrame) -> DataFrame:
     )
 
 
+def export_order_ids(grid: DataFrame, kinds=("remix", "commission")) -> DataFrame:
+    """Distinct order ids named in the given export kinds (no per-order dedupe needed for set tests)."""
+    rows = with_header_positions(drop_files(grid, kinds))
+    return rows.select(F.trim(by_header("Order ID")).alias("o_id")).where(F.col("o_id").isNotNull()).distinct()
+
+
 def latest_exports(typed: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per (kind, o_id): greatest date folder, then file name, then path, then row wins."""
     w = Window.partitionBy("export_kind", "o_id").orderBy(*[F.col(c).desc() for c in EXPORT_ORDER])
