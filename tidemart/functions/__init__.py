@@ -7,6 +7,6 @@ from tidemart.functions.numeric import (
 )
 from tidemart.functions.text import first_present, join_array, json_list_nonempty, path_level, split_first
 from tidemart.functions.time import (
-    business_date, calendar_parts, day_bounds, elapsed, epoch_ms_to_local, in_period,
+    business_date, calendar_parts, day_bounds, elapsed, epoch_ms_to_local, in_period, ntz,
     parse_local, serial_to_date, serial_to_timestamp,
 )

@@ -79,7 +79,7 @@ def format_percent(c, places: int = 2, fixed: bool = True) -> Column:
     x = _col(c)
     v = _half_up(x * 100, places)
     if fixed:
-        text = F.format_string(f"%.{places}f", v.cast(f"decimal(38,{places})"))
+        text = v.cast(f"decimal(38,{places})").cast("string")
     else:
         text = F.regexp_replace(F.regexp_replace(v.cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return F.when(x.isNull(), F.lit("-")).otherwise(F.concat(text, F.lit("%")))
@@ -91,6 +91,6 @@ def format_amount(c) -> Column:
     9999.9 gives '9999.9元' and 10000 gives '1.0万'; NULL stays NULL.
     """
     x = _col(c).cast("decimal(38,10)")
-    small = F.concat(F.format_string("%.1f", F.round(x, 1).cast("decimal(38,1)")), F.lit("元"))
-    big = F.concat(F.format_string("%.1f", F.round(x / 10000, 1).cast("decimal(38,1)")), F.lit("万"))
+    small = F.concat(F.round(x, 1).cast("decimal(38,1)").cast("string"), F.lit("元"))
+    big = F.concat(F.round(x / 10000, 1).cast("decimal(38,1)").cast("string"), F.lit("万"))
     return F.when(x.isNull(), None).when(x < 10000, small).otherwise(big)

@@ -17,6 +17,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal: the wall-clock value as written, whatever the session or process zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def epoch_ms_to_local(c, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """Epoch milliseconds to a local TIMESTAMP_NTZ; 0, NULL and non-numbers give NULL.
 
@@ -24,7 +29,7 @@ def epoch_ms_to_local(c, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     session time zone.
     """
     ms = _col(c).try_cast("bigint")
-    base = F.lit(dt.datetime(1970, 1, 1) + dt.timedelta(hours=offset_hours)).cast("timestamp_ntz")
+    base = ntz(dt.datetime(1970, 1, 1) + dt.timedelta(hours=offset_hours))
     return F.when(ms.isNull() | (ms == 0), F.lit(None).cast("timestamp_ntz")).otherwise(
         F.timestamp_add("MILLISECOND", ms, base))
 
@@ -38,7 +43,7 @@ def serial_to_timestamp(c) -> Column:
     text = F.trim(_col(c).cast("string"))
     serial = F.when(text == "", None).otherwise(text).try_cast("decimal(20,10)")
     millis = F.round(serial * F.lit(86400000), 0).cast("bigint")
-    return F.timestamp_add("MILLISECOND", millis, F.lit(dt.datetime(1899, 12, 30)).cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", millis, ntz(dt.datetime(1899, 12, 30)))
 
 
 def serial_to_date(c) -> Column:
@@ -81,6 +86,7 @@ def elapsed(unit: str, start, end) -> Column:
     return F.timestamp_diff(unit, _col(start), _col(end))
 
 
-def in_period(c, begin: dt.date, end: dt.date) -> Column:
-    """Closed date range test on a DATE column, bounds as literals for pruning."""
-    return _col(c).between(F.lit(begin), F.lit(end))
+def in_period(c, begin, end) -> Column:
+    """Closed range test with literal bounds (dates, or NTZ timestamps), so the filter can be pushed down."""
+    lit = ntz if isinstance(begin, dt.datetime) else F.lit
+    return _col(c).between(lit(begin), lit(end))

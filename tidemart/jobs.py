@@ -17,6 +17,7 @@ from tidemart.plans import ingest
 from tidemart.plans.details import ORDER_FACT_COLUMNS
 from tidemart.plans.reports import freshness, items, operations, reviews, sales
 from tidemart.plans.warehouse import Warehouse
+from tidemart.functions.time import ntz
 from tidemart.session import scratch_path
 from tidemart.sources import grids
 from tidemart.sources.schemas import BROKER_FEED
@@ -587,7 +588,7 @@ def replay_landed_range(spark: SparkSession, root: str) -> DataFrame:
     inc.land_raw(w.raw("order_feed"), landing)
     begin, end = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 8)
     landed = inc.read_landed(spark, landing, begin.date(), (end - dt.timedelta(days=1)).date())
-    landed = landed.where((F.col("fetched_at") >= F.lit(begin)) & (F.col("fetched_at") < F.lit(end)))
+    landed = landed.where((F.col("fetched_at") >= ntz(begin)) & (F.col("fetched_at") < ntz(end)))
     replayed = ingest.seller_snapshot(landed.drop("land_day", "account_id"), w.seller_snapshot)
     return replayed.select(*ingest.SELLER_COLUMNS)
 

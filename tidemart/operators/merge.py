@@ -41,22 +41,24 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str],
 
 
 def upsert_if_newer(target: DataFrame | None, changes: DataFrame, keys: Sequence[str],
-                    version: Sequence[Column]) -> DataFrame:
+                    version: Sequence[Column], ties: str = "incoming") -> DataFrame:
     """Newer-wins merge: per key keep the row with the greatest version.
 
     ``version`` lists descending-priority columns (for example update time,
     then fetch time). A NULL version loses to any stored one. Rows tied on
-    the whole version are ordered by their remaining columns, so the pick
-    never depends on partitioning or on the order batches arrive in; merging
-    the same batch twice changes nothing.
+    the whole version go to the incoming row (``ties="incoming"``), or, with
+    ``ties="content"``, to the row greatest in its remaining columns, so the
+    pick never depends on partitioning or on the order batches arrive in.
+    Merging the same batch twice changes nothing.
     """
     incoming = changes.withColumn(_SRC, F.lit(1))
     if target is not None:
         incoming = target.select(*changes.columns).withColumn(_SRC, F.lit(0)).unionByName(incoming)
     named = {c for c in version if isinstance(c, str)}
     rest = [c for c in changes.columns if c not in keys and c not in named]
-    order = [c.desc_nulls_last() if isinstance(c, Column) else F.col(c).desc_nulls_last()
-             for c in version] + [F.col(c).desc_nulls_last() for c in rest] + [F.col(_SRC).desc()]
+    order = [c.desc_nulls_last() if isinstance(c, Column) else F.col(c).desc_nulls_last() for c in version]
+    by_content = [F.col(c).desc_nulls_last() for c in rest]
+    order += by_content + [F.col(_SRC).desc()] if ties == "content" else [F.col(_SRC).desc()] + by_content
     return pick_per_key(incoming, keys, order).drop(_SRC)
 
 

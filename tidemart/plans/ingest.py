@@ -99,7 +99,7 @@ def merge_orders(snapshot: DataFrame | None, flat_changes: DataFrame) -> DataFra
     Works for seller and broker rows alike; both carry ``update_time``,
     ``fetched_at`` and ``cps_order_status``.
     """
-    return upsert_if_newer(snapshot, flat_changes, ["o_id"], ORDER_VERSION)
+    return upsert_if_newer(snapshot, flat_changes, ["o_id"], ORDER_VERSION, ties="content")
 
 
 def seller_snapshot(feed: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:

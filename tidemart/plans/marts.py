@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.functions.time import business_date
+from tidemart.functions.time import business_date, ntz
 from tidemart.operators.joins import join_anti, lookup_valid_at
 
 DAILY_COLUMNS = [
@@ -59,7 +59,7 @@ def aggregate_daily(orders: DataFrame, as_of: dt.date) -> DataFrame:
         F.count_if(~invalid).alias("final_order_number"),
         F.sum(F.when(invalid, F.lit(0)).otherwise(F.col("num").cast("bigint"))).alias("final_item_number"),
         F.count_if(~invalid & F.col("send_time").isNotNull()).alias("send_order_number"),
-        F.count_if(F.col("send_time").between(F.lit(y0), F.lit(y1))).alias("send_order_number_yesterday"),
+        F.count_if(F.col("send_time").between(ntz(y0), ntz(y1))).alias("send_order_number_yesterday"),
         F.sum("estimated_income").alias("estimated_income"),
         F.sum("estimated_service_income").alias("estimated_service_income"),
         F.sum(F.when(settled, amount).otherwise(zero)).alias("settlement_gmv"),

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.functions.time import ntz
+
 
 def source_freshness(order_feed: DataFrame, broker_feed: DataFrame, campaign_items: DataFrame,
                      grid: DataFrame, since: dt.datetime) -> DataFrame:
@@ -18,9 +20,9 @@ def source_freshness(order_feed: DataFrame, broker_feed: DataFrame, campaign_ite
     day = since.date().isoformat()
     parts = F.split(F.col("file_path"), "/")
     feeds = [
-        order_feed.select(F.lit("order_feed").alias("source"), (F.col("fetched_at") >= F.lit(since)).alias("hit")),
-        broker_feed.select(F.lit("broker_feed").alias("source"), (F.col("fetched_at") >= F.lit(since)).alias("hit")),
-        campaign_items.select(F.lit("campaign_items").alias("source"), (F.col("fetched_at") >= F.lit(since)).alias("hit")),
+        order_feed.select(F.lit("order_feed").alias("source"), (F.col("fetched_at") >= ntz(since)).alias("hit")),
+        broker_feed.select(F.lit("broker_feed").alias("source"), (F.col("fetched_at") >= ntz(since)).alias("hit")),
+        campaign_items.select(F.lit("campaign_items").alias("source"), (F.col("fetched_at") >= ntz(since)).alias("hit")),
         grid.where(F.col("file_path").startswith("drops/")).select(
             F.lit("exports").alias("source"),
             ((F.get(parts, 3) >= F.lit(day)) & (F.col("row_no") > 0)).alias("hit")),

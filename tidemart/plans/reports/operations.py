@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.numeric import roi_score, safe_ratio, share_score
-from tidemart.functions.time import business_date
+from tidemart.functions.time import business_date, ntz
 from tidemart.operators.aggregates import band_counts, with_total_row
 from tidemart.operators.joins import join_interval, join_outside_intervals
 from tidemart.operators.lists import map_id_list
@@ -353,11 +353,11 @@ def supplier_shipping_sla(facts: DataFrame, links: DataFrame, products: DataFram
     link = latest_link(links, approved_only=True, bd_only=True).select("item_id", "product_id")
     prod = products.select(F.col("id").cast("string").alias("product_id"),
                            F.col("supplier_id").cast("string").alias("supplier_id"), "mfr_name")
-    rows = (facts.where((F.col("order_create_time") >= F.lit(start)) & (F.col("order_create_time") < F.lit(end)))
+    rows = (facts.where((F.col("order_create_time") >= ntz(start)) & (F.col("order_create_time") < ntz(end)))
             .join(link, "item_id", "inner").join(prod, "product_id", "inner"))
     valid = F.col("order_status") != "invalid"
     shipped = F.col("send_time").isNotNull()
-    elapsed = F.timestamp_diff("MINUTE", F.col("pay_time"), F.coalesce("send_time", F.lit(as_of_time)))
+    elapsed = F.timestamp_diff("MINUTE", F.col("pay_time"), F.coalesce("send_time", ntz(as_of_time)))
     rows = rows.withColumn("__elapsed", elapsed)
     g = rows.groupBy("supplier_id", "mfr_name").agg(
         F.count_if(valid).alias("valid_orders"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.codes import SEVERITY, decode
 from tidemart.functions.numeric import safe_ratio
+from tidemart.functions.time import ntz
 from tidemart.operators.joins import join_collated
 from tidemart.operators.lists import explode_list
 from tidemart.operators.merge import pick_per_key
@@ -17,7 +18,7 @@ from tidemart.plans.reports.sales import roster_levels
 
 
 def _in(c: str, start: dt.datetime, end: dt.datetime) -> Column:
-    return F.col(c).between(F.lit(start), F.lit(end))
+    return F.col(c).between(ntz(start), ntz(end))
 
 
 def _day_range(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -84,7 +85,7 @@ def withdrawn_products(products: DataFrame, reviews: DataFrame, suppliers: DataF
         .select(F.col("target_id").alias("id")).distinct().withColumn("__stocked", F.lit(True))
     rows = (products.where((F.col("by_anchor") == 0) & (F.col("is_sale") == 1) & F.col("status").isin(14, 20))
             .join(admins, "user_id", "left_anti").join(stocked, "id", "left")
-            .where((F.col("created_at") <= F.lit(cutoff)) | F.col("__stocked").isNotNull()))
+            .where((F.col("created_at") <= ntz(cutoff)) | F.col("__stocked").isNotNull()))
     rows = products_with_bd(rows, suppliers)
     return rows.select(F.col("id").cast("string").alias("product_id"), "name", "status", "supplier_name",
                        "bd_name", "created_at")
