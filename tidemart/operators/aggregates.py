@@ -67,3 +67,38 @@ def rollup_levels(df: DataFrame, levels: Sequence[str], measures: dict[str, Colu
         expr = F.when(F.col("__gid") == gid, F.lit(names[depth]))
         level = expr if level is None else level.when(F.col("__gid") == gid, F.lit(names[depth]))
     return out.withColumn("level", level).drop("__gid")
+
+
+def ratio_of_sums(df: DataFrame, keys: Sequence[str], sums: Sequence[str],
+                  ratios: dict[str, tuple[str, str]]) -> DataFrame:
+    """Sums to a coarser grain, then each ratio recomputed from the sums (NULL on a 0 divisor)."""
+    from tidemart.functions.numeric import safe_ratio
+    g = df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return g.withColumns({name: safe_ratio(num, den) for name, (num, den) in ratios.items()})
+
+
+def having(df: DataFrame, keys: Sequence[str], measures: dict[str, Column], predicate: Column) -> DataFrame:
+    """Aggregate, then filter on the aggregate aliases."""
+    return df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()]).where(predicate)
+
+
+def period_and_lifetime(df: DataFrame, keys: Sequence[str], in_period: Column,
+                        measures: dict[str, Column]) -> DataFrame:
+    """Period and all-time versions of each measure in one scan (``period_<name>``, ``lifetime_<name>``)."""
+    aggs = []
+    for name, value in measures.items():
+        aggs.append(F.sum(F.when(in_period, value)).alias(f"period_{name}"))
+        aggs.append(F.sum(value).alias(f"lifetime_{name}"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def join_totals(*one_row_frames: DataFrame) -> DataFrame:
+    """Put several one-row aggregates side by side without a cross join.
+
+    Each frame is stacked with NULLs for the other frames' columns and one
+    final aggregate takes the single value of every column.
+    """
+    stacked = one_row_frames[0]
+    for f in one_row_frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
