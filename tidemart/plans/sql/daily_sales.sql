@@ -171,9 +171,9 @@ periods as (
 campaign_latest as (
     select item_id, category_path from (
         select cast(item_id as varchar) as item_id, cast(activity_id as bigint) as activity_id,
-            arg_max(case when activity.begin_time is null or activity.begin_time = 0 then null
+            arg_max_null(case when activity.begin_time is null or activity.begin_time = 0 then null
                     else make_timestamp((activity.begin_time + 28800000) * 1000) end, fetched_at) as begin_time,
-            arg_max(coalesce(array_to_string(category_names, '>'), ''), fetched_at) as category_path
+            arg_max_null(coalesce(array_to_string(category_names, '>'), ''), fetched_at) as category_path
         from campaign_items group by all)
     qualify row_number() over (partition by item_id order by begin_time desc nulls last, activity_id desc nulls last) = 1
 ),
