@@ -18,13 +18,16 @@ def with_total_row(detail: DataFrame, keys: Sequence[str], measures: dict[str, C
                    derived: dict[str, Column] | None = None, flag: str = "is_total") -> DataFrame:
     """Detail rows per ``keys`` plus one grand-total row, ratios recomputed on both.
 
-    One ``GROUPING SETS ((keys), ())`` aggregate: a single scan and shuffle,
-    with the total taken from the same partial aggregates. ``flag`` tells the
-    total apart even when a key is NULL.
+    The total is a global aggregate, so it exists (with NULL sums) even when
+    no detail row does; it combines map-side partial aggregates and needs no
+    shuffle of the detail rows. ``flag`` tells the total apart even when a key
+    is NULL.
     """
-    grouped = detail.groupingSets([list(keys), []], *keys).agg(
-        *[m.alias(n) for n, m in measures.items()], F.grouping_id().alias("__gid"))
-    out = grouped.withColumn(flag, F.col("__gid") != 0).drop("__gid")
+    per_key = detail.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()]).withColumn(flag, F.lit(False))
+    total = detail.agg(*[m.alias(n) for n, m in measures.items()]).withColumn(flag, F.lit(True))
+    for k in keys:
+        total = total.withColumn(k, F.lit(None).cast(per_key.schema[k].dataType))
+    out = per_key.unionByName(total.select(*per_key.columns))
     if derived:
         out = out.withColumns(derived)
     return out
