@@ -25,6 +25,8 @@ def duck(root: str, sql: str):
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
