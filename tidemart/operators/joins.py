@@ -47,16 +47,15 @@ def lookup_valid_at(facts: DataFrame, history: DataFrame, key: str, day: str,
 def join_not_in(df: DataFrame, excluded: DataFrame, key: str, ex_key: str | None = None) -> DataFrame:
     """SQL ``key NOT IN (excluded)``: a NULL in the list empties the result, NULL keys drop.
 
-    Written as an anti join plus a one-row NULL check, so it never needs the
-    null-aware broadcast plan and scales with the list.
+    Written as a keyed anti join plus a scalar count of NULLs in the list, so
+    it needs neither the null-aware broadcast plan nor a nested loop, and it
+    scales with the list.
     """
     ex_key = ex_key or key
     ex = excluded.select(F.col(ex_key).alias("__x"))
-    # At most one row, so broadcasting it is bounded whatever the list size.
-    has_null = ex.where(F.col("__x").isNull()).limit(1).select(F.lit(1).alias("__one"))
+    nulls = ex.where(F.col("__x").isNull()).select(F.count(F.lit(1))).scalar()
     kept = df.where(F.col(key).isNotNull()).join(ex, F.col(key) == F.col("__x"), "left_anti")
-    return (kept.withColumn("__one", F.lit(1)).join(F.broadcast(has_null), "__one", "left_anti")
-            .drop("__one"))
+    return kept.where(nulls == 0)
 
 
 def join_anti(df: DataFrame, excluded: DataFrame, key: str, ex_key: str | None = None) -> DataFrame:

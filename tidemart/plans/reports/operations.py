@@ -269,11 +269,10 @@ def forecast_report(forecast: DataFrame, p: Periods) -> DataFrame:
     per = rows.groupBy("anchor_name").agg(
         F.sum("commission").alias("commission"), F.sum("predicted_income").alias("predicted_income"),
         F.sum(shown).alias("company_income_shown"))
-    total = per.agg(F.sum("company_income_shown").alias("__total"))
-    out = per.withColumn("__one", F.lit(1)).join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one")
-    return out.select("anchor_name", money("commission").alias("commission"), "predicted_income",
+    total = per.agg(F.sum("company_income_shown")).scalar()
+    return per.select("anchor_name", money("commission").alias("commission"), "predicted_income",
                       "company_income_shown",
-                      safe_ratio("company_income_shown", "__total").alias("share"),
+                      safe_ratio("company_income_shown", total).alias("share"),
                       zero_money().alias("offline_income"))
 
 
