@@ -15,19 +15,23 @@ def aggregate_all(df: DataFrame, measures: dict[str, Column], zero: dict | None
 
 
 def with_total_row(detail: DataFrame, keys: Sequence[str], measures: dict[str, Column],
-                   derived: dict[str, Column] | None = None, flag: str = "is_total") -> DataFrame:
+                   derived: dict[str, Column] | None = None, flag: str = "is_total",
+                   combine: dict | None = None) -> DataFrame:
     """Detail rows per ``keys`` plus one grand-total row, ratios recomputed on both.
 
-    The total is a global aggregate, so it exists (with NULL sums) even when
-    no detail row does; it combines map-side partial aggregates and needs no
-    shuffle of the detail rows. ``flag`` tells the total apart even when a key
-    is NULL.
+    The total re-aggregates the per-key rows (``combine`` gives each
+    measure's rule, sum by default; use ``F.min`` for a minimum), so the
+    detail is aggregated once and the total costs a pass over the small
+    per-key result. It exists, with NULL sums, even when no detail row does.
+    ``flag`` tells the total apart even when a key is NULL.
     """
-    per_key = detail.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()]).withColumn(flag, F.lit(False))
-    total = detail.agg(*[m.alias(n) for n, m in measures.items()]).withColumn(flag, F.lit(True))
+    combine = combine or {}
+    per_key = detail.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
+    total = per_key.agg(*[combine.get(n, F.sum)(F.col(n)).alias(n) for n in measures])
     for k in keys:
         total = total.withColumn(k, F.lit(None).cast(per_key.schema[k].dataType))
-    out = per_key.unionByName(total.select(*per_key.columns))
+    out = (per_key.withColumn(flag, F.lit(False))
+           .unionByName(total.withColumn(flag, F.lit(True)).select(*per_key.columns, flag)))
     if derived:
         out = out.withColumns(derived)
     return out

@@ -231,7 +231,7 @@ def finance_detail(live_facts: DataFrame, accounts: DataFrame, links: DataFrame,
         "final_gmv": F.sum(F.when(final, amount).otherwise(z)),
         "settlement_gmv": F.sum(F.when(settled, amount).otherwise(z)),
         "commission": F.sum(F.when(final, commission()).otherwise(z)),
-    })
+    }, combine={"min_order_amount": F.min})
     settle = latest_link(links).select("item_id", F.col("settle").alias("__settle"))
     out = out.join(settle, "item_id", "left")
     return out.select(
