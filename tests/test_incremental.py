@@ -63,6 +63,17 @@ def test_stream_survives_a_stop_and_restart(spark, small):
     same(log.read().select(*ingest.SELLER_COLUMNS), jobs.ingest_seller_orders(spark, small))
 
 
+def test_compaction_keeps_the_snapshot(spark, small):
+    feed = Tables(spark, small)["order_feed"]
+    log = order_stream.seller_log(spark, f"{fresh_dir()}/log")
+    days = sorted(r[0] for r in feed.select(F.to_date("fetched_at")).distinct().collect())
+    for i, part in enumerate([days[: len(days) // 3], days[len(days) // 3: 2 * len(days) // 3], days[2 * len(days) // 3:]]):
+        log.append(i, ingest.flatten_seller_orders(feed.where(F.to_date("fetched_at").isin(part))))
+        log.compact_if_due(2)
+    assert log.base_version() == 1
+    same(log.read().select(*ingest.SELLER_COLUMNS), jobs.ingest_seller_orders(spark, small))
+
+
 def test_refresh_daily_mart_equals_batch_mart(spark, small):
     same(jobs.refresh_daily_mart(spark, small, max_files=9), jobs.daily_sales(spark, small))
 

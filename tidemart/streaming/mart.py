@@ -65,7 +65,7 @@ class DailyMartStore:
 
 
 def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame, broker_stream: DataFrame,
-                       state: str, checkpoint: str, as_of: dt.date) -> DailyMartStore:
+                       state: str, checkpoint: str, as_of: dt.date, compact_every: int = 20) -> DailyMartStore:
     """Merge both order feeds per micro-batch and restate the mart from the batch's earliest business day.
 
     ``root`` holds the other (batch) inputs: accounts, users, links, products,
@@ -91,6 +91,8 @@ def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame,
             bound = restatement_of(batch.select(*keep)).collect()
         finally:
             batch.unpersist()
+        sellers.compact_if_due(compact_every)
+        brokers.compact_if_due(compact_every)
         if not bound or bound[0]["restatement_day"] is None:
             return
         day = bound[0]["restatement_day"]

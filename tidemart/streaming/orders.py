@@ -48,10 +48,16 @@ def run_available(stream: DataFrame, per_batch: Callable[[DataFrame, int], None]
 
 
 def stream_upsert(stream: DataFrame, log: KeyedLog, flatten: Callable[[DataFrame], DataFrame],
-                  checkpoint: str) -> None:
-    """Merge a stream of landed order versions into ``log``, one delta per micro-batch."""
+                  checkpoint: str, compact_every: int = 20) -> None:
+    """Merge a stream of landed order versions into ``log``, one delta per micro-batch.
+
+    Every ``compact_every`` batches the deltas are folded into a new base,
+    so reading the current snapshot never has to merge more than that many
+    deltas on top of the base.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, flatten(batch))
+        log.compact_if_due(compact_every)
     run_available(stream, per_batch, checkpoint).awaitTermination()
 
 

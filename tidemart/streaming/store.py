@@ -93,3 +93,10 @@ class KeyedLog:
             return self.base_version()
         write_version(self.read(), f"{self.root}/base", "v", d[-1])
         return d[-1]
+
+    def compact_if_due(self, every: int) -> None:
+        """Compact when at least ``every`` deltas sit on top of the base."""
+        base_v = self.base_version()
+        pending = [d for d in self.deltas() if base_v is None or d > base_v]
+        if every and len(pending) >= every:
+            self.compact()
