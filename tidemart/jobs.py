@@ -654,3 +654,15 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the scheduled refresh into a fresh folder and return the daily mart it wrote."""
     from tidemart.plans.refresh import refresh_warehouse
     return refresh_warehouse(spark, root, scratch_path(spark, "warehouse"))
+
+
+def export_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Export files per account, kind and day up to yesterday; days without a file are gaps to re-crawl."""
+    w = _wh(spark, root)
+    return freshness.export_coverage(w.grid, w.periods.yesterday)
+
+
+def anchor_delivery_status(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date ship rate per anchor with its alert band."""
+    w = _wh(spark, root)
+    return operations.anchor_delivery_status(w.daily_sales, w.periods)

@@ -31,3 +31,26 @@ def source_freshness(order_feed: DataFrame, broker_feed: DataFrame, campaign_ite
     for f in feeds[1:]:
         stacked = stacked.unionByName(f)
     return stacked.groupBy("source").agg(F.count_if(F.col("hit")).alias("row_count"))
+
+
+def export_coverage(grid: DataFrame, until) -> DataFrame:
+    """Per account, export kind and day, how many export files arrived; days with none are gaps.
+
+    Days run from each (kind, account)'s first drop day to ``until``. The
+    calendar is a date spine per (kind, account), so it grows with the
+    number of exporting accounts, not with rows; files are counted once per
+    day folder.
+    """
+    from tidemart.operators.lists import date_spine
+    parts = F.split(F.col("file_path"), "/")
+    drops = grid.where(F.col("file_path").startswith("drops/")).select(
+        F.get(parts, 1).alias("export_kind"), F.get(parts, 2).alias("account_id"),
+        F.try_to_date(F.get(parts, 3), "yyyy-MM-dd").alias("day"), "file_path").distinct()
+    files = drops.groupBy("export_kind", "account_id", "day").agg(F.count(F.lit(1)).alias("files"))
+    first = drops.groupBy("export_kind", "account_id").agg(F.min("day").alias("__first"))
+    spans = first.where(F.col("__first") <= F.lit(until))
+    days = spans.select("export_kind", "account_id", F.explode(
+        F.sequence(F.col("__first"), F.lit(until))).alias("day"))
+    out = days.join(files, ["export_kind", "account_id", "day"], "left")
+    return out.select("export_kind", "account_id", "day", F.coalesce("files", F.lit(0)).alias("files"),
+                      F.col("files").isNull().alias("missing"))

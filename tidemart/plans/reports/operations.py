@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.numeric import roi_score, safe_ratio, share_score
+from tidemart.functions.numeric import roi_score, safe_ratio, severity_band, share_score
 from tidemart.functions.time import business_date, ntz
 from tidemart.operators.aggregates import band_counts, with_total_row
 from tidemart.operators.joins import join_interval, join_outside_intervals
@@ -369,3 +369,16 @@ def supplier_shipping_sla(facts: DataFrame, links: DataFrame, products: DataFram
         "supplier_id", "supplier_name", "mfr_name", "valid_orders", "mean_ship_hours", "late_orders",
         safe_ratio("late_orders", "valid_orders").alias("late_rate"), "shipped_orders", "returned",
         safe_ratio("returned", "shipped_orders").alias("return_rate"))
+
+
+def anchor_delivery_status(daily: DataFrame, p: Periods) -> DataFrame:
+    """Month-to-date shipping per anchor: valid and shipped orders, ship rate and its alert band.
+
+    Bands split at 0.9, 0.6 and 0.3 ('ok', 'watch', 'warn', 'alert'); an
+    anchor without valid orders has no rate and no band.
+    """
+    g = (daily.where(between_days("order_date", p.mtd_start, p.yesterday))
+         .groupBy("anchor_name").agg(F.sum("final_order_number").alias("final_order_number"),
+                                     F.sum("send_order_number").alias("send_order_number")))
+    rate = F.round(_exact_rate("send_order_number", "final_order_number"), 4).cast("decimal(10,4)")
+    return g.withColumn("ship_rate", rate).withColumn("band", severity_band("ship_rate"))
