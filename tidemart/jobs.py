@@ -27,8 +27,13 @@ from tidemart.streaming import mart as mart_refresh
 from tidemart.streaming import orders as order_stream
 
 
-def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, materialize=True)
+# Models a job's plan reads more than once; those are written once and read back.
+FACTS = frozenset({"order_fact"})
+FACTS_AND_MART = frozenset({"order_fact", "daily_sales"})
+
+
+def _wh(spark: SparkSession, root: str, keep: frozenset = frozenset()) -> Warehouse:
+    return Warehouse(spark, root, materialize=keep)
 
 
 # Ingest and snapshots.
@@ -167,12 +172,12 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_remix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Remix clip sales per business day, tier and author."""
-    return _wh(spark, root).clip_remix_daily
+    return _wh(spark, root, FACTS).clip_remix_daily
 
 
 def clip_editor_daily(spark: SparkSession, root: str) -> DataFrame:
     """Clip editor sales per business day, tier and account."""
-    return _wh(spark, root).clip_editor_daily
+    return _wh(spark, root, FACTS).clip_editor_daily
 
 
 def clip_network_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +192,12 @@ def retention_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def income_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Predicted month-to-date income per anchor and day."""
-    return _wh(spark, root).income_forecast.drop("company_rate")
+    return _wh(spark, root, FACTS).income_forecast.drop("company_rate")
 
 
 def target_attainment(spark: SparkSession, root: str) -> DataFrame:
     """Monthly target attainment per anchor."""
-    return _wh(spark, root).target_attainment
+    return _wh(spark, root, FACTS).target_attainment
 
 
 # Sales reports.
@@ -227,13 +232,13 @@ def anchor_target_progress(spark: SparkSession, root: str) -> DataFrame:
 
 def company_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Company-wide yesterday and month-to-date sales, income and target."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS_AND_MART)
     return sales.company_scorecard(w.daily_sales, w.income_forecast, w.clip_all, w.targets, w.periods)
 
 
 def project_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The company scorecard per project group, in pinned order."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS_AND_MART)
     return sales.project_scorecard(w.daily_sales, w.income_forecast, w.clip_all, w.anchors, w.targets,
                                    w.periods)
 
@@ -362,7 +367,7 @@ def delivery_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Clip item-days before yesterday not fully shipped, with title alerts."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.clip_delivery_backlog(w.clip_orders, w.periods)
 
 
@@ -379,14 +384,14 @@ def supplier_shipping_sla(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_channel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Clip sales yesterday and month-to-date by channel, tier, owner and label."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.clip_channel_summary(w.clip_editor_daily, w.clip_remix_daily, w.clip_network_daily,
                                            w.sheet("account_labels"), w.periods)
 
 
 def clip_item_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Clip items ranked per owner by month-to-date and yesterday's orders."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.clip_item_ranking(w.clip_orders, w.sheet("account_labels"), w.periods)
 
 
@@ -398,7 +403,7 @@ def daily_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Settled clip commission per day, channel and tier."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.clip_settlement(w.clip_orders, w.periods)
 
 
@@ -415,14 +420,14 @@ def finance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-date forecast summary per anchor with its share of company income."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.forecast_report(w.income_forecast, w.periods)
 
 
 def ad_spend_kpi(spark: SparkSession, root: str) -> DataFrame:
     """Monthly ad KPI of the lead anchor."""
     import datetime as dt
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.ad_spend_kpi(w.sheet("ad_spend"), w.sheet("rebates"), w.daily_sales, w.targets,
                                    w.order_fact, w.account_dim, dt.date(2024, 1, 1), dt.date(2024, 6, 30))
 
@@ -435,7 +440,7 @@ def live_session_gmv(spark: SparkSession, root: str) -> DataFrame:
 
 def off_air_commission(spark: SparkSession, root: str) -> DataFrame:
     """Commission of the lead account's orders placed outside every broadcast."""
-    w = _wh(spark, root)
+    w = _wh(spark, root, FACTS)
     return operations.off_air_commission(w.order_fact, w.remix_order_fact, w.live_records)
 
 

@@ -11,7 +11,7 @@ from tidemart.functions.numeric import roi_score, safe_ratio, severity_band, sha
 from tidemart.functions.time import business_date, ntz
 from tidemart.operators.aggregates import band_counts, with_total_row
 from tidemart.operators.joins import join_interval, join_outside_intervals
-from tidemart.operators.lists import map_id_list
+from tidemart.operators.lists import map_id_lists
 from tidemart.operators.merge import pick_per_key
 from tidemart.plans.calendar import Periods
 from tidemart.plans.reports.common import (
@@ -320,8 +320,7 @@ def live_session_gmv(plans: DataFrame, facts: DataFrame, links: DataFrame, users
         F.sum(F.col("__f.order_trade_amount")).alias("gmv"), F.count(F.lit(1)).alias("order_number"))
     out = sessions.join(per, "row_no", "left")
     names = users.select(F.col("id").cast("string").alias("__uid"), F.col("name").alias("__uname"))
-    for role in LIVE_PLAN_CREW:
-        out = map_id_list(out, f"{role}_ids", names, "__uid", "__uname", "row_no", role)
+    out = map_id_lists(out, {f"{role}_ids": role for role in LIVE_PLAN_CREW}, names, "__uid", "__uname", "row_no")
     return out.select("live_date", "live_name", "account_id", "start_time", "end_time",
                       money(F.coalesce("gmv", zero_money())).alias("gmv"),
                       F.coalesce("order_number", F.lit(0)).cast("bigint").alias("order_number"),

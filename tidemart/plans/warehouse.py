@@ -27,15 +27,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                  tables: Tables | None = None, overrides: dict[str, DataFrame] | None = None,
-                 materialize: bool = False):
+                 materialize: bool | frozenset = False):
         """``overrides`` replaces named models (for example a snapshot read from a change log).
 
-        With ``materialize`` the models that many others build on (order
-        detail, accounts, sheet rows, exports, the daily and clip marts) are
-        written once as Parquet below the session's checkpoint folder and read
-        back. Later plans then start from compact files instead of repeating
-        the whole lineage in every branch, and a lost executor recomputes from
-        those files.
+        ``materialize`` names the models to write once as Parquet below the
+        session's checkpoint folder and read back (``True``: the order detail
+        and the daily mart). A job names the models its plan reads more than
+        once: later branches then start from compact files instead of
+        repeating the snapshot shuffle, and a lost executor recomputes from
+        those files. Models read once are not written.
         """
         self.spark = spark
         self.root = root
@@ -53,7 +53,8 @@ class Warehouse:
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once and continue from the written copy (when materializing)."""
-        if not self.materialize or name not in self.SHARED:
+        chosen = self.SHARED if self.materialize is True else (self.materialize or ())
+        if name not in chosen:
             return df
         if self._scratch is None:
             self._scratch = scratch_path(self.spark, "models")
