@@ -9,7 +9,7 @@ import time
 import duckdb
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same
 from tidemart import jobs
 from tidemart.plans import ingest
 from tidemart.sources import grids

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.plans import ingest
-from tidemart.plans.details import ORDER_FACT_COLUMNS
 from tidemart.plans.reports import freshness, items, operations, reviews, sales
 from tidemart.plans.warehouse import Warehouse
 from tidemart.functions.time import ntz

@@ -41,7 +41,6 @@ def export_coverage(grid: DataFrame, until) -> DataFrame:
     number of exporting accounts, not with rows; files are counted once per
     day folder.
     """
-    from tidemart.operators.lists import date_spine
     parts = F.split(F.col("file_path"), "/")
     drops = grid.where(F.col("file_path").startswith("drops/")).select(
         F.get(parts, 1).alias("export_kind"), F.get(parts, 2).alias("account_id"),

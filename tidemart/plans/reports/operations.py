@@ -15,7 +15,7 @@ from tidemart.operators.lists import map_id_lists
 from tidemart.operators.merge import pick_per_key
 from tidemart.plans.calendar import Periods
 from tidemart.plans.reports.common import (
-    MONEY, between_days, commission, in_cohort, money, zero_money,
+    between_days, commission, in_cohort, money, zero_money,
 )
 from tidemart.plans.targets import TARGET_UNIT
 from tidemart.sources.grids import LIVE_PLAN_CREW

@@ -12,7 +12,6 @@ from tidemart.functions.numeric import safe_ratio
 from tidemart.functions.time import ntz
 from tidemart.operators.joins import join_collated
 from tidemart.operators.lists import explode_list
-from tidemart.operators.merge import pick_per_key
 from tidemart.operators.windows import number_events, previous_event
 from tidemart.plans.reports.sales import roster_levels
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.numeric import format_amount, format_percent, safe_ratio
 from tidemart.operators.aggregates import with_total_row
-from tidemart.operators.merge import pick_per_key
 from tidemart.plans.calendar import Periods
 from tidemart.plans.reports.common import (
-    MONEY, between_days, commission, in_cohort, money, standard_ratios, zero_money,
+    between_days, commission, in_cohort, money, standard_ratios, zero_money,
 )
 from tidemart.plans.targets import TARGET_UNIT
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.plans import clips, details, dims, forecast, ingest, marts, ownership, targets
-from tidemart.plans.reports import common, freshness, operations, reviews, sales
+from tidemart.plans.reports import common, operations, reviews, sales
 from tidemart.plans.calendar import DEFAULT_AS_OF, Periods
 from tidemart.session import scratch_path
 from tidemart.sources import grids
