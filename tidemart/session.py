@@ -53,13 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    honoured. Only when it is unset (a local run or a test) does this choose a
-    fresh folder of its own under the system temporary directory and record it
-    in the session, so later calls agree.
+    honoured. Only a local session may run without it: then a fresh folder
+    under the system temporary directory is chosen and recorded in the
+    session, so later calls agree. On a cluster a machine-local folder would
+    not be visible to the executors, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tidemart-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
