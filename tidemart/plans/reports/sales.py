@@ -154,8 +154,9 @@ def project_scorecard(daily: DataFrame, forecast: DataFrame, clips: DataFrame, a
     """The company scorecard per project group (the anchor's group leader), in pinned order.
 
     ``anchors`` is the account dimension reduced to one row per anchor. Clip
-    income forms its own 'clips' group. Named groups in ``pinned`` come
-    first, the company total last, the rest by month-to-date final GMV.
+    income forms its own 'clips' group (its sales are not live sales, as in
+    the company scorecard). Named groups in ``pinned`` come first, the
+    company total last, the rest by month-to-date final GMV.
     """
     y = F.col("order_date") == F.lit(p.yesterday)
     mtd = between_days("order_date", p.mtd_start, p.yesterday)
@@ -168,8 +169,7 @@ def project_scorecard(daily: DataFrame, forecast: DataFrame, clips: DataFrame, a
             .join(F.broadcast(grp), "anchor_name", "left")
             .withColumn("project", F.coalesce("project", F.lit("unassigned"))).drop("anchor_name"))
     clip = clips.where(mtd).select("order_date", F.lit("clips").alias("project"),
-                                   clip_income(clips).cast("double").alias("income"),
-                                   F.col("origin_gmv"), F.col("final_gmv"))
+                                   clip_income(clips).cast("double").alias("income"))
     allrows = rows.unionByName(clip, allowMissingColumns=True)
     z = zero_money()
     measures = {
