@@ -156,3 +156,25 @@ def test_clip_item_ranking_counts(spark, data_dir):
         ranks.sort()
         assert [x[0] for x in ranks] == list(range(1, len(ranks) + 1))
         assert [x[1] for x in ranks] == sorted(x[1] for x in ranks)
+
+
+def test_weekly_report_stacks_every_table(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    counts = defaultdict(int)
+    for r in jobs.review_weekly_report(spark, root).collect():
+        counts[r.table] += 1
+        json.loads(r.record)
+    assert counts["timeline"] == jobs.review_timeline(spark, root).count()
+    assert counts["funnel"] == jobs.review_funnel(spark, root).count()
+    assert counts.get("rejection_severity", 0) == jobs.rejection_severity(spark, root).count()
+
+
+def test_price_adjustments_cover_the_cost_rejected_products(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    w = Warehouse(spark, root)
+    lo, hi = w.periods.week_bounds()
+    rejected = {str(r.target_id) for r in w.raw("reviews").collect()
+                if r.target == "product" and r.status == 1 and r.created_at is not None and lo <= r.created_at <= hi
+                and r.result in (9, 25, 20) and not (r.result == 20 and r.act == 3)}
+    got = {r.product_id for r in jobs.price_adjustments(spark, root).collect()}
+    assert got == rejected
