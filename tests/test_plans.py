@@ -25,7 +25,7 @@ def plan_text(df) -> str:
 @pytest.fixture()
 def planned(monkeypatch):
     """Jobs built without writing intermediate tables, so planning runs no Spark job."""
-    monkeypatch.setattr(jobs, "_wh", lambda spark, root: Warehouse(spark, root))
+    monkeypatch.setattr(jobs, "_wh", lambda spark, root, keep=frozenset(): Warehouse(spark, root))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
