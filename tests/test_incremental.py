@@ -137,3 +137,18 @@ def test_restatement_start(spark, medium):
 
 def test_warehouse_refresh_returns_the_mart(spark, small):
     same(jobs.warehouse_refresh(spark, small), jobs.daily_sales(spark, small))
+
+
+def test_reports_from_refreshed_tables_equal_reports_from_raw(spark, small):
+    from tidemart.plans.refresh import read_refreshed, refresh_warehouse
+    from tidemart.plans.reports import sales
+    from tidemart.plans.warehouse import Warehouse
+    target = f"{fresh_dir()}/tables"
+    refresh_warehouse(spark, small, target)
+    refreshed = read_refreshed(spark, small, target)
+    raw = Warehouse(spark, small)
+    for w_a, w_b in [(refreshed, raw)]:
+        same(sales.cohort_scorecard(w_a.daily_sales, w_a.targets, w_a.cohort, w_a.periods),
+             sales.cohort_scorecard(w_b.daily_sales, w_b.targets, w_b.cohort, w_b.periods))
+        same(w_a.income_forecast, w_b.income_forecast)
+        same(w_a.clip_editor_daily, w_b.clip_editor_daily)

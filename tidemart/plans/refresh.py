@@ -17,6 +17,28 @@ def _save(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     w.parquet(path)
 
 
+# Tables the refresh writes, in the order it writes them.
+LOADS = ("seller_snapshot", "broker_snapshot", "campaign_items", "exports", "live_records", "targets",
+         "manual_owners", "tenures", "rate_overrides", "categories")
+MODELS = ("order_fact", "broker_order_fact", "remix_order_fact", "commission_split_fact", "network_order_fact",
+          "account_dim", "user_dim", "supplier_dim", "link_fact", "bd_product_dim", "anchor_product_dim",
+          "review_fact", "campaign_dim", "campaign_item_fact", "supplier_ownership")
+DERIVED = ("item_ownership", "daily_sales", "retention_curve", "income_forecast")
+
+
+def read_refreshed(spark: SparkSession, root: str, target: str, as_of: dt.date = DEFAULT_AS_OF) -> Warehouse:
+    """A warehouse whose models are the tables a refresh wrote to ``target``.
+
+    Reports built on it read those tables (with column pruning and partition
+    pruning on ``order_date``) instead of rebuilding snapshots from the feeds.
+    """
+    from tidemart.plans.marts import DAILY_COLUMNS
+    t = target.rstrip("/")
+    overrides = {name: spark.read.parquet(f"{t}/{name}") for name in LOADS + MODELS + DERIVED}
+    overrides["daily_sales"] = overrides["daily_sales"].select(*DAILY_COLUMNS)
+    return Warehouse(spark, root, as_of, overrides=overrides)
+
+
 def refresh_warehouse(spark: SparkSession, root: str, target: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild every table of ``target`` from the raw tables of ``root``; returns the daily mart.
 
@@ -31,27 +53,14 @@ def refresh_warehouse(spark: SparkSession, root: str, target: str, as_of: dt.dat
     read = spark.read.parquet
 
     # 1. Loads: snapshots of the feeds, campaign items, exports and sheets.
-    loads = {
-        "seller_snapshot": src.seller_snapshot, "broker_snapshot": src.broker_snapshot,
-        "campaign_items": src.campaign_items, "exports": src.exports, "live_records": src.live_records,
-        "targets": src.targets, "manual_owners": src.manual_owners, "tenures": src.tenures,
-        "rate_overrides": src.rate_overrides, "categories": src.categories,
-    }
+    loads = {name: getattr(src, name) for name in LOADS}
     for name, df in loads.items():
         _save(df, f"{t}/{name}")
     loaded = Warehouse(spark, root, as_of, tables=src.tables,
                        overrides={name: read(f"{t}/{name}") for name in loads})
 
     # 2. Details and dimensions.
-    models = {
-        "order_fact": loaded.order_fact, "broker_order_fact": loaded.broker_order_fact,
-        "remix_order_fact": loaded.remix_order_fact, "commission_split_fact": loaded.commission_split_fact,
-        "network_order_fact": loaded.network_order_fact, "account_dim": loaded.account_dim,
-        "user_dim": loaded.user_dim, "supplier_dim": loaded.supplier_dim, "link_fact": loaded.link_fact,
-        "bd_product_dim": loaded.bd_product_dim, "anchor_product_dim": loaded.anchor_product_dim,
-        "review_fact": loaded.review_fact, "campaign_dim": loaded.campaign_dim,
-        "campaign_item_fact": loaded.campaign_item_fact, "supplier_ownership": loaded.supplier_ownership,
-    }
+    models = {name: getattr(loaded, name) for name in MODELS}
     for name, df in models.items():
         _save(df, f"{t}/{name}")
     built = {name: read(f"{t}/{name}") for name in list(loads) + list(models)}
