@@ -6,10 +6,13 @@ one operator with its production parameters to the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import decontaminate, language, line_quality, pii, simhash, toxicity, url_filter
+from tidemart.llm import (decontaminate, language, line_quality, packing, page_text, pii, repeats, simhash, toxicity,
+                          url_filter)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,16 +20,31 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def held_out(key: str = "doc_id") -> Column:
     """Whether a document is in the fifth of the corpus that no model learns from."""
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(table(spark, folder, "pages"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block verdict of every page's URL under the standard rules."""
     return url_filter.judge_urls(table(spark, folder, "pages"), url_filter.default_rules(spark), key="page_id")
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps without the long strings that earlier documents hold."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group it is chained to."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
@@ -63,3 +81,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         "items_sha256", "contaminated")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_path())

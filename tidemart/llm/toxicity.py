@@ -190,7 +190,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     terms = TermFilter(np.sort(np.array([r.term for r in telling], np.int64).view(np.uint64)))
     shared = spark.sparkContext.broadcast(terms)
     held = _document_frequency(texts, shared) if telling else {}
-    rarity = np.array([1 + np.log((1 + texts.count()) / (1 + held.get(i, 0))) for i in range(len(telling))])
+    total = texts.count()
+    rarity = np.array([1 + np.log((1 + total) / (1 + held.get(i, 0))) for i in range(len(telling))])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = arrays.Powers()
