@@ -3,9 +3,9 @@
 Only the first 50 bytes of each suffix matter, so suffixes are ordered by two
 digits, most significant first, and equal groups are the repeated windows:
 
-1. Each window of 50 bytes is filed under its anchor, the 18-byte gram inside it
+1. Each window of 50 bytes is filed under its anchor, the 26-byte gram inside it
    with the least hash. Equal windows have equal anchors, and one anchor serves
-   many neighbouring windows, so this pass moves a twentieth of the positions.
+   many neighbouring windows, so this pass moves a thirteenth of the positions.
 2. Anchors found in one context only are settled. For the others the exact
    windows are compared.
 
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tidemart.llm import arrays
 
-WINDOW, GRAM = 50, 18
+WINDOW, GRAM = 50, 26
 GROUP_BYTES = 8 << 20
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
@@ -50,11 +50,10 @@ class Windows:
         padded = np.concatenate((data, np.zeros(WINDOW + 8, np.uint8)))
         room = n + WINDOW - GRAM
         gram = _load(padded, 0, room) * _A
-        for shift in (8, GRAM - 8):
+        for shift in (8, 16, GRAM - 8):
             gram = ((gram ^ (gram >> _HALF)) + _load(padded, shift, room)) * _B
         gram = arrays.mix(gram)
-        hashes = (gram[:n] * _A + gram[16:n + 16]) * _B
-        self.hashes = arrays.mix((hashes ^ (hashes >> _HALF)) + gram[32:n + 32])
+        self.hashes = arrays.mix(gram[:n] * _A + gram[WINDOW - GRAM:])
         # The position in the low bits makes the first of equal grams the anchor.
         ranked = (gram & ~np.uint64(0xFFFFFFFF)) | np.arange(room, dtype=np.uint64)
         anchor = (arrays.sliding(ranked, WINDOW - GRAM + 1)[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
