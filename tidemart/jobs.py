@@ -599,7 +599,7 @@ def replay_landed_range(spark: SparkSession, root: str) -> DataFrame:
 
 def _land_feed(spark: SparkSession, feed: DataFrame, name: str) -> str:
     landing = scratch_path(spark, f"landing-{name}")
-    (feed.withColumn("land_day", F.to_date("fetched_at")).repartition("land_day").write
+    (feed.withColumn("land_day", F.to_date("fetched_at")).hint("rebalance", "land_day").write
      .partitionBy("land_day").mode("overwrite").json(landing))
     return landing
 

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def explode_list(df: DataFrame, col: str, sep: str = ",", max_n: int | None = None,
+def explode_list(df: DataFrame, col: str, sep: str = ",",
                  pos: str = "pos", token: str = "token") -> DataFrame:
     """One row per token of a separated list: '' gives one empty token, NULL gives none."""
-    parts = F.split(F.col(col), sep)
-    if max_n:
-        parts = F.slice(parts, 1, max_n)
-    return df.select("*", F.posexplode(parts).alias(pos, token))
+    return df.select("*", F.posexplode(F.split(F.col(col), sep)).alias(pos, token))
 
 
 def map_id_list(df: DataFrame, col: str, dim: DataFrame, dim_key: str, dim_value: str,

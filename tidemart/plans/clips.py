@@ -47,8 +47,13 @@ def _roster(tenures: DataFrame, kinds=None) -> DataFrame:
     return t.select("account_id", "start_time", "end_time")
 
 
-def clip_remix_daily(split: DataFrame, remix: DataFrame, tenures: DataFrame) -> DataFrame:
-    """Remix sales per business day, tier and author.
+ORDER_COLUMNS = ["o_id", "item_id", "item_title", "order_create_time", "order_status", "order_trade_amount",
+                 "send_time"]
+SETTLEMENT = ["settlement_success_time", "settlement_amount"]
+
+
+def remix_orders(split: DataFrame, remix: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Remix orders with their tier, author and incomes.
 
     A: split rows whose author is on the roster at order time; C: split rows
     whose author never appears on the roster; B: remix orders absent from
@@ -58,28 +63,33 @@ def clip_remix_daily(split: DataFrame, remix: DataFrame, tenures: DataFrame) ->
     on_roster = join_interval(split, roster, ("author_id", "account_id"), "order_create_time",
                               how="left_semi")
     tier_a = on_roster.select(
-        "order_create_time", "order_status", "order_trade_amount", "send_time",
+        *ORDER_COLUMNS,
         F.lit("A").alias("tier"), "author_id",
         (F.col("anchor_keep_income") + F.col("leader_share_income")).alias("anchor_income"),
         (F.col("leader_origin_income") + F.col("leader_keep_income")).alias("service_income"))
     never = split.join(roster.select(F.col("account_id").alias("author_id")).distinct(),
                        "author_id", "left_anti")
     tier_c = never.select(
-        "order_create_time", "order_status", "order_trade_amount", "send_time",
+        *ORDER_COLUMNS,
         F.lit("C").alias("tier"), "author_id",
         F.col("anchor_keep_income").alias("anchor_income"),
         (F.col("leader_origin_income") + F.col("leader_keep_income")).alias("service_income"))
     tier_b = join_anti(remix, split.select("o_id"), "o_id").select(
-        "order_create_time", "order_status", "order_trade_amount", "send_time",
+        *ORDER_COLUMNS,
         F.lit("B").alias("tier"), F.lit("-").alias("author_id"),
         F.coalesce("estimated_income", _zero()).alias("anchor_income"),
         F.coalesce("estimated_service_income", _zero()).alias("service_income"))
-    return _daily(tier_a.unionByName(tier_c).unionByName(tier_b), "author_id")
+    return tier_a.unionByName(tier_c).unionByName(tier_b)
 
 
-def clip_editor_daily(facts: DataFrame, remix: DataFrame, broker_facts: DataFrame,
-                      tenures: DataFrame, campaign_tiers: DataFrame) -> DataFrame:
-    """Editor sales per business day, tier and account.
+def clip_remix_daily(split: DataFrame, remix: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Remix sales per business day, tier and author (see :func:`remix_orders`)."""
+    return _daily(remix_orders(split, remix, tenures), "author_id")
+
+
+def editor_orders(facts: DataFrame, remix: DataFrame, broker_facts: DataFrame,
+                  tenures: DataFrame, campaign_tiers: DataFrame) -> DataFrame:
+    """Editor orders with their tier, account, settlement and incomes.
 
     A: non-remix orders of editor accounts during tenure (an order inside two
     tenures counts twice), accounts also listed as shared or network left
@@ -91,10 +101,7 @@ def clip_editor_daily(facts: DataFrame, remix: DataFrame, broker_facts: DataFram
     own = join_anti(facts, remix.select("o_id"), "o_id")
     a = join_interval(own, editors, ("account_id", "account_id"), "order_create_time")
     tier_a = a.select(
-        F.col("__f.order_create_time").alias("order_create_time"),
-        F.col("__f.order_status").alias("order_status"),
-        F.col("__f.order_trade_amount").alias("order_trade_amount"),
-        F.col("__f.send_time").alias("send_time"),
+        *[F.col(f"__f.{c}").alias(c) for c in [*ORDER_COLUMNS, *SETTLEMENT]],
         F.lit("A").alias("tier"), F.col("__f.account_id").alias("account_id"),
         F.coalesce(F.col("__f.estimated_income"), _zero()).alias("anchor_income"),
         F.coalesce(F.col("__f.estimated_service_income"), _zero()).alias("service_income"))
@@ -102,14 +109,20 @@ def clip_editor_daily(facts: DataFrame, remix: DataFrame, broker_facts: DataFram
     listed = broker_facts.join(tiers, "activity_id", "inner")
     outside = join_not_in(listed, tenures, "promotion_id", "account_id")
     tier_bc = outside.select(
-        "order_create_time", "order_status", "order_trade_amount", "send_time", "tier",
+        *ORDER_COLUMNS, *SETTLEMENT, "tier",
         F.col("promotion_id").alias("account_id"), _zero().alias("anchor_income"),
         F.coalesce("estimated_service_income", _zero()).alias("service_income"))
-    return _daily(tier_a.unionByName(tier_bc), "account_id")
+    return tier_a.unionByName(tier_bc)
 
 
-def clip_network_daily(network: DataFrame, tenures: DataFrame) -> DataFrame:
-    """Agency-network sales per business day, tier and network id.
+def clip_editor_daily(facts: DataFrame, remix: DataFrame, broker_facts: DataFrame,
+                      tenures: DataFrame, campaign_tiers: DataFrame) -> DataFrame:
+    """Editor sales per business day, tier and account (see :func:`editor_orders`)."""
+    return _daily(editor_orders(facts, remix, broker_facts, tenures, campaign_tiers), "account_id")
+
+
+def network_orders(network: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Agency-network orders with their tier, network, account and incomes.
 
     A: network accounts on the roster during tenure; B: accounts not on the
     roster at all. The network's service income counts for valid orders only.
@@ -119,15 +132,35 @@ def clip_network_daily(network: DataFrame, tenures: DataFrame) -> DataFrame:
     roster = _roster(tenures, ["network"])
     a = join_interval(network, roster, ("account_id", "account_id"), "order_create_time",
                       how="left_semi")
-    tier_a = a.select("order_create_time", "order_status", "order_trade_amount", "send_time",
-                      F.lit("A").alias("tier"), "network_id",
+    tier_a = a.select(*ORDER_COLUMNS, F.lit("A").alias("tier"), "network_id", "account_id",
                       F.coalesce("estimated_income", _zero()).alias("anchor_income"),
                       valid_income.alias("service_income"))
     b = network.join(tenures.select("account_id").distinct(), "account_id", "left_anti")
-    tier_b = b.select("order_create_time", "order_status", "order_trade_amount", "send_time",
-                      F.lit("B").alias("tier"), "network_id", _zero().alias("anchor_income"),
+    tier_b = b.select(*ORDER_COLUMNS, F.lit("B").alias("tier"), "network_id", "account_id", _zero().alias("anchor_income"),
                       valid_income.alias("service_income"))
-    return _daily(tier_a.unionByName(tier_b), "network_id", with_shipped=False)
+    return tier_a.unionByName(tier_b)
+
+
+def clip_network_daily(network: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Agency-network sales per business day, tier and network id (see :func:`network_orders`)."""
+    return _daily(network_orders(network, tenures), "network_id", with_shipped=False)
+
+
+def clip_orders(facts: DataFrame, remix: DataFrame, split: DataFrame, broker_facts: DataFrame,
+                network: DataFrame, tenures: DataFrame, campaign_tiers: DataFrame) -> DataFrame:
+    """The clip marts' orders, one row each: channel, tier, account, item, settlement and income.
+
+    The account is the editor's, the remix author or the network's selling account.
+    """
+    settled = facts.select("o_id", *SETTLEMENT)
+
+    def rows(orders: DataFrame, channel: str, account: str) -> DataFrame:
+        return orders.select(*ORDER_COLUMNS, *SETTLEMENT, F.lit(channel).alias("channel"), "tier",
+                             F.col(account).alias("account_id"),
+                             (F.col("anchor_income") + F.col("service_income")).alias("income"))
+    return (rows(editor_orders(facts, remix, broker_facts, tenures, campaign_tiers), "editor", "account_id")
+            .unionByName(rows(remix_orders(split, remix, tenures).join(settled, "o_id"), "remix", "author_id"))
+            .unionByName(rows(network_orders(network, tenures).join(settled, "o_id"), "network", "account_id")))
 
 
 def clip_totals(editor: DataFrame, remix: DataFrame, network: DataFrame) -> DataFrame:

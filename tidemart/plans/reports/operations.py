@@ -61,47 +61,6 @@ def delivery_bands(daily: DataFrame, cohort: DataFrame, p: Periods, back_days: i
     ])
 
 
-def clip_orders(facts: DataFrame, remix: DataFrame, split: DataFrame, broker_facts: DataFrame,
-                network: DataFrame, tenures: DataFrame, campaign_tiers: DataFrame) -> DataFrame:
-    """Order-level clip sales of every channel with item, tier and income, for item reports.
-
-    Uses the same tier rules as the clip marts: editor accounts during
-    tenure (A) and listed campaigns' outside promoters (B, C), remix orders
-    (with their split when present) and network orders.
-    """
-    from tidemart.operators.joins import join_anti, join_not_in
-    z = zero_money()
-    base = ["o_id", "item_id", "item_title", "order_status", "order_trade_amount", "order_create_time",
-            "send_time"]
-    excluded = tenures.where(F.col("kind").isin("shared", "network")).select("account_id")
-    editors = join_anti(tenures.where(F.col("kind") == "editor"), excluded, "account_id")
-    own = join_anti(facts, remix.select("o_id"), "o_id")
-    a = join_interval(own, editors.select("account_id", "start_time", "end_time"),
-                      ("account_id", "account_id"), "order_create_time", how="left_semi")
-    ed = a.select(*base, "settlement_success_time", "settlement_amount", F.lit("editor").alias("channel"),
-                  F.lit("A").alias("tier"), "account_id",
-                  (F.coalesce("estimated_income", z) + F.coalesce("estimated_service_income", z)).alias("income"))
-    tiers = campaign_tiers.select("activity_id", "tier").dropDuplicates(["activity_id"])
-    bc = join_not_in(broker_facts.join(tiers, "activity_id", "inner"), tenures, "promotion_id", "account_id")
-    bc = bc.select(*base, "settlement_success_time", "settlement_amount", F.lit("editor").alias("channel"),
-                   "tier", F.col("promotion_id").alias("account_id"),
-                   F.coalesce("estimated_service_income", z).alias("income"))
-    sp = split.select("o_id", (F.col("anchor_keep_income") + F.col("leader_origin_income")
-                               + F.col("leader_keep_income")).alias("__split_income"))
-    rx = remix.join(sp, "o_id", "left").select(
-        *base, "settlement_success_time", "settlement_amount", F.lit("remix").alias("channel"),
-        F.when(F.col("__split_income").isNull(), "B").otherwise("A/C").alias("tier"),
-        F.col("remix_account_id").alias("account_id"),
-        F.coalesce("__split_income", F.coalesce("estimated_income", z)
-                   + F.coalesce("estimated_service_income", z)).alias("income"))
-    nw_cols = network.select("o_id", "network_id", "service_income")
-    nw = facts.join(nw_cols, "o_id", "inner").select(
-        *base, "settlement_success_time", "settlement_amount", F.lit("network").alias("channel"),
-        F.lit("N").alias("tier"), "account_id",
-        (F.coalesce("estimated_income", z) + F.coalesce("service_income", z)).alias("income"))
-    return ed.unionByName(bc).unionByName(rx).unionByName(nw)
-
-
 def clip_delivery_backlog(orders: DataFrame, p: Periods, min_orders: int = 10,
                           alert_below: float = 0.6) -> DataFrame:
     """Clip item-days before yesterday that are not fully shipped, with per-title alerts.

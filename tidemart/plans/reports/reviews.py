@@ -416,7 +416,10 @@ def reconcile_funnel(funnel: DataFrame, qc: DataFrame, severity: DataFrame) -> D
     sev = severity.groupBy("bd_name").agg(
         F.sum(F.when((F.col("which") == "first") & F.col("severity").isin("S", "A", "B", "C"), F.col("products"))).alias("sev_first"),
         F.sum(F.when((F.col("which") == "last") & F.col("severity").isin("S", "A", "B", "C"), F.col("products"))).alias("sev_last"))
-    j = funnel.join(qc, "bd_name", "full").join(sev, "bd_name", "full").fillna(0)
+    # Stacked and summed rather than joined, because products without a BD are a group too.
+    stacked = funnel.unionByName(qc, allowMissingColumns=True).unionByName(sev, allowMissingColumns=True)
+    j = stacked.groupBy("bd_name").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in stacked.columns if c != "bd_name"])
     c = F.col
     checks = [
         ("1 submitted = before + in + rejected + passed + skipped QC", c("submitted"),

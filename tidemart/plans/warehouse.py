@@ -266,9 +266,9 @@ class Warehouse:
 
     @cached_property
     def clip_orders(self) -> DataFrame:
-        return operations.clip_orders(self.order_fact, self.remix_order_fact, self.commission_split_fact,
-                                      self.broker_order_fact, self.network_order_fact, self.tenures,
-                                      self.sheet("campaign_tiers"))
+        return clips.clip_orders(self.order_fact, self.remix_order_fact, self.commission_split_fact,
+                                 self.broker_order_fact, self.network_order_fact, self.tenures,
+                                 self.sheet("campaign_tiers"))
 
     def week(self):
         return self.periods.week_bounds()

@@ -31,9 +31,11 @@ class ExportIngest:
         return v[-1] if v else None
 
     def processed_files(self) -> DataFrame | None:
-        if self.last_run() is None:
+        """Files of the finished runs; a run stopped while its ledger entry was written does not count."""
+        runs = list_versions(self.spark, self.ledger, "run")
+        if not runs:
             return None
-        return self.spark.read.parquet(self.ledger).select("file_path")
+        return self.spark.read.parquet(*[f"{self.ledger}/run={r}" for r in runs]).select("file_path")
 
     def stored(self) -> DataFrame | None:
         run = self.last_run()

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.functions.time import business_date
 from tidemart.plans import ingest
 from tidemart.plans.marts import DAILY_COLUMNS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.tables import Tables
 from tidemart.streaming.batch import restatement_of
 from tidemart.streaming.orders import broker_log, run_available, seller_log
-from tidemart.streaming.store import list_versions, write_version
+from tidemart.streaming.store import KeyedLog, list_versions, write_version
 
 
 class DailyMartStore:
@@ -64,9 +65,18 @@ class DailyMartStore:
         return data.join(F.broadcast(days), cond, "left_semi").select(*DAILY_COLUMNS)
 
 
+def earliest_stored(log: KeyedLog, batch_id: int, changed: DataFrame) -> dt.date | None:
+    """Earliest business day on which a batch's orders stood before the batch."""
+    before = log.read(before=batch_id).join(changed.select("o_id").distinct(), "o_id", "left_semi")
+    return before.agg(business_date(F.min("order_create_time")).alias("day")).first().day
+
+
 def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame, broker_stream: DataFrame,
                        state: str, checkpoint: str, as_of: dt.date, compact_every: int = 20) -> DailyMartStore:
-    """Merge both order feeds per micro-batch and restate the mart from the batch's earliest business day.
+    """Merge both order feeds per micro-batch and restate the mart from the earliest business day concerned.
+
+    That is the earliest day of the batch's orders as they are now or as they
+    were before, so an order that moves leaves its old day.
 
     ``root`` holds the other (batch) inputs: accounts, users, links, products,
     suppliers, handovers, campaign items and sheet grids.
@@ -84,18 +94,21 @@ def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame,
         try:
             order_cols = [f.name for f in order_stream.schema.fields]
             broker_cols = [f.name for f in broker_stream.schema.fields]
-            sellers.append(batch_id, ingest.flatten_seller_orders(
-                batch.where(F.col("feed") == "order").select(*order_cols)))
-            brokers.append(batch_id, ingest.flatten_broker_orders(
-                batch.where(F.col("feed") == "broker").select(*broker_cols)))
-            bound = restatement_of(batch.select(*keep)).collect()
+            days = [r.restatement_day for r in restatement_of(batch.select(*keep)).collect()]
+            for log, feed, cols, flatten in ((sellers, "order", order_cols, ingest.flatten_seller_orders),
+                                             (brokers, "broker", broker_cols, ingest.flatten_broker_orders)):
+                rows = flatten(batch.where(F.col("feed") == feed).select(*cols))
+                log.append(batch_id, rows)
+                if days:
+                    days.append(earliest_stored(log, batch_id, rows))
         finally:
             batch.unpersist()
         sellers.compact_if_due(compact_every)
         brokers.compact_if_due(compact_every)
-        if not bound or bound[0]["restatement_day"] is None:
+        if not days:
             return
-        day = bound[0]["restatement_day"]
+        # Orders that never had a creation time only touch the undated rows.
+        day = min((d for d in days if d), default=dt.date.max)
         w = Warehouse(spark, root, as_of, tables=tables, overrides={
             "seller_snapshot": sellers.read(), "broker_snapshot": brokers.read()})
         rebuilt = w.daily_sales.where((F.col("order_date") >= F.lit(day)) | F.col("order_date").isNull())

@@ -59,24 +59,32 @@ class KeyedLog:
         self.merge = merge
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store one batch's rows (merged within the batch) under its batch id."""
+        """Store one batch's rows (merged within the batch) under its batch id.
+
+        A stream only ever replays its latest batch. An earlier id means that a
+        new checkpoint was given to existing state, whose rows it would replace.
+        """
+        latest = max([*self.deltas(), -1 if self.base_version() is None else self.base_version()], default=-1)
+        if batch_id < latest:
+            raise ValueError(f"batch {batch_id} is older than stored batch {latest} in {self.root}: "
+                             "use the stream's own checkpoint or a new state folder")
         write_version(self.merge(None, rows), f"{self.root}/delta", "batch", batch_id)
 
-    def base_version(self) -> int | None:
-        v = list_versions(self.spark, f"{self.root}/base", "v")
+    def base_version(self, before: int | None = None) -> int | None:
+        v = [x for x in list_versions(self.spark, f"{self.root}/base", "v") if before is None or x < before]
         return v[-1] if v else None
 
     def deltas(self) -> list[int]:
         return list_versions(self.spark, f"{self.root}/delta", "batch")
 
-    def read(self) -> DataFrame:
-        """Current state: newer-wins merge of the latest base and every later delta."""
-        base_v = self.base_version()
+    def read(self, before: int | None = None) -> DataFrame:
+        """State now, or before a batch: newer-wins merge of the latest base and every later delta."""
+        base_v = self.base_version(before)
         parts = []
         if base_v is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/base/v={base_v}"))
         for b in self.deltas():
-            if base_v is None or b > base_v:
+            if (base_v is None or b > base_v) and (before is None or b < before):
                 parts.append(self.spark.read.schema(self.schema).parquet(f"{self.root}/delta/batch={b}"))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
