@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tidemart.llm.components import stored
 SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
 END_TOKEN = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 GROUP_ROWS = 200_000
 TOLERANCE = 0.002  # of the number of sequences
 
@@ -53,13 +54,19 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One memory of words per worker process, kept from task to task."""
+    return WordIds(path)
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                      length: int = SEQUENCE_TOKENS) -> DataFrame:
     """(key, start, length, ids_crc32, doc_tokens) of each document's full sequences and rest."""
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
