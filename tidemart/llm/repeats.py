@@ -9,9 +9,11 @@ digits, most significant first, and equal groups are the repeated windows:
 2. Anchors found in one context only are settled. For the others the exact
    windows are compared.
 
-Documents are dealt into groups. A group sends each digit once, with the least
-document id that has it, so a passage that millions of documents share costs one
-entry per group, never one per document.
+Documents are dealt into groups by ranges of their ids, so the order of groups
+is the order of documents. A group sends each digit once, without ids, and gets
+back one mark for each: whether an earlier group has it. A passage that millions
+of documents share costs a few entries per group, never one per document.
+Windows count as equal when their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm import arrays
@@ -29,12 +31,16 @@ from tidemart.llm import arrays
 WINDOW, GRAM = 50, 26
 GROUP_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
+ID_RANGES = 256
+CONTEXTS = 8  # of one anchor that a group lists; beyond, it says only that there are several
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
 
-ENTRIES = "bucket int, part int, keys binary, docs binary"
-REPLIES = "part int, digit int, keys binary, docs binary, mixed binary"
+_LOW = np.uint64(0xFFFFFFFF)
+
+ENTRIES = "bucket int, part int, keys binary"
+REPLIES = "part int, digit int, bucket int, earlier binary, mixed binary"
 
 
 def _load(data: np.ndarray, shift: int, n: int) -> np.ndarray:
@@ -55,8 +61,8 @@ class Windows:
         gram = arrays.mix(gram)
         self.hashes = arrays.mix(gram[:n] * _A + gram[WINDOW - GRAM:])
         # The position in the low bits makes the first of equal grams the anchor.
-        ranked = (gram & ~np.uint64(0xFFFFFFFF)) | np.arange(room, dtype=np.uint64)
-        anchor = (arrays.sliding(ranked, WINDOW - GRAM + 1)[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        ranked = (gram & ~_LOW) | np.arange(room, dtype=np.uint64)
+        anchor = (arrays.sliding(ranked, WINDOW - GRAM + 1)[:n] & _LOW).astype(np.int64)
         change = np.zeros(n + 1, np.int64)
         long = np.flatnonzero(np.diff(offsets) >= WINDOW)
         np.add.at(change, offsets[long], 1)
@@ -70,8 +76,8 @@ class Windows:
         self.last = np.minimum(np.append(self.first[1:], n), offsets[self.row + 1] - WINDOW + 1) - 1
         place = anchor[self.first]
         context = (self.hashes[self.first] * _A + self.hashes[self.last]) * _B + (place - self.first).astype(np.uint64)
-        # Anchor gram in the upper half, everything its windows cover in the lower.
-        self.codes = (gram[place] & ~np.uint64(0xFFFFFFFF)) | (arrays.mix(context) >> _HALF)
+        # Anchor gram in the upper half, everything its windows cover in the lower, which is always even.
+        self.codes = (gram[place] & ~_LOW) | (arrays.mix(context) >> _HALF & ~np.uint64(1))
 
 
 def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +89,63 @@ def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], docs[new]
 
 
-def _texts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    keys = table.column("key").to_numpy()
-    for first, data, offsets in arrays.text_slices(table.column("text")):
-        yield keys[first:first + len(offsets) - 1], data, offsets
+def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All positions of some runs."""
+    sizes = last - first + 1
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Group:
+    """The texts of one group of documents, with what it asks about each digit."""
+
+    def __init__(self, texts: pa.Table) -> None:
+        keys = texts.column("key").to_numpy()
+        self.slices = []
+        for first, data, offsets in arrays.text_slices(texts.column("text")):
+            self.slices.append((keys[first:first + len(offsets) - 1], data, offsets, Windows(data, offsets)))
+        self.codes, self.holders = _least(np.concatenate([w.codes for *_, w in self.slices]),
+                                          np.concatenate([docs[w.row] for docs, *_, w in self.slices]))
+        grams = self.codes >> _HALF
+        new = np.ones(len(grams), bool)
+        new[1:] = grams[1:] != grams[:-1]
+        sizes = np.diff(np.append(np.flatnonzero(new), len(grams)))
+        self.crowded = np.repeat(sizes, sizes) > CONTEXTS
+        self.asked = ~self.crowded | np.append(new[1:], True)[:len(new)]
+
+    def anchors(self) -> np.ndarray:
+        """First digit: the contexts of each anchor, or one odd code for an anchor with very many."""
+        return np.where(self.crowded, self.codes | _LOW, self.codes)[self.asked]
+
+    def windows(self, earlier: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        """Second digit, given the answers to the first: the windows that have to be compared."""
+        known, several = np.zeros(len(self.codes), bool), self.crowded.copy()
+        known[self.asked] = earlier
+        several[self.asked] |= mixed
+        known &= ~self.crowded
+        self.runs, found = [], [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for docs, _, _, w in self.slices:
+            at, doc = np.searchsorted(self.codes, w.codes), docs[w.row]
+            gone = known[at] | (self.holders[at] < doc)
+            # The first document with a context asks for all that share it.
+            open_runs = np.flatnonzero(several[at] & ~gone)
+            single = _spread(w.first[open_runs], w.last[open_runs])
+            owner = np.repeat(doc[open_runs], (w.last - w.first + 1)[open_runs])
+            self.runs.append((np.flatnonzero(gone), single, owner))
+            found.append((w.hashes[single], owner))
+        self.compared, self.owners = _least(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        return self.compared
+
+    def results(self, earlier: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(document, bytes, which of them go), given the answers to the second digit."""
+        for (docs, data, offsets, w), (gone, single, owner) in zip(self.slices, self.runs, strict=True):
+            at = np.searchsorted(self.compared, w.hashes[single])
+            single = single[earlier[at] | (self.owners[at] < owner)]
+            change = np.zeros(len(data) + 1, np.int64)
+            np.add.at(change, np.concatenate((w.first[gone], single)), 1)
+            np.add.at(change, np.concatenate((w.last[gone], single)) + WINDOW, -1)
+            removed = np.cumsum(change)[:-1] > 0
+            for doc, a, b in zip(docs.tolist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                yield doc, data[a:b], removed[a:b]
 
 
 def _pack(rows: list[tuple], types: pa.Schema) -> pa.Table:
@@ -94,9 +153,11 @@ def _pack(rows: list[tuple], types: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types.types, strict=True)], schema=types)
 
 
-_ENTRY = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary())])
-_REPLY = pa.schema([("part", pa.int32()), ("digit", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()),
+_ENTRY = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary())])
+_REPLY = pa.schema([("part", pa.int32()), ("digit", pa.int32()), ("bucket", pa.int32()), ("earlier", pa.binary()),
                     ("mixed", pa.binary())])
+_RESULT = pa.schema([("key", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+                     ("kept_sha256", pa.string()), ("kept", pa.binary())])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -104,138 +165,106 @@ def _planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
 
+def _cuts(keys: np.ndarray, buckets: int) -> list[int]:
+    """Where sorted keys are cut into ranges that never part the contexts of an anchor."""
+    bounds = np.array([(i << 32) // buckets << 32 for i in range(1, buckets)], np.uint64)
+    return [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
 
-def _dealt(part: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
-    """Sorted entries of a group, split by the range of their keys."""
-    bounds = [(i << 64) // buckets for i in range(1, buckets)]
-    cuts = [0, *np.searchsorted(keys, np.array(bounds, np.uint64)).tolist(), len(keys)]
-    return _pack([(i, part, _planes(keys[a:b]), _planes(docs[a:b]))
+
+def _dealt(part: int, keys: np.ndarray, buckets: int) -> pa.Table:
+    """Sorted keys of a group, one row for each range."""
+    cuts = _cuts(keys, buckets)
+    return _pack([(i, part, _planes(keys[a:b]))
                   for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b], _ENTRY)
 
 
 def _settle(digit: int):
-    """For one range of keys: tell each group the least document elsewhere, and which anchors have several contexts."""
-    def run(table: pa.Table) -> pa.Table:
+    """For one range of keys: tell each group which keys an earlier group has, and which anchors have several contexts."""
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.argsort(table.column("part").to_numpy(), kind="stable")))
         parts = table.column("part").to_pylist()
-        keys = [_values(x, np.uint64) for x in table.column("keys").to_pylist()]
-        docs = np.concatenate([_values(x, np.int64) for x in table.column("docs").to_pylist()])
+        keys = [_values(x) for x in table.column("keys").to_pylist()]
         cuts = np.cumsum([0, *map(len, keys)])
         keys = np.concatenate(keys)
-        known, least = _least(keys, docs)
-        at = np.searchsorted(known, keys)
-        mixed = np.zeros(len(known), bool)
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+        repeated = np.zeros(len(keys), bool)
+        repeated[1:] = ranked[1:] == ranked[:-1]
+        # A group has each key once, so every entry but the first comes from a later group.
+        earlier, mixed = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+        earlier[order] = repeated
         if digit == 1:
-            same = known[1:] >> _HALF == known[:-1] >> _HALF
-            mixed[1:] |= same
-            mixed[:-1] |= same
-        told = mixed[at] | (least[at] < docs)
-        out = []
-        for part, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True):
-            own = a + np.flatnonzero(told[a:b])
-            if len(own):
-                out.append((part, digit, _planes(keys[own]), _planes(least[at[own]]), mixed[at[own]].tobytes()))
-        return _pack(out, _REPLY)
+            grams = ranked >> _HALF
+            start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            several = np.add.reduceat(~repeated, start, dtype=np.int64) > 1
+            mixed[order] = np.repeat(several, np.diff(np.append(start, len(grams))))
+        return _pack([(part, digit, key[0].as_py(), np.packbits(earlier[a:b]).tobytes(), np.packbits(mixed[a:b]).tobytes())
+                      for part, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True)], _REPLY)
     return run
 
 
-def _known(replies: pa.Table, digit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, least documents and marks that a group was told about one digit, ordered by key."""
-    rows = [r for r in replies.to_pylist() if r["digit"] == digit]
-    if not rows:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
-    keys, docs = (np.concatenate([_values(r[c], t) for r in rows]) for c, t in (("keys", np.uint64), ("docs", np.int64)))
-    mixed = np.concatenate([np.frombuffer(r["mixed"], bool) for r in rows])
-    order = np.argsort(keys)
-    return keys[order], docs[order], mixed[order]
+def _answers(replies: pa.Table, digit: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a group was told about each of the sorted keys it sent."""
+    earlier, mixed = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    cuts = _cuts(keys, buckets)
+    for row in replies.to_pylist():
+        if row["digit"] == digit:
+            a, b = cuts[row["bucket"]], cuts[row["bucket"] + 1]
+            for marks, name in ((earlier, "earlier"), (mixed, "mixed")):
+                marks[a:b] = np.unpackbits(np.frombuffer(row[name], np.uint8), count=b - a)
+    return earlier, mixed
 
 
 def _anchor_entries(buckets: int):
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        found = [(w.codes, docs[w.row]) for docs, data, offsets in _texts(table) for w in [Windows(data, offsets)]]
-        keys, docs = _least(*(np.concatenate(x) for x in zip(*found, strict=True)))
-        return _dealt(key[0].as_py(), keys, docs, buckets)
+    def run(key: tuple, texts: pa.Table) -> pa.Table:
+        return _dealt(key[0].as_py(), Group(texts).anchors(), buckets)
     return run
 
 
-def _open_runs(w: Windows, docs: np.ndarray, told: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Runs whose context an earlier document outside the group has, and runs whose windows must be compared."""
-    keys, least, mixed = told
-    at = arrays.found(keys, w.codes)
-    doc = docs[w.row]
-    if not len(keys):
-        return np.zeros(len(doc), bool), np.zeros(len(doc), bool)
-    earlier = (at >= 0) & (least[at] < doc)
-    return earlier, (at >= 0) & mixed[at] & ~earlier
-
-
-def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """All positions of some runs."""
-    sizes = last - first + 1
-    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
-def _window_table(texts: pa.Table, told: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Least document of the group for each window that the second digit has to settle."""
-    found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-    for docs, data, offsets in _texts(texts):
-        w = Windows(data, offsets)
-        compare = _open_runs(w, docs, told)[1]
-        at = _spread(w.first[compare], w.last[compare])
-        found.append((w.hashes[at], np.repeat(docs[w.row[compare]], w.last[compare] - w.first[compare] + 1)))
-    return _least(*(np.concatenate(x) for x in zip(*found, strict=True)))
-
-
 def _window_entries(buckets: int):
     def run(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
-        if not texts.num_rows:
-            return _pack([], _ENTRY)
-        return _dealt(key[0].as_py(), *_window_table(texts, _known(replies, 1)), buckets)
+        group = Group(texts)
+        return _dealt(key[0].as_py(), group.windows(*_answers(replies, 1, group.anchors(), buckets)), buckets)
     return run
 
 
-_RESULT = pa.schema([("key", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                     ("kept_sha256", pa.string()), ("kept", pa.binary())])
-
-
-def _result(with_text: bool):
+def _result(buckets: int, with_text: bool):
     def run(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
-        if not texts.num_rows:
-            return _pack([], _RESULT)
-        told = _known(replies, 1)
-        windows, least = _window_table(texts, told)
-        others, elsewhere, _ = _known(replies, 2)
-        at = arrays.found(others, windows)
-        if len(others):
-            least = np.where(at >= 0, np.minimum(least, elsewhere[at]), least)
-        # Contexts settle copies inside the group as well.
-        contexts = [(w.codes, docs[w.row]) for docs, data, offsets in _texts(texts) for w in [Windows(data, offsets)]]
-        codes, holders = _least(*(np.concatenate(x) for x in zip(*contexts, strict=True)))
-        out = []
-        for docs, data, offsets in _texts(texts):
-            w = Windows(data, offsets)
-            earlier, compare = _open_runs(w, docs, told)
-            earlier |= holders[np.searchsorted(codes, w.codes)] < docs[w.row]
-            compare &= ~earlier
-            single = _spread(w.first[compare], w.last[compare])
-            owner = np.repeat(docs[w.row[compare]], w.last[compare] - w.first[compare] + 1)
-            single = single[least[np.searchsorted(windows, w.hashes[single])] < owner] if len(single) else single
-            change = np.zeros(len(data) + 1, np.int64)
-            np.add.at(change, np.concatenate((w.first[earlier], single)), 1)
-            np.add.at(change, np.concatenate((w.last[earlier], single)) + WINDOW, -1)
-            gone = np.cumsum(change)[:-1] > 0
-            for doc, a, b in zip(docs.tolist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                own = gone[a:b]
-                removed = int(own.sum())
-                kept = (data[a:b][~own] if removed else data[a:b]).tobytes()
-                spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()) if removed else 0
-                out.append((doc, b - a, removed, spans, sha256(kept).hexdigest(), kept if with_text else None))
+        group, out = Group(texts), []
+        windows = group.windows(*_answers(replies, 1, group.anchors(), buckets))
+        for doc, data, gone in group.results(_answers(replies, 2, windows, buckets)[0]):
+            removed = int(gone.sum())
+            kept = (data[~gone] if removed else data).tobytes()
+            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()) if removed else 0
+            out.append((doc, len(data), removed, spans, sha256(kept).hexdigest(), kept if with_text else None))
         return _pack(out, _RESULT)
     return run
 
 
+def _id_ranges(rows: DataFrame) -> tuple[Column, int]:
+    """Group number of a document, rising with its id, for groups of about ``GROUP_BYTES``; and the total of bytes.
+
+    The bytes before an id are known at some quantiles of the ids and taken to
+    grow evenly in between.
+    """
+    shares = [i / ID_RANGES for i in range(ID_RANGES + 1)]
+    bounds = sorted(set(rows.agg(F.percentile_approx("key", shares, 100 * ID_RANGES)).first()[0] or [0]))
+    place = F.size(F.filter(F.array(*map(F.lit, bounds[1:])).cast("array<long>"), lambda bound: bound <= F.col("key")))
+    sizes = dict(rows.groupBy(place).agg(F.sum(F.octet_length("text"))).collect())
+    before, total = [], 0
+    for i in range(len(bounds)):
+        before.append(total)
+        total += sizes.get(i) or 0
+    before, first = (F.array(*(F.lit(x).cast("double") for x in [*values, values[-1]])) for values in (before, bounds))
+    share = (F.col("key") - first[place]) / F.greatest(first[place + 1] - first[place], F.lit(1.0))
+    bytes_before = before[place] + F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (before[place + 1] - before[place])
+    return F.floor(bytes_before / GROUP_BYTES).cast("int"), total
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = False) -> DataFrame:
     """What each document keeps after losing every byte of a 50-byte string that a document with a smaller id holds.
 
@@ -246,15 +275,15 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     are ignored.
     """
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups, buckets = size // GROUP_BYTES + 1, size // BUCKET_BYTES + 8
-    texts = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups)).cast("int"))
+    part, size = _id_ranges(rows)
+    buckets = size // BUCKET_BYTES + 8
+    texts = rows.withColumn("part", part)
     anchors = texts.groupBy("part").applyInArrow(_anchor_entries(buckets), ENTRIES)
     replies = anchors.groupBy("bucket").applyInArrow(_settle(1), REPLIES)
     windows = (texts.groupBy("part").cogroup(replies.groupBy("part"))
                .applyInArrow(_window_entries(buckets), ENTRIES))
     replies = replies.unionAll(windows.groupBy("bucket").applyInArrow(_settle(2), REPLIES))
     result = texts.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(
-        _result(with_text), "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        _result(buckets, with_text), "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return result.select(F.col("key").alias(key), "n_bytes", "n_removed", "n_spans", "kept_sha256",
                          *["kept"] * with_text)
