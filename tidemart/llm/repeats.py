@@ -1,13 +1,15 @@
 """Removes byte strings that an earlier document already holds.
 
-Only the first 50 bytes of each suffix matter, so suffixes are ordered by two
+Only the first 50 bytes of each suffix matter, so suffixes are ordered by three
 digits, most significant first, and equal groups are the repeated windows:
 
 1. Each window of 50 bytes is filed under its anchor, the 26-byte gram inside it
    with the least hash. Equal windows have equal anchors, and one anchor serves
    many neighbouring windows, so this pass moves a thirteenth of the positions.
-2. Anchors found in one context only are settled. For the others the exact
-   windows are compared.
+2. Anchors found in one context only are settled. The others are compared with
+   the 12 bytes before them and with the 12 bytes after them; each window holds
+   one of the two.
+3. Where that is shared as well, the exact windows are compared.
 
 Documents are dealt into groups by ranges of their ids, so the order of groups
 is the order of documents. A group sends each digit once, without ids, and gets
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemart.llm import arrays
 
-WINDOW, GRAM = 50, 26
+WINDOW, GRAM, BESIDE = 50, 26, 12
 GROUP_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 ID_RANGES = 256
@@ -78,15 +80,18 @@ class Windows:
         context = (self.hashes[self.first] * _A + self.hashes[self.last]) * _B + (place - self.first).astype(np.uint64)
         # Anchor gram in the upper half, everything its windows cover in the lower, which is always even.
         self.codes = (gram[place] & ~_LOW) | (arrays.mix(context) >> _HALF & ~np.uint64(1))
+        # Windows that hold the bytes before the anchor, and those that hold the bytes after it.
+        before, after = (gram[np.clip(place + x, 0, room - 1)] for x in (-BESIDE, BESIDE))
+        self.sides = ((self.first, np.minimum(self.last, place - BESIDE), arrays.mix(before * _A + gram[place])),
+                      (np.maximum(self.first, place - BESIDE + 1), self.last, arrays.mix(gram[place] * _A + after)))
 
 
 def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, each with its least document."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return keys[new], docs[new]
+    order = np.argsort(keys)
+    keys = keys[order]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[start], np.minimum.reduceat(docs[order], start) if len(start) else docs
 
 
 def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -116,28 +121,40 @@ class Group:
         """First digit: the contexts of each anchor, or one odd code for an anchor with very many."""
         return np.where(self.crowded, self.codes | _LOW, self.codes)[self.asked]
 
-    def windows(self, earlier: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-        """Second digit, given the answers to the first: the windows that have to be compared."""
+    def sides(self, earlier: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        """Second digit, given the answers to the first: anchors with several contexts, and the bytes beside them."""
         known, several = np.zeros(len(self.codes), bool), self.crowded.copy()
         known[self.asked] = earlier
         several[self.asked] |= mixed
         known &= ~self.crowded
-        self.runs, found = [], [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        self.gone, self.open = [], []
         for docs, _, _, w in self.slices:
             at, doc = np.searchsorted(self.codes, w.codes), docs[w.row]
             gone = known[at] | (self.holders[at] < doc)
             # The first document with a context asks for all that share it.
-            open_runs = np.flatnonzero(several[at] & ~gone)
-            single = _spread(w.first[open_runs], w.last[open_runs])
-            owner = np.repeat(doc[open_runs], (w.last - w.first + 1)[open_runs])
-            self.runs.append((np.flatnonzero(gone), single, owner))
-            found.append((w.hashes[single], owner))
-        self.compared, self.owners = _least(*(np.concatenate(x) for x in zip(*found, strict=True)))
+            ask = several[at] & ~gone
+            chosen = [np.flatnonzero(ask & (first <= last)) for first, last, _ in w.sides]
+            self.gone.append(np.flatnonzero(gone))
+            self.open.append([np.concatenate([x[i] for x, i in zip(column, chosen, strict=True)])
+                              for column in (*zip(*w.sides, strict=True), (doc, doc))])
+        self.beside, counts = np.unique(np.concatenate([keys for _, _, keys, _ in self.open]), return_counts=True)
+        self.repeated = counts > 1
+        return self.beside
+
+    def windows(self, mixed: np.ndarray) -> np.ndarray:
+        """Third digit, given the answers to the second: the windows that have to be compared."""
+        self.single, hashes = [], []
+        for (*_, w), (first, last, keys, doc) in zip(self.slices, self.open, strict=True):
+            shared = (mixed | self.repeated)[np.searchsorted(self.beside, keys)]
+            first, last, doc = first[shared], last[shared], doc[shared]
+            self.single.append((_spread(first, last), np.repeat(doc, last - first + 1)))
+            hashes.append(w.hashes[self.single[-1][0]])
+        self.compared, self.owners = _least(np.concatenate(hashes), np.concatenate([x for _, x in self.single]))
         return self.compared
 
     def results(self, earlier: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(document, bytes, which of them go), given the answers to the second digit."""
-        for (docs, data, offsets, w), (gone, single, owner) in zip(self.slices, self.runs, strict=True):
+        """(document, bytes, which of them go), given the answers to the third digit."""
+        for (docs, data, offsets, w), gone, (single, owner) in zip(self.slices, self.gone, self.single, strict=True):
             at = np.searchsorted(self.compared, w.hashes[single])
             single = single[earlier[at] | (self.owners[at] < owner)]
             change = np.zeros(len(data) + 1, np.int64)
@@ -183,7 +200,10 @@ def _dealt(part: int, keys: np.ndarray, buckets: int) -> pa.Table:
 
 
 def _settle(digit: int):
-    """For one range of keys: tell each group which keys an earlier group has, and which anchors have several contexts."""
+    """For one range of keys: tell each group which keys an earlier group has.
+
+    Marks as mixed the anchors with several contexts (first digit) or the keys of several groups.
+    """
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.take(pa.array(np.argsort(table.column("part").to_numpy(), kind="stable")))
         parts = table.column("part").to_pylist()
@@ -202,7 +222,9 @@ def _settle(digit: int):
             start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
             several = np.add.reduceat(~repeated, start, dtype=np.int64) > 1
             mixed[order] = np.repeat(several, np.diff(np.append(start, len(grams))))
-        return _pack([(part, digit, key[0].as_py(), np.packbits(earlier[a:b]).tobytes(), np.packbits(mixed[a:b]).tobytes())
+        else:
+            mixed[order] = repeated | np.append(repeated[1:], False)
+        return _pack([(part, digit, key[0].as_py(), *(np.packbits(x[a:b]).tobytes() for x in (earlier, mixed)))
                       for part, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True)], _REPLY)
     return run
 
@@ -219,24 +241,27 @@ def _answers(replies: pa.Table, digit: int, keys: np.ndarray, buckets: int) -> t
     return earlier, mixed
 
 
-def _anchor_entries(buckets: int):
-    def run(key: tuple, texts: pa.Table) -> pa.Table:
-        return _dealt(key[0].as_py(), Group(texts).anchors(), buckets)
-    return run
+def _asked(group: Group, replies: pa.Table | None, digit: int, buckets: int) -> np.ndarray:
+    """What a group asks about a digit, given the answers to the ones before."""
+    keys = group.anchors()
+    if digit > 1:
+        keys = group.sides(*_answers(replies, 1, keys, buckets))
+    if digit > 2:
+        keys = group.windows(_answers(replies, 2, keys, buckets)[1])
+    return keys
 
 
-def _window_entries(buckets: int):
-    def run(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
-        group = Group(texts)
-        return _dealt(key[0].as_py(), group.windows(*_answers(replies, 1, group.anchors(), buckets)), buckets)
-    return run
+def _entries(digit: int, buckets: int):
+    if digit == 1:
+        return lambda key, texts: _dealt(key[0].as_py(), _asked(Group(texts), None, 1, buckets), buckets)
+    return lambda key, texts, replies: _dealt(key[0].as_py(), _asked(Group(texts), replies, digit, buckets), buckets)
 
 
 def _result(buckets: int, with_text: bool):
     def run(key: tuple, texts: pa.Table, replies: pa.Table) -> pa.Table:
         group, out = Group(texts), []
-        windows = group.windows(*_answers(replies, 1, group.anchors(), buckets))
-        for doc, data, gone in group.results(_answers(replies, 2, windows, buckets)[0]):
+        windows = _asked(group, replies, 3, buckets)
+        for doc, data, gone in group.results(_answers(replies, 3, windows, buckets)[0]):
             removed = int(gone.sum())
             kept = (data[~gone] if removed else data).tobytes()
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()) if removed else 0
@@ -261,8 +286,8 @@ def _id_ranges(rows: DataFrame) -> tuple[Column, int]:
         total += sizes.get(i) or 0
     before, first = (F.array(*(F.lit(x).cast("double") for x in [*values, values[-1]])) for values in (before, bounds))
     share = (F.col("key") - first[place]) / F.greatest(first[place + 1] - first[place], F.lit(1.0))
-    bytes_before = before[place] + F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (before[place + 1] - before[place])
-    return F.floor(bytes_before / GROUP_BYTES).cast("int"), total
+    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    return F.floor((before[place] + share * (before[place + 1] - before[place])) / GROUP_BYTES).cast("int"), total
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = False) -> DataFrame:
@@ -278,12 +303,14 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     part, size = _id_ranges(rows)
     buckets = size // BUCKET_BYTES + 8
     texts = rows.withColumn("part", part)
-    anchors = texts.groupBy("part").applyInArrow(_anchor_entries(buckets), ENTRIES)
-    replies = anchors.groupBy("bucket").applyInArrow(_settle(1), REPLIES)
-    windows = (texts.groupBy("part").cogroup(replies.groupBy("part"))
-               .applyInArrow(_window_entries(buckets), ENTRIES))
-    replies = replies.unionAll(windows.groupBy("bucket").applyInArrow(_settle(2), REPLIES))
+    asked = texts.groupBy("part").applyInArrow(_entries(1, buckets), ENTRIES)
+    replies = asked.groupBy("bucket").applyInArrow(_settle(1), REPLIES)
+    for digit in (2, 3):
+        asked = (texts.groupBy("part").cogroup(replies.groupBy("part"))
+                 .applyInArrow(_entries(digit, buckets), ENTRIES))
+        replies = replies.unionAll(asked.groupBy("bucket").applyInArrow(_settle(digit), REPLIES))
     result = texts.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(
-        _result(buckets, with_text), "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        _result(buckets, with_text),
+        "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return result.select(F.col("key").alias(key), "n_bytes", "n_removed", "n_spans", "kept_sha256",
                          *["kept"] * with_text)
