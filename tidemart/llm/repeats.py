@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tidemart.llm import arrays
 
 WINDOW, GRAM, BESIDE = 50, 26, 12
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 3 << 20
+SLICE_BYTES = 1 << 19
 BUCKET_BYTES = 16 << 20
 ID_RANGES = 256
 CONTEXTS = 8  # of one anchor that a group lists; beyond, it says only that there are several
@@ -79,7 +80,8 @@ class Windows:
         place = anchor[self.first]
         context = (self.hashes[self.first] * _A + self.hashes[self.last]) * _B + (place - self.first).astype(np.uint64)
         # Anchor gram in the upper half, everything its windows cover in the lower, which is always even.
-        self.codes = (gram[place] & ~_LOW) | (arrays.mix(context) >> _HALF & ~np.uint64(1))
+        # Anchors have small hashes, so these are mixed again to fill the ranges of keys evenly.
+        self.codes = (arrays.mix(gram[place] * _B) & ~_LOW) | (arrays.mix(context) >> _HALF & ~np.uint64(1))
         # Windows that hold the bytes before the anchor, and those that hold the bytes after it.
         before, after = (gram[np.clip(place + x, 0, room - 1)] for x in (-BESIDE, BESIDE))
         self.sides = ((self.first, np.minimum(self.last, place - BESIDE), arrays.mix(before * _A + gram[place])),
@@ -106,7 +108,7 @@ class Group:
     def __init__(self, texts: pa.Table) -> None:
         keys = texts.column("key").to_numpy()
         self.slices = []
-        for first, data, offsets in arrays.text_slices(texts.column("text")):
+        for first, data, offsets in arrays.text_slices(texts.column("text"), SLICE_BYTES):
             self.slices.append((keys[first:first + len(offsets) - 1], data, offsets, Windows(data, offsets)))
         self.codes, self.holders = _least(np.concatenate([w.codes for *_, w in self.slices]),
                                           np.concatenate([docs[w.row] for docs, *_, w in self.slices]))
