@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemart.llm import arrays
+from tidemart.llm.components import stored
 
 ORDER = 4
 UNKNOWN = "und"
@@ -197,9 +198,12 @@ def train(documents: DataFrame, language: str = "lang", text: str = "text", max_
     chosen by a hash of the text.
     """
     documents = documents.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    table = (count_grams(documents).withColumn("rank", rank).where(F.col("rank") <= max_grams)
-             .select("lang", "gram", "n").toArrow())
+    grams = stored(count_grams(documents), "grams")
+    # Only the distinct frequencies are ranked, never the grams themselves.
+    total = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    least = (grams.groupBy("lang", "n").agg(F.count("*").alias("grams")).withColumn("total", total)
+             .where(F.col("total") <= max_grams).groupBy("lang").agg(F.min("n").alias("least")))
+    table = grams.join(least, "lang").where("n >= least").select("lang", "gram", "n").toArrow()
     names = np.array(table.column("lang").to_pylist(), object)
     grams, n = table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy()
     counts = {}
