@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,39 +20,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tidemart.llm.components import stored
 
 SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
 END_TOKEN = 1
-CACHED_WORDS = 1_000_000
+CLOSING = ".,;:!?)]}\"'*$#%&"
+CACHED_WORDS = 700_000
 GROUP_ROWS = 200_000
 TOLERANCE = 0.002  # of the number of sequences
 
 
 class WordIds(dict):
-    """Token ids of texts, as little-endian 32-bit bytes, remembered by word.
+    """Token ids of words, as little-endian 32-bit bytes; words not met before are encoded when looked up.
 
-    The tokenizer never joins characters across a space or line break, so the
-    ids of a text are those of its words in order.
+    The tokenizer ignores case and never joins characters across white space, nor
+    a letter or digit with the punctuation after it, so words share their stem's ids.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self) > CACHED_WORDS:
+        # Lower-case Latin letters are one normal, undivided part already: skipping those steps halves the time.
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.older = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            stem = word.rstrip(CLOSING)
+            if stem != word and stem[-1:].isalnum() and stem[-1] != "\u0130":  # its lower case ends in a mark
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                latin = word.isalpha() and max(word) < "\u0250"
+                if latin and word != (lower := word.lower()):
+                    ids = self[lower]
+                else:
+                    found = (self.letters if latin else self.tokenizer).encode_batch_fast([word], add_special_tokens=False)
+                    ids = array("I", found[0].ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text."""
+        if len(self) > CACHED_WORDS:  # words in use come back from the older half
+            self.older = dict(self)
             self.clear()
-        new = list({w for words in split for w in words}.difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
@@ -71,9 +91,8 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id",
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
                 out = []
-                for key, ids in zip(part.column("key").to_pylist(),
-                                    words.encode([x or "" for x in part.column("text").to_pylist()]), strict=True):
-                    ids += end
+                for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    ids = words.encode(text or "") + end
                     total = len(ids) // 4
                     for start in range(0, total, length):
                         piece = ids[4 * start:4 * (start + length)]
