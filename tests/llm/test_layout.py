@@ -89,6 +89,17 @@ def test_patterns_hold_every_item():
         assert sum(c for c, _ in patterns) <= 1.02 * max((demand @ sizes) / n, demand[n // 2:].sum()) + n / 4
 
 
+def test_remembered_words_have_the_tokenizers_ids(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 5)
+    words = packing.word_ids(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["\u0130. a\u0130.", "\u0391\u03a3. \u039f\u03a3\u02b0,", "H\u0331. \u00c9cole. E\u0301cole, \u01c5.",
+             "<|endoftext|>. <|ENDOFTEXT|> a<|endoftext|>, x", "don't. DON'T! dogs'. '' .' a'.s $5.", "\u2167. \u00bd, \u00b2!",
+             "\t a b.  c\u00a0d. ", "\u212a. \u212b, \ufb01, \u1e9e.", "", *(prose(i, 80) for i in range(20))]
+    for text in texts * 2:
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_packed_sequences_restore_every_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD_TEXTS, "<|endoftext|> x", "it's 12 345\tÁ ë", *(prose(i, 30 + 37 * i) for i in range(60)), prose(2, 60)]
