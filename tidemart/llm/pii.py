@@ -2,14 +2,15 @@
 
 Plain identifiers are found in the text as it stands. Texts with signs of a
 disguise are also normalised: look-alike letters, spelled digits and written-out
-"at" and "dot" become the characters they stand for, while every output
-character remembers the source span it came from. Identifiers found in the
+"at", "dot" and "plus" become the characters they stand for, while every piece
+of the output remembers the source span it came from. Identifiers found in the
 normalised text are mapped back through those spans.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -27,23 +28,31 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cyrillic, Greek and fullwidth characters that look like the Latin ones below them.
+# Cyrillic, Greek and other letters that look like the Latin ones below them, and all fullwidth characters.
 LOOKALIKES = str.maketrans(
-    "асеорхуіјѕԁАВСЕНІКМОРТХοΑΒΕΗΙΚΜΝΟΡΤΧ＠．＋",
-    "aceopxyijsdABCEHIKMOPTXoABEHIKMNOPTX@.+")
+    "асеорхуіјѕԁАВСЕНІКМОРТХοΑΒΕΗΙΚΜΝΟΡΤΧıİſ",
+    "aceopxyijsdABCEHIKMOPTXoABEHIKMNOPTXiIs") | {i + 0xFEE0: i for i in range(0x21, 0x7F)}
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
 _DIGIT = "|".join(DIGIT_WORDS)
-_OPEN, _CLOSE = r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
-# Bare "at" counts only where a written-out or real dot follows in the same address.
+# White space before a bracket is entered at its start only, which keeps long runs linear.
+_OPEN, _CLOSE = r"(?:(?<!\s)\s+)?[(\[{<]\s*", r"\s*[)\]}>]\s*"
+# Bare "at" counts only where a written-out or real dot follows in the same address. With a real dot it has to
+# end like a domain, and "at www.example.com" or "at example.com/news" name a site.
 DISGUISE = re.compile(rf"""(?ix)
     (?P<at> {_OPEN} at {_CLOSE}
-          | (?<=[a-z0-9]) \s+ at \s+ (?=[a-z0-9-]+ (?: \s+dot\s+ | {_OPEN} dot {_CLOSE} ) [a-z0-9]) )
+          | (?<=[a-z0-9]) \s+ at \s+ (?= [a-z0-9-]+ (?: \s+dot\s+ | {_OPEN} dot {_CLOSE} ) [a-z0-9]
+                                        | (?!www\.) (?:[a-z0-9-]++\.)+ [a-z]{{2,}}+ (?![/\w-]) ) )
   | (?P<dot> {_OPEN} dot {_CLOSE} | (?<=[a-z0-9]) \s+ dot \s+ (?=[a-z0-9]) )
   | (?P<plus> \b plus \s+ (?= (?:{_DIGIT}) \b | [0-9]) )
   | \b (?P<digit> {_DIGIT} ) \b (?: [ -]+ (?= (?:{_DIGIT}) \b ) )?""")
-SIGNS = re.compile(rf"(?i)[(\[{{<]\s*(?:at|dot)\s*[)\]}}>]|\sdot\s|\b(?:{_DIGIT})[ -]+(?:{_DIGIT})\b")
+
+# Every disguise that can complete an identifier leaves one of these signs in the lower-cased text: a spelled digit
+# counts only beside another digit or a plus. One pattern per first word is far faster than one for all.
+SIGNS = [re.compile(x) for x in (
+    r"[(\[{<]\s*(?:at|dot)\s*[)\]}>]", r"dot\s", r"at\s+[a-z0-9-]+\.[a-z0-9]", rf"plus\s+(?:{_DIGIT}|[0-9])",
+    rf"\+(?:{_DIGIT})", rf"[0-9][ ().-]+(?:{_DIGIT})", *(rf"{x}[ ().-]+(?:{_DIGIT}|[0-9])" for x in DIGIT_WORDS))]
 
 
 def luhn(digits: str) -> bool:
@@ -86,33 +95,43 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def normalise(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and the source start and end of each of its characters."""
-    text = text.translate(LOOKALIKES)
-    out, starts, ends, done = [], [], [], 0
-
-    def keep(a: int, b: int) -> None:
-        out.append(text[a:b])
-        starts.extend(range(a, b))
-        ends.extend(range(a + 1, b + 1))
+def normalise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text without disguises, and its pieces as (start in the result, source start, source end).
 
+    A piece is one replaced character or a run of kept ones.
+    """
+    text = text.translate(LOOKALIKES) if not text.isascii() else text
+    out, pieces, done, size = [], [], 0, 0
     for match in DISGUISE.finditer(text):
-        keep(done, match.start())
-        kind = match.lastgroup
+        kind, start = match.lastgroup, match.start()
+        if start > done:
+            pieces.append((size, done, start))
+            out.append(text[done:start])
+            size += start - done
+        pieces.append((size, start, match.end(kind)))
         out.append({"at": "@", "dot": ".", "plus": "+"}.get(kind) or DIGIT_WORDS[match[kind].lower()])
-        starts.append(match.start())
-        ends.append(match.end(kind))
+        size += 1
         done = match.end()
-    keep(done, len(text))
-    return "".join(out), starts, ends
+    pieces.append((size, done, len(text)))
+    return "".join([*out, text[done:]]), pieces
 
 
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the normalised text shows, none overlapping a plain one."""
-    if not (SIGNS.search(text) or (not text.isascii() and text.translate(LOOKALIKES) != text)):
+    lower = text.lower()
+    if not (any(x.search(lower) for x in SIGNS) or (not text.isascii() and text.translate(LOOKALIKES) != text)):
         return []
-    clean, starts, ends = normalise(text)
-    found = [(starts[a], kind, ends[b - 1]) for a, kind, b in plain_spans(clean)]
+    clean, pieces = normalise(text)
+    starts = [piece[0] for piece in pieces]
+
+    def source(at: int) -> tuple[int, int]:
+        """Source start and end of one character of the normalised text."""
+        i = bisect_right(starts, at) - 1
+        first, a, b = pieces[i]
+        replaced = i + 1 < len(pieces) and starts[i + 1] == first + 1
+        return (a, b) if replaced else (a + at - first, a + at - first + 1)
+
+    found = [(source(a)[0], kind, source(b - 1)[1]) for a, kind, b in plain_spans(clean)]
     edges, out = sorted((a, b) for a, _, b in plain), []
     at = 0
     for a, kind, b in found:
