@@ -7,6 +7,8 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from tokenizers import Tokenizer
 
@@ -79,6 +81,33 @@ def test_repeated_strings_go(spark, monkeypatch, group_bytes):
     assert repeats.remove_repeats(documents(spark).limit(0)).count() == 0
 
 
+def test_contexts_are_compared_by_their_whole_hash(monkeypatch):
+    class Alike(repeats.Windows):
+        """All contexts of an anchor start with the same half of a hash."""
+
+        def __init__(self, *args):
+            super().__init__(*args)
+            self.codes &= ~np.uint64(0xFFFFFFFF)
+
+    monkeypatch.setattr(repeats, "Windows", Alike)
+    phrase = prose(31, 40, 5000)[:49]
+    texts = [prose(40 + i, 30, 5000) + phrase + prose(80 + i, 30, 5000) for i in range(12)]
+    texts.append(texts[0][20:150])
+    parts = {i: pa.table({"key": pa.array([i]), "text": [x]}) for i, x in enumerate(texts)}
+    replies = repeats._REPLY.empty_table()
+    for digit in (1, 2, 3):
+        asked = []
+        for i, part in parts.items():
+            own = replies.filter(pa.compute.equal(replies["part"], i))
+            asked.append(repeats._entries(digit, 4)((pa.scalar(i),), part, *([own] if digit > 1 else [])))
+        asked = pa.concat_tables(asked)
+        replies = pa.concat_tables([replies, *(
+            repeats._settle(digit)((b,), asked.filter(pa.compute.equal(asked["bucket"], b))) for b in asked["bucket"].unique())])
+    got = [repeats._result(4, False)((pa.scalar(i),), part, replies.filter(pa.compute.equal(replies["part"], i))).to_pylist()[0]
+           for i, part in parts.items()]
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got] == plain_removal(texts)
+
+
 def test_patterns_hold_every_item():
     r = np.random.default_rng(5)
     for n, demand in ((16, r.integers(0, 50, 16)), (64, r.integers(0, 9000, 64)), (8, np.zeros(8, int)), (8, np.eye(8, dtype=int)[4])):

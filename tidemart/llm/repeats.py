@@ -15,7 +15,7 @@ Documents are dealt into groups by ranges of their ids, so the order of groups
 is the order of documents. A group sends each digit once, without ids, and gets
 back one mark for each: whether an earlier group has it. A passage that millions
 of documents share costs a few entries per group, never one per document.
-Windows count as equal when their 64-bit hashes are.
+Windows count as equal when their 64-bit hashes are, and so do the contexts of an anchor.
 """
 
 from __future__ import annotations
@@ -79,9 +79,10 @@ class Windows:
         self.last = np.minimum(np.append(self.first[1:], n), offsets[self.row + 1] - WINDOW + 1) - 1
         place = anchor[self.first]
         context = (self.hashes[self.first] * _A + self.hashes[self.last]) * _B + (place - self.first).astype(np.uint64)
-        # Anchor gram in the upper half, everything its windows cover in the lower, which is always even.
+        self.contexts = arrays.mix(context)
+        # Anchor gram in the upper half, the start of the context's hash in the lower, which is always even.
         # Anchors have small hashes, so these are mixed again to fill the ranges of keys evenly.
-        self.codes = (arrays.mix(gram[place] * _B) & ~_LOW) | (arrays.mix(context) >> _HALF & ~np.uint64(1))
+        self.codes = (arrays.mix(gram[place] * _B) & ~_LOW) | (self.contexts >> _HALF & ~np.uint64(1))
         # Windows that hold the bytes before the anchor, and those that hold the bytes after it.
         before, after = (gram[np.clip(place + x, 0, room - 1)] for x in (-BESIDE, BESIDE))
         self.sides = ((self.first, np.minimum(self.last, place - BESIDE), arrays.mix(before * _A + gram[place])),
@@ -96,6 +97,13 @@ def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[start], np.minimum.reduceat(docs[order], start) if len(start) else docs
 
 
+def _changes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Where a key or its context differs from the one before."""
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (contexts[1:] != contexts[:-1])
+    return new
+
+
 def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """All positions of some runs."""
     sizes = last - first + 1
@@ -110,8 +118,17 @@ class Group:
         self.slices = []
         for first, data, offsets in arrays.text_slices(texts.column("text"), SLICE_BYTES):
             self.slices.append((keys[first:first + len(offsets) - 1], data, offsets, Windows(data, offsets)))
-        self.codes, self.holders = _least(np.concatenate([w.codes for *_, w in self.slices]),
-                                          np.concatenate([docs[w.row] for docs, *_, w in self.slices]))
+        codes, contexts, holders = (np.concatenate(x) for x in zip(
+            *((w.codes, w.contexts, docs[w.row]) for docs, *_, w in self.slices), strict=True))
+        order = np.lexsort((contexts, codes))
+        codes, contexts = codes[order], contexts[order]
+        first = _changes(codes, contexts)
+        start = np.flatnonzero(first)
+        self.codes, self.contexts = codes[start], contexts[start]
+        self.holders = np.minimum.reduceat(holders[order], start) if len(start) else holders
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(first) - 1
+        self.places = np.split(place, np.cumsum([len(w.codes) for *_, w in self.slices])[:-1])
         grams = self.codes >> _HALF
         new = np.ones(len(grams), bool)
         new[1:] = grams[1:] != grams[:-1]
@@ -123,6 +140,10 @@ class Group:
         """First digit: the contexts of each anchor, or one odd code for an anchor with very many."""
         return np.where(self.crowded, self.codes | _LOW, self.codes)[self.asked]
 
+    def anchor_contexts(self) -> np.ndarray:
+        """The whole hashes of those contexts, without which two of them never count as equal."""
+        return np.where(self.crowded, np.uint64(0), self.contexts)[self.asked]
+
     def sides(self, earlier: np.ndarray, mixed: np.ndarray) -> np.ndarray:
         """Second digit, given the answers to the first: anchors with several contexts, and the bytes beside them."""
         known, several = np.zeros(len(self.codes), bool), self.crowded.copy()
@@ -130,8 +151,8 @@ class Group:
         several[self.asked] |= mixed
         known &= ~self.crowded
         self.gone, self.open = [], []
-        for docs, _, _, w in self.slices:
-            at, doc = np.searchsorted(self.codes, w.codes), docs[w.row]
+        for at, (docs, _, _, w) in zip(self.places, self.slices, strict=True):
+            doc = docs[w.row]
             gone = known[at] | (self.holders[at] < doc)
             # The first document with a context asks for all that share it.
             ask = several[at] & ~gone
@@ -194,10 +215,10 @@ def _cuts(keys: np.ndarray, buckets: int) -> list[int]:
     return [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
 
 
-def _dealt(part: int, keys: np.ndarray, buckets: int) -> pa.Table:
-    """Sorted keys of a group, one row for each range."""
+def _dealt(part: int, keys: np.ndarray, buckets: int, contexts: np.ndarray | None = None) -> pa.Table:
+    """Sorted keys of a group, one row for each range; those of anchors are followed by their contexts."""
     cuts = _cuts(keys, buckets)
-    return _pack([(i, part, _planes(keys[a:b]))
+    return _pack([(i, part, _planes(keys[a:b]) + (b"" if contexts is None else contexts[a:b].tobytes()))
                   for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b], _ENTRY)
 
 
@@ -209,13 +230,18 @@ def _settle(digit: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         table = table.take(pa.array(np.argsort(table.column("part").to_numpy(), kind="stable")))
         parts = table.column("part").to_pylist()
-        keys = [_values(x) for x in table.column("keys").to_pylist()]
+        sent = table.column("keys").to_pylist()
+        keys = [_values(x[:len(x) // 2] if digit == 1 else x) for x in sent]
         cuts = np.cumsum([0, *map(len, keys)])
         keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
+        if digit == 1:
+            contexts = np.concatenate([np.frombuffer(x[len(x) // 2:], np.uint64) for x in sent])
+            order = np.lexsort((contexts, keys))
+            repeated = ~_changes(keys[order], contexts[order])
+        else:
+            order = np.argsort(keys, kind="stable")
+            repeated = np.append(False, keys[order][1:] == keys[order][:-1])
         ranked = keys[order]
-        repeated = np.zeros(len(keys), bool)
-        repeated[1:] = ranked[1:] == ranked[:-1]
         # A group has each key once, so every entry but the first comes from a later group.
         earlier, mixed = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
         earlier[order] = repeated
@@ -255,7 +281,10 @@ def _asked(group: Group, replies: pa.Table | None, digit: int, buckets: int) ->
 
 def _entries(digit: int, buckets: int):
     if digit == 1:
-        return lambda key, texts: _dealt(key[0].as_py(), _asked(Group(texts), None, 1, buckets), buckets)
+        def anchors(key: tuple, texts: pa.Table) -> pa.Table:
+            group = Group(texts)
+            return _dealt(key[0].as_py(), group.anchors(), buckets, group.anchor_contexts())
+        return anchors
     return lambda key, texts, replies: _dealt(key[0].as_py(), _asked(Group(texts), replies, digit, buckets), buckets)
 
 
