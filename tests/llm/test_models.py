@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from dataclasses import dataclass
 
 import numpy as np
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tidemart.llm import language, toxicity
+from tidemart.llm import arrays, language, toxicity
 
 SYLLABLES = {"aa": ["lo", "ra", "mi", "ta"], "bb": ["sch", "ung", "er", "ein"], "cc": ["eau", "oi", "ent", "que"]}
 
@@ -31,9 +32,92 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(documents(spark), empty).collect()} == {"und"}
 
 
+@dataclass
+class PlainModel:
+    """Log-probabilities by order: sorted gram keys with a column per language, and back-off weights by context."""
+
+    languages: list[str]
+    grams: list[tuple[np.ndarray, np.ndarray]]
+    backoff: list[tuple[np.ndarray, np.ndarray]]
+    alphabet: int
+
+    @classmethod
+    def fit(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> PlainModel:
+        """Estimate the models from the gram counts (keys, counts) of each language."""
+        names = sorted(counts)
+        every = np.unique(np.concatenate([counts[x][0] for x in names] or [np.empty(0, np.uint64)]))
+        model = cls(names, [], [], len(np.unique(every & language._SUFFIX[1])) + 1)
+        tables = [dict() for _ in range(language.ORDER + 1)]
+        for name in names:
+            keys, n = counts[name]
+            for order in range(language.ORDER, 0, -1):
+                tables[order][name] = keys, n.astype(float)
+                # Lower orders count the distinct characters seen before a gram, not its occurrences.
+                keys, n = np.unique(keys & language._SUFFIX[order - 1], return_counts=True)
+        for order in range(1, language.ORDER + 1):
+            keys = np.unique(np.concatenate([t[0] for t in tables[order].values()] or [every]))
+            contexts = np.unique(keys >> language._CHAR)
+            weight = np.ones((len(contexts), len(names)))
+            direct = np.zeros((len(keys), len(names)))
+            for i, name in enumerate(names):
+                own, n = tables[order][name]
+                once, twice = (n == 1).sum(), (n == 2).sum()
+                discount = once / (once + 2 * twice) if once and twice else 0.5
+                place = np.searchsorted(contexts, own >> language._CHAR)
+                total = np.bincount(place, n, len(contexts))
+                kinds = np.bincount(place, minlength=len(contexts))
+                seen = total > 0
+                weight[seen, i] = discount * kinds[seen] / total[seen]
+                direct[np.searchsorted(keys, own), i] = (n - discount) / total[place]
+            lower = np.exp(model.score(keys & language._SUFFIX[order - 1], order - 1))
+            chance = direct + weight[np.searchsorted(contexts, keys >> language._CHAR)] * lower
+            model.grams.append((keys, np.log(chance).astype(np.float32)))
+            model.backoff.append((contexts, np.log(weight).astype(np.float32)))
+        return model
+
+    def score(self, keys: np.ndarray, order: int = language.ORDER) -> np.ndarray:
+        """Log-probability of each packed gram in each language."""
+        if not order:
+            return np.full((len(keys), len(self.languages)), -np.log(self.alphabet), np.float32)
+        known, chance = self.grams[order - 1]
+        at = arrays.found(known, keys)
+        out = chance[at] if len(chance) else np.zeros((len(keys), len(self.languages)), np.float32)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            contexts, weight = self.backoff[order - 1]
+            place = arrays.found(contexts, keys[new] >> language._CHAR)
+            out[new] = self.score(keys[new] & language._SUFFIX[order - 1], order - 1)
+            out[new[place >= 0]] += weight[place[place >= 0]]
+        return out
+
+    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per character of each text in each language, and the texts' numbers of characters."""
+        keys, counts = language.gram_keys(texts)
+        sums = np.zeros((len(texts), len(self.languages)))
+        full = np.flatnonzero(counts)
+        if len(full):
+            starts = np.concatenate(([0], np.cumsum(counts)[:-1]))[full]
+            sums[full] = np.add.reduceat(self.score(keys), starts, 0, np.float64)
+        return -sums / np.maximum(counts, 1)[:, None], counts
+
+
+def test_every_gram_counts_in_blocks_of_any_size(spark):
+    train = [(speech(x, i), x) for x in SYLLABLES for i in range(30)] + [("日本語 東京都 한국어말 한국어", "cc")]
+    texts = [speech(x, 500 + i) for x in SYLLABLES for i in range(5)] + ["東京 한국어말 Ünï xyz", *filter(None, ODD_TEXTS)]
+    counts = {x: np.unique(language.gram_keys([t for t, y in train if y == x])[0], return_counts=True) for x in SYLLABLES}
+    want, chars = PlainModel.fit(counts).entropies(texts)
+    for size in (10_000_000, 600):
+        model = language.train(spark.createDataFrame(train, "text string, lang string"), block_values=size)
+        assert (len(model.blocks) > 1) == (size == 600)
+        got = {r.key: r for r in model.entropies(documents(spark, texts), "doc_id", "text").collect()}
+        assert [got[i].chars for i in range(len(texts))] == chars.tolist()
+        full = [i for i in range(len(texts)) if chars[i]]
+        np.testing.assert_allclose([got[i].entropies for i in full], want[full], atol=1e-4)
+
+
 def test_character_models_are_distributions():
     keys, counts = np.unique(language.gram_keys([speech("aa", 1, 200), speech("aa", 2, 50)])[0], return_counts=True)
-    model = language.LanguageModel.fit({"aa": (keys, counts)})
+    model = PlainModel.fit({"aa": (keys, counts)})
     letters = np.append(model.grams[0][0], np.uint64(0x7A7A))  # one character the model has not seen
     for context in (keys[5] >> np.uint64(16), np.uint64(0), np.uint64(0x7B7B7B)):
         total = np.exp(model.score((context << np.uint64(16)) | letters)[:, 0]).sum()

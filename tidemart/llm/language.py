@@ -1,10 +1,12 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 One model per language predicts each letter, or the end of the word, from up to
-three characters before it in the word. The grams of all languages share sorted
-arrays of packed 64-bit keys with one log-probability column per language, so a
-batch is scored with one binary search. The language with the least
-cross-entropy per character wins.
+three characters before it in the word. Probabilities are estimated in stored tables
+that hold every gram. A log-probability is a sum: for each order the back-off
+weight of the context, plus what knowing the gram adds. So the tables are cut
+into blocks of bounded size by a hash of the key, each block passes over the
+documents once, and the sums of the blocks are added up per document. The
+language with the least cross-entropy per character wins.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemart.llm import arrays
 from tidemart.llm.components import stored
 
 ORDER = 4
 UNKNOWN = "und"
-MAX_GRAMS = 1_000_000
+BLOCK_VALUES = 4_000_000
 CALIBRATION_ROWS = 2000
 SLICE_CHARS = 1 << 19
 
@@ -96,89 +97,121 @@ def count_grams(documents: DataFrame, language: str = "lang", text: str = "text"
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
+def estimate(grams: DataFrame) -> tuple[DataFrame, int]:
+    """(part, key, lang, value) of every gram and context, and the number of different characters.
+
+    Part 2 * order holds the logarithms of the contexts' back-off weights, part
+    2 * order + 1 what a known gram adds to the logarithm of its backed-off chance.
+    """
+    counts = {ORDER: grams}
+    for order in range(ORDER - 1, 0, -1):
+        # Lower orders count the distinct characters seen before a gram, not its occurrences.
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1))
+        counts[order] = stored(counts[order + 1].groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n")), "grams")
+    alphabet = counts[1].select("gram").distinct().count() + 1
+    chances, parts = None, []
+    for order in range(1, ORDER + 1):
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discounts = counts[order].groupBy("lang").agg(
+            F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+        own = counts[order].withColumn("context", F.shiftrightunsigned("gram", 16))
+        contexts = (own.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+                    .join(F.broadcast(discounts), "lang")
+                    .withColumn("weight", F.col("discount") * F.col("kinds") / F.col("total")))
+        own = own.join(contexts, ["lang", "context"])
+        if order == 1:
+            own = own.withColumn("lower", F.lit(1 / alphabet))
+        else:
+            lower = chances.select("lang", F.col("gram").alias("shorter"), F.col("chance").alias("lower"))
+            own = (own.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1)))
+                   .join(lower, ["lang", "shorter"]))
+        backed_off = F.col("weight") * F.col("lower")
+        chance = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
+        chances = stored(own.select("lang", "gram", chance.alias("chance"), F.log(chance / backed_off).alias("value")), "chances")
+        parts += [contexts.select(F.lit(2 * order).alias("part"), F.col("context").alias("key"), "lang",
+                                  F.log("weight").alias("value")),
+                  chances.select(F.lit(2 * order + 1).alias("part"), F.col("gram").alias("key"), "lang", "value")]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionAll(part)
+    return stored(every, "language_model"), alphabet
+
+
+class Block:
+    """Some rows of the estimated table: for each part sorted keys with a column per language."""
+
+    def __init__(self, rows: pa.Table, languages: int) -> None:
+        part, key, lang, value = (rows.column(c).to_numpy() for c in ("part", "key", "lang", "value"))
+        key, self.languages, self.parts = key.view(np.uint64), languages, {}
+        for i in np.unique(part):
+            own = part == i
+            keys, place = np.unique(key[own], return_inverse=True)
+            values = np.zeros((len(keys), languages))
+            values[place, lang[own]] = value[own]
+            self.parts[int(i)] = keys, values
+
+    def sums(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What the block adds to each text's log-probability in each language, and the texts' numbers of characters."""
+        keys, counts = gram_keys(texts)
+        out = np.zeros((len(texts), self.languages))
+        full = np.flatnonzero(counts)
+        if len(full):
+            grams, place = np.unique(keys, return_inverse=True)
+            value = np.zeros((len(grams), self.languages))
+            for part, (known, values) in self.parts.items():
+                shorter = grams & _SUFFIX[part // 2]
+                at = arrays.found(known, shorter if part % 2 else shorter >> _CHAR)
+                value[at >= 0] += values[at[at >= 0]]
+            out[full] = np.add.reduceat(value[place], np.concatenate(([0], np.cumsum(counts)[:-1]))[full], 0)
+        return out, counts
+
+
 @dataclass
 class LanguageModel:
-    """Log-probabilities by order: sorted gram keys with a column per language, and back-off weights by context."""
+    """The broadcast blocks of the estimated table, and what turns entropies into verdicts."""
 
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    backoff: list[tuple[np.ndarray, np.ndarray]]
+    blocks: list
     alphabet: int
     scale: float = 30.0
     limits: np.ndarray | None = None
 
-    @classmethod
-    def fit(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
-        """Estimate the models from the gram counts (keys, counts) of each language."""
-        names = sorted(counts)
-        every = np.unique(np.concatenate([counts[x][0] for x in names] or [np.empty(0, np.uint64)]))
-        model = cls(names, [], [], len(np.unique(every & _SUFFIX[1])) + 1)
-        tables = [dict() for _ in range(ORDER + 1)]
-        for name in names:
-            keys, n = counts[name]
-            for order in range(ORDER, 0, -1):
-                tables[order][name] = keys, n.astype(float)
-                # Lower orders count the distinct characters seen before a gram, not its occurrences.
-                keys, n = np.unique(keys & _SUFFIX[order - 1], return_counts=True)
-        for order in range(1, ORDER + 1):
-            keys = np.unique(np.concatenate([t[0] for t in tables[order].values()] or [every]))
-            contexts = np.unique(keys >> _CHAR)
-            weight = np.ones((len(contexts), len(names)))
-            direct = np.zeros((len(keys), len(names)))
-            for i, name in enumerate(names):
-                own, n = tables[order][name]
-                once, twice = (n == 1).sum(), (n == 2).sum()
-                discount = once / (once + 2 * twice) if once and twice else 0.5
-                place = np.searchsorted(contexts, own >> _CHAR)
-                total = np.bincount(place, n, len(contexts))
-                kinds = np.bincount(place, minlength=len(contexts))
-                seen = total > 0
-                weight[seen, i] = discount * kinds[seen] / total[seen]
-                direct[np.searchsorted(keys, own), i] = (n - discount) / total[place]
-            lower = np.exp(model.score(keys & _SUFFIX[order - 1], order - 1))
-            chance = direct + weight[np.searchsorted(contexts, keys >> _CHAR)] * lower
-            model.grams.append((keys, np.log(chance).astype(np.float32)))
-            model.backoff.append((contexts, np.log(weight).astype(np.float32)))
-        return model
-
-    def score(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Log-probability of each packed gram in each language."""
-        if not order:
-            return np.full((len(keys), len(self.languages)), -np.log(self.alphabet), np.float32)
-        known, chance = self.grams[order - 1]
-        at = arrays.found(known, keys)
-        out = chance[at] if len(chance) else np.zeros((len(keys), len(self.languages)), np.float32)
-        new = np.flatnonzero(at < 0)
-        if len(new):
-            contexts, weight = self.backoff[order - 1]
-            place = arrays.found(contexts, keys[new] >> _CHAR)
-            out[new] = self.score(keys[new] & _SUFFIX[order - 1], order - 1)
-            out[new[place >= 0]] += weight[place[place >= 0]]
-        return out
-
-    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character of each text in each language, and the texts' numbers of characters."""
-        keys, counts = gram_keys(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        full = np.flatnonzero(counts)
-        if len(full):
-            starts = np.concatenate(([0], np.cumsum(counts)[:-1]))[full]
-            sums[full] = np.add.reduceat(self.score(keys), starts, 0, np.float64)
-        return -sums / np.maximum(counts, 1)[:, None], counts
+    def entropies(self, documents: DataFrame, key: str, text: str) -> DataFrame:
+        """(key, chars, entropies): letters and word ends of each text, and its cross-entropy per one in each language."""
+        rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+        kind = rows.schema["key"].dataType.simpleString()
+
+        def add(block):
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    parts = [block.value.sums(part) for part in _slices(batch.column("text").to_pylist())]
+                    sums, chars = [x for s, _ in parts for x in s.tolist()], [x for _, n in parts for x in n.tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("row"), batch.column("key"), pa.array(chars, pa.int64()),
+                         pa.array(sums, pa.list_(pa.float64()))], ["row", "key", "chars", "sums"])
+            return rows.mapInArrow(run, f"row long, key {kind}, chars long, sums array<double>")
+        found = add(self.blocks[0])
+        for block in self.blocks[1:]:
+            found = found.unionAll(add(block))
+        if len(self.blocks) > 1:
+            found = found.groupBy("row", "key", "chars").agg(
+                F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(len(self.languages)))).alias("sums"))
+        unseen = float(np.log(self.alphabet))
+        return found.select("key", "chars", F.transform(
+            "sums", lambda x: unseen - x / F.greatest("chars", F.lit(1))).alias("entropies"))
 
     def confidence(self, entropies: np.ndarray) -> np.ndarray:
         """Calibrated probability of each language."""
         odds = np.exp(-self.scale * (entropies - entropies.min(1, keepdims=True)))
         return odds / odds.sum(1, keepdims=True)
 
-    def calibrate(self, texts: list[str], truth: list[str]) -> None:
-        """Fit the confidence scale to known texts, and the entropy above which a language is doubtful."""
-        entropies, counts = self.entropies(texts)
-        right = np.array([self.languages.index(x) for x in truth])
-        entropies, right = entropies[counts > 0], right[counts > 0]
+    def calibrate(self, documents: DataFrame) -> None:
+        """Fit the confidence scale to known (lang, text), and the entropy above which a language is doubtful."""
+        rows = self.entropies(documents, "lang", "text").where("chars > 0").collect()
         self.limits = np.full(len(self.languages), np.inf)
-        if not len(right):
+        if not rows:
             return
+        entropies, right = np.array([r.entropies for r in rows]), np.array([self.languages.index(r.key) for r in rows])
         rows, losses = np.arange(len(right)), {}
         for self.scale in (3.0, 5.0, 10.0, 20.0, 30.0, 50.0, 80.0):
             losses[self.scale] = -np.log(np.maximum(self.confidence(entropies)[rows, right], 1e-9)).mean()
@@ -188,34 +221,27 @@ class LanguageModel:
             self.limits[i] = np.quantile(own, 0.99) + 3 * own.std()
 
 
-def train(documents: DataFrame, language: str = "lang", text: str = "text", max_grams: int = MAX_GRAMS,
+def train(documents: DataFrame, language: str = "lang", text: str = "text", block_values: int = BLOCK_VALUES,
           calibration_rows: int = CALIBRATION_ROWS) -> LanguageModel:
     """Model of the languages of labelled documents; rows with a null text or language teach nothing.
 
-    Grams are counted over all rows. The model keeps at most ``max_grams`` grams
-    of a language, the most frequent ones, which bounds its size; alphabetic
-    scripts have far fewer. Calibration uses about ``calibration_rows`` rows,
-    chosen by a hash of the text.
+    Grams are counted over all rows and all of them count. The model is read in
+    blocks of about ``block_values`` numbers, so any size works. Calibration uses
+    the start of about ``calibration_rows`` texts, chosen by a hash of the text.
     """
     documents = documents.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     grams = stored(count_grams(documents), "grams")
-    # Only the distinct frequencies are ranked, never the grams themselves.
-    total = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    least = (grams.groupBy("lang", "n").agg(F.count("*").alias("grams")).withColumn("total", total)
-             .where(F.col("total") <= max_grams).groupBy("lang").agg(F.min("n").alias("least")))
-    table = grams.join(least, "lang").where("n >= least").select("lang", "gram", "n").toArrow()
-    names = np.array(table.column("lang").to_pylist(), object)
-    grams, n = table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy()
-    counts = {}
-    for name in sorted(set(names)):
-        own = np.flatnonzero(names == name)
-        own = own[np.argsort(grams[own])]
-        counts[name] = grams[own], n[own]
-    model = LanguageModel.fit(counts)
+    names = sorted(r.lang for r in grams.select("lang").distinct().collect())
+    table, alphabet = estimate(grams)
+    number = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("lang")) - 1
+    table = table.select("part", "key", number.cast("int").alias("lang"), "value")
+    count = table.count() * len(names) // block_values + 1
+    blocks = [documents.sparkSession.sparkContext.broadcast(Block(
+        table.where(F.pmod(F.xxhash64("part", "key"), F.lit(count)) == i).toArrow(), len(names))) for i in range(count)]
+    model = LanguageModel(names, blocks, alphabet)
     rows = max(1, documents.count())
     part = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * calibration_rows / rows)
-    sample = part.select("lang", F.substring("text", 1, 2000).alias("text")).limit(2 * calibration_rows).collect()
-    model.calibrate([r.text for r in sample if r.lang in counts], [r.lang for r in sample if r.lang in counts])
+    model.calibrate(stored(part.select("lang", F.substring("text", 1, 2000).alias("text")).limit(2 * calibration_rows), "sample"))
     return model
 
 
@@ -227,29 +253,23 @@ def identify(documents: DataFrame, model: LanguageModel, key: str = "doc_id", te
     texts and texts without a letter get ``und``, score 0. Repeated rows are read
     one by one; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    names, limits = np.array([*model.languages, UNKNOWN], object), model.limits
+    judge = LanguageModel(model.languages, [], model.alphabet, model.scale)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            best, score, accepted = [np.empty(0, int)], [np.empty(0)], [np.empty(0, bool)]
-            for part in _slices(batch.column("text").to_pylist()):
-                entropies, counts = model.entropies(part)
-                known = counts > 0 if len(model.languages) else np.zeros(len(part), bool)
-                first = np.full(len(part), len(model.languages))
-                chance, fits = np.zeros(len(part)), np.zeros(len(part), bool)
-                if known.any():
-                    first[known] = entropies[known].argmin(1)
-                    chance[known] = model.confidence(entropies[known]).max(1)
-                    fits[known] = entropies[known, first[known]] <= model.limits[first[known]]
-                best.append(first)
-                score.append(chance)
-                accepted.append(fits)
+            rows = batch.num_rows
+            known = (batch.column("chars").to_numpy() > 0) & (len(judge.languages) > 0)
+            entropies = np.array(batch.column("entropies").to_pylist(), float).reshape(rows, len(judge.languages))[known]
+            first = np.full(rows, len(judge.languages))
+            chance, fits = np.zeros(rows), np.zeros(rows, bool)
+            if known.any():
+                first[known] = entropies.argmin(1)
+                chance[known] = judge.confidence(entropies).max(1)
+                fits[known] = entropies.min(1) <= limits[first[known]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(names[np.concatenate(best)], pa.string()),
-                 pa.array(np.concatenate(score)), pa.array(np.concatenate(accepted))],
+                [batch.column("key"), pa.array(names[first], pa.string()), pa.array(chance), pa.array(fits)],
                 ["key", "lang_pred", "score", "accepted"])
-    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = model.entropies(documents.withColumn(key, F.col(key).cast("long")), key, text)
     return rows.mapInArrow(run, "key long, lang_pred string, score double, accepted boolean").withColumnRenamed(
         "key", key)
