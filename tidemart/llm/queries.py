@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import (decontaminate, language, line_quality, packing, page_text, pii, repeats, simhash, toxicity,
-                          url_filter)
+from tidemart.llm import (decontaminate, language, line_quality, nearest, packing, page_text, pii, repeats, simhash,
+                          toxicity, url_filter, vector_codes)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_path())
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every embedding, with its error and that of all embeddings with the same label."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.train(vectors)
+    coded = vector_codes.with_group_error(vector_codes.encode(vectors, books))
+    return coded.select("vec_id", "code", "error", "label_error",
+                        F.lit(books.digest() if books else "").alias("codebooks_sha256"))
