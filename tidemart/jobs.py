@@ -27,8 +27,8 @@ from tidemart.streaming import orders as order_stream
 
 
 # Models a job's plan reads more than once; those are written once and read back.
-FACTS = frozenset({"order_fact"})
-FACTS_AND_MART = frozenset({"order_fact", "daily_sales"})
+FACTS = frozenset({"order_detail"})
+FACTS_AND_MART = frozenset({"order_detail", "daily_sales"})
 
 
 def _wh(spark: SparkSession, root: str, keep: frozenset = frozenset()) -> Warehouse:

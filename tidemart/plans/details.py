@@ -25,16 +25,18 @@ def send_status_label(c: str = "send_status"):
     return decode(c, SEND_STATUS, "unknown")
 
 
-def order_fact(orders: DataFrame, broker: DataFrame) -> DataFrame:
+def order_detail(orders: DataFrame, broker: DataFrame) -> DataFrame:
     """Each current seller order with its broker side: yuan amounts, fractional rates, labels.
 
     Broker rows without a seller order are not included; a seller order with
-    no broker row has NULL service rate, fee and campaign.
+    no broker row has NULL service rate, fee and campaign. Beside the columns of
+    the order fact it carries ``broker_settlement_amount``, which the daily mart sums.
     """
     b = broker.select(
         "o_id", "activity_id",
         scale_units("regimental_promotion_rate", 1000, "decimal(9,6)").alias("service_rate"),
         scale_units("regimental_promotion_amount", 100000).alias("estimated_service_income"),
+        scale_units("settlement_amount", 100).alias("broker_settlement_amount"),
     )
     o = orders.select(
         "o_id", "account_id", "item_id", "item_title", "seller_id", "num",
@@ -47,7 +49,7 @@ def order_fact(orders: DataFrame, broker: DataFrame) -> DataFrame:
         "order_create_time", "pay_time", "send_time", "recv_time", "settlement_success_time",
         "update_time",
     )
-    return o.join(b, "o_id", "left").select(*ORDER_FACT_COLUMNS)
+    return o.join(b, "o_id", "left").select(*ORDER_FACT_COLUMNS, "broker_settlement_amount")
 
 
 def broker_order_fact(broker: DataFrame) -> DataFrame:

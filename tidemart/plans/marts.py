@@ -41,6 +41,8 @@ def yesterday_window(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def aggregate_daily(orders: DataFrame, as_of: dt.date) -> DataFrame:
     """Per business day, account, item and title: gross, valid and settled measures.
 
+    Settled incomes are the amounts settled on the seller's and on the broker's side.
+
     A plain hash aggregate: partial sums are combined map-side, so an account
     holding a large share of the orders adds no skewed shuffle.
     """
@@ -64,8 +66,8 @@ def aggregate_daily(orders: DataFrame, as_of: dt.date) -> DataFrame:
         F.sum("estimated_service_income").alias("estimated_service_income"),
         F.sum(F.when(settled, amount).otherwise(zero)).alias("settlement_gmv"),
         F.count_if(settled).alias("settlement_order_number"),
-        F.sum(F.when(settled, F.col("estimated_income")).otherwise(zero)).alias("settlement_income"),
-        F.sum(F.when(settled, F.col("estimated_service_income")).otherwise(zero)).alias("settlement_service_income"),
+        F.sum(F.when(settled, F.col("settlement_amount")).otherwise(zero)).alias("settlement_income"),
+        F.sum(F.when(settled, F.col("broker_settlement_amount")).otherwise(zero)).alias("settlement_service_income"),
     ))
 
 

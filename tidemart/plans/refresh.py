@@ -20,7 +20,7 @@ def _save(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 # Tables the refresh writes, in the order it writes them.
 LOADS = ("seller_snapshot", "broker_snapshot", "campaign_items", "exports", "live_records", "targets",
          "manual_owners", "tenures", "rate_overrides", "categories")
-MODELS = ("order_fact", "broker_order_fact", "remix_order_fact", "commission_split_fact", "network_order_fact",
+MODELS = ("order_detail", "broker_order_fact", "remix_order_fact", "commission_split_fact", "network_order_fact",
           "account_dim", "user_dim", "supplier_dim", "link_fact", "bd_product_dim", "anchor_product_dim",
           "review_fact", "campaign_dim", "campaign_item_fact", "supplier_ownership")
 DERIVED = ("item_ownership", "daily_sales", "retention_curve", "income_forecast")

@@ -235,31 +235,43 @@ def forecast_report(forecast: DataFrame, p: Periods) -> DataFrame:
                       zero_money().alias("offline_income"))
 
 
-def top_account(facts: DataFrame) -> DataFrame:
-    """One-row frame: the account with the most orders (ties: smallest id)."""
+def lead_anchor(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One-row frame: the anchor whose account has the most orders, among accounts with a named anchor (ties: smallest id)."""
     counts = facts.groupBy("account_id").agg(F.count(F.lit(1)).alias("__n"))
-    return counts.agg(F.max_by("account_id", F.struct(F.col("__n"), -F.col("account_id").cast("bigint")))
-                      .alias("__top"))
+    named = accounts.where(F.col("anchor_name").isNotNull()).select("account_id", "anchor_name")
+    rank = F.struct(F.col("__n"), -F.col("account_id").cast("bigint"))
+    return counts.join(named, "account_id").agg(F.max_by("anchor_name", rank).alias("anchor_name"))
+
+
+def clip_only_anchors(accounts: DataFrame) -> DataFrame:
+    """Anchor names all of whose accounts sell through clips."""
+    clip = F.coalesce(F.col("line") == 2, F.lit(False))
+    return accounts.groupBy("anchor_name").agg(F.bool_and(clip).alias("__clip")).where("__clip").select("anchor_name")
 
 
 def ad_spend_kpi(spend: DataFrame, rebates: DataFrame, daily: DataFrame, targets: DataFrame,
                  facts: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Monthly ad KPI of the lead anchor: 0.6 ROI score + 0.15 attainment + 0.25 ad-share score."""
-    top = top_account(facts).join(F.broadcast(accounts.select("account_id", "anchor_name")),
-                                  F.col("__top") == F.col("account_id"), "inner").select("anchor_name")
+    """Monthly ad KPI: 0.6 ROI score + 0.15 attainment + 0.25 ad-share score.
+
+    Attainment compares the company's valid sales with the final targets of all
+    anchors but those who only sell through clips; the ad share is taken of the
+    lead anchor's gross sales. Months missing from any input are left out.
+    """
+    month = F.date_format("order_date", "yyyy-MM").alias("month")
     s = (spend.where(between_days("date", start, end))
          .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
          .agg(F.sum("spend").alias("spend"), F.sum("ad_gmv").alias("ad_gmv")))
     r = rebates.groupBy("month").agg(F.sum("rebate").alias("rebate"))
-    d = (daily.join(F.broadcast(top), "anchor_name", "left_semi").where(between_days("order_date", start, end))
-         .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
-         .agg(F.sum("origin_gmv").alias("origin_gmv"), F.sum("final_gmv").alias("final_gmv")))
-    t = (targets.join(F.broadcast(top), "anchor_name", "left_semi").groupBy("month")
-         .agg(F.sum(F.col("target") * TARGET_UNIT).alias("target")))
+    led = daily.join(F.broadcast(lead_anchor(facts, accounts).withColumn("__lead", F.lit(True))), "anchor_name", "left")
+    d = (led.where(between_days("order_date", start, end)).groupBy(month)
+         .agg(F.sum("final_gmv").alias("final_gmv"), F.sum(F.when(F.col("__lead"), F.col("origin_gmv"))).alias("lead_gmv"),
+              F.count("__lead").alias("__n")).where("__n > 0"))
+    t = (targets.join(clip_only_anchors(accounts), "anchor_name", "left_anti").groupBy("month")
+         .agg(F.sum(F.col("target_final") * TARGET_UNIT).alias("target")))
     j = s.join(r, "month").join(d, "month").join(t, "month")
     roi = safe_ratio("ad_gmv", F.col("spend") - F.col("rebate"))
     att = safe_ratio("final_gmv", "target")
-    share = safe_ratio("ad_gmv", "origin_gmv")
+    share = safe_ratio("ad_gmv", "lead_gmv")
     out = j.select("month", money("spend").alias("spend"), money("rebate").alias("rebate"),
                    money("ad_gmv").alias("ad_gmv"), roi.alias("roi"), roi_score(roi).alias("roi_score"),
                    att.alias("attainment"), share.alias("share"), share_score(share).alias("share_score"))

@@ -59,7 +59,9 @@ facts as (
     select s.o_id, s.account_id, s.item_id, s.item_title, s.num, s.cps_order_status, s.order_create_time, s.send_time,
         s.order_trade_amount * 0.01 as amount,
         s.estimated_income * 0.01 as est,
-        b.regimental_promotion_amount * 0.00001 as svc
+        b.regimental_promotion_amount * 0.00001 as svc,
+        s.settlement_amount * 0.01 as settled_seller,
+        b.settlement_amount * 0.01 as settled_broker
     from sellers s left join brokers b on s.o_id = b.o_id
 ),
 drops as (
@@ -101,8 +103,8 @@ grouped as (
         sum(svc) as estimated_service_income,
         sum(case when cps_order_status = 60 then amount else 0 end) as settlement_gmv,
         count(*) filter (where cps_order_status = 60) as settlement_order_number,
-        sum(case when cps_order_status = 60 then est else 0 end) as settlement_income,
-        sum(case when cps_order_status = 60 then svc else 0 end) as settlement_service_income
+        sum(case when cps_order_status = 60 then settled_seller else 0 end) as settlement_income,
+        sum(case when cps_order_status = 60 then settled_broker else 0 end) as settlement_service_income
     from live
     group by all
 ),

@@ -49,7 +49,7 @@ class Warehouse:
 
     # Models written once when materializing: the ones several branches of
     # one plan read, whose lineage includes a shuffle of every order version.
-    SHARED = ("order_fact", "daily_sales")
+    SHARED = ("order_detail", "daily_sales")
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once and continue from the written copy (when materializing)."""
@@ -121,9 +121,14 @@ class Warehouse:
         return getattr(grids, f"sheet_{name}")(self.sheet_rows, *args)
 
     # Details.
+    @cached_property
+    def order_detail(self) -> DataFrame:
+        """The order fact with the broker's settlement amount."""
+        return self.keep("order_detail", details.order_detail(self.seller_snapshot, self.broker_snapshot))
+
     @cached_property
     def order_fact(self) -> DataFrame:
-        return self.keep("order_fact", details.order_fact(self.seller_snapshot, self.broker_snapshot))
+        return self.order_detail.select(*details.ORDER_FACT_COLUMNS)
 
     @cached_property
     def broker_order_fact(self) -> DataFrame:
@@ -153,7 +158,7 @@ class Warehouse:
         Only the export ids matter for this set difference, so the clip
         facts themselves are not built.
         """
-        return marts.live_orders(self.order_fact, self.clip_order_ids)
+        return marts.live_orders(self.order_detail, self.clip_order_ids)
 
     # Dimensions.
     @cached_property
