@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidemart.functions.time import business_date
@@ -12,8 +11,7 @@ from tidemart.plans.reports.reviews import reconcile_funnel
 from tidemart.plans.warehouse import Warehouse
 from tidemart.streaming.batch import lookback_hours
 from tidemart.streaming.exports import ExportIngest
-from tidemart.streaming.mart import earliest_stored
-from tidemart.streaming.store import KeyedLog, write_version
+from tidemart.streaming.store import write_version
 
 
 def test_clip_orders_add_up_to_the_clip_marts(spark, data_dir):
@@ -51,22 +49,3 @@ def test_a_stopped_ledger_write_does_not_skip_files(spark, tmp_path):
     write_version(spark.createDataFrame([("b",)], "file_path string"), job.ledger, "run", 2)
     (tmp_path / "ledger/run=2/_SUCCESS").rename(tmp_path / "stopped")
     assert [r.file_path for r in job.processed_files().collect()] == ["a"]
-
-
-def test_an_order_that_moves_restates_its_old_day(spark, tmp_path):
-    schema = "o_id string, order_create_time timestamp_ntz, v int"
-    frame = spark.createDataFrame([], schema)
-
-    def rows(*values):
-        return spark.createDataFrame(values, schema)
-
-    log = KeyedLog(spark, str(tmp_path), frame.schema, ["o_id"], lambda old, new: new)
-    log.append(0, rows(("x", dt.datetime(2024, 3, 1, 12), 1), ("y", dt.datetime(2024, 2, 1, 12), 1)))
-    moved = rows(("x", dt.datetime(2024, 3, 5, 12), 2))
-    for _ in range(2):  # the second time as a replay after a stop
-        log.append(1, moved)
-        assert earliest_stored(log, 1, moved) == dt.date(2024, 3, 1)
-    log.compact()
-    assert earliest_stored(log, 1, moved) == dt.date(2024, 3, 1)
-    with pytest.raises(ValueError):
-        log.append(0, moved)

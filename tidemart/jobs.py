@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.plans import ingest
+from tidemart.plans import clips, ingest
+from tidemart.plans.details import ORDER_FACT_COLUMNS
 from tidemart.plans.reports import freshness, items, operations, reviews, sales
 from tidemart.plans.warehouse import Warehouse
 from tidemart.functions.time import ntz
@@ -21,6 +22,7 @@ from tidemart.session import scratch_path
 from tidemart.sources import grids
 from tidemart.sources.schemas import BROKER_FEED
 from tidemart.streaming import batch as inc
+from tidemart.streaming import details as detail_refresh
 from tidemart.streaming import exports as export_ingest
 from tidemart.streaming import mart as mart_refresh
 from tidemart.streaming import orders as order_stream
@@ -28,6 +30,8 @@ from tidemart.streaming import orders as order_stream
 
 # Models a job's plan reads more than once; those are written once and read back.
 FACTS = frozenset({"order_detail"})
+# Order partitions of the stream jobs below, which start from an empty state; long histories take more.
+STREAM_BUCKETS = 8
 FACTS_AND_MART = frozenset({"order_detail", "daily_sales"})
 
 
@@ -631,19 +635,40 @@ def stream_broker_upsert(spark: SparkSession, root: str, max_files: int = 50) ->
     return log.read().select(*ingest.BROKER_COLUMNS)
 
 
-def refresh_daily_mart(spark: SparkSession, root: str, max_files: int = 60) -> DataFrame:
+def _order_streams(spark: SparkSession, w: Warehouse, max_files: int) -> tuple[DataFrame, DataFrame]:
+    """Both order feeds, landed as files and read back as streams."""
+    feeds = [("order_feed", w.raw("order_feed").schema), ("broker_feed", BROKER_FEED)]
+    return tuple(order_stream.feed_stream(spark, _land_feed(spark, w.raw(name), name), _with_day(schema), max_files)
+                 .drop("land_day") for name, schema in feeds)
+
+
+def refresh_order_details(spark: SparkSession, root: str, max_files: int = 100) -> DataFrame:
+    """Stream both order feeds and keep the order details, clip details included, current; returns the order fact."""
+    w = _wh(spark, root, frozenset({"exports"}))
+    state = scratch_path(spark, "order-details")
+    tables = detail_refresh.OrderTables(spark, f"{state}/orders", w.exports, STREAM_BUCKETS)
+    detail_refresh.follow_orders(tables, *_order_streams(spark, w, max_files), f"{state}/checkpoint")
+    return tables.read("order_detail").select(*ORDER_FACT_COLUMNS)
+
+
+def refresh_daily_mart(spark: SparkSession, root: str, max_files: int = 100) -> DataFrame:
     """Stream both order feeds and keep the daily mart restated from each batch's earliest day."""
     w = _wh(spark, root)
-    orders_landing = _land_feed(spark, w.raw("order_feed"), "orders")
-    brokers_landing = _land_feed(spark, w.raw("broker_feed"), "brokers")
     state = scratch_path(spark, "daily-mart")
-    orders = order_stream.feed_stream(spark, orders_landing, _with_day(w.raw("order_feed").schema), max_files)
-    brokers = order_stream.feed_stream(spark, brokers_landing, _with_day(BROKER_FEED), max_files)
-    store = mart_refresh.refresh_daily_mart(spark, root, orders.drop("land_day"), brokers.drop("land_day"),
-                                            state, f"{state}/checkpoint", w.as_of)
+    store = mart_refresh.refresh_daily_mart(spark, root, *_order_streams(spark, w, max_files), state,
+                                            f"{state}/checkpoint", w.as_of, STREAM_BUCKETS)
     return store.read(w.daily_sales.schema)
 
 
+def refresh_clip_marts(spark: SparkSession, root: str, max_files: int = 100) -> DataFrame:
+    """Stream both order feeds and keep the three clip marts restated from each batch's earliest day; returns them stacked."""
+    w = _wh(spark, root)
+    state = scratch_path(spark, "clip-marts")
+    stores = mart_refresh.refresh_clip_marts(spark, root, *_order_streams(spark, w, max_files), state,
+                                             f"{state}/checkpoint", w.as_of, STREAM_BUCKETS)
+    return clips.stacked_marts(*[store.read(getattr(w, name).schema) for name, store in stores.items()])
+
+
 def ingest_new_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Load export files as they arrive (here: files up to mid-March, then the rest), each exactly once."""
     w = _wh(spark, root)

@@ -172,3 +172,14 @@ def clip_totals(editor: DataFrame, remix: DataFrame, network: DataFrame) -> Data
                                       F.lit(None).cast("string").alias("account_id"), *cols))
             .unionByName(network.select(F.lit("network").alias("channel"),
                                         F.lit(None).cast("string").alias("account_id"), *cols)))
+
+
+def stacked_marts(editor: DataFrame, remix: DataFrame, network: DataFrame) -> DataFrame:
+    """The three clip marts with all their measures, told apart by ``channel``; ``party_id`` is their account, author or network."""
+    def rows(mart: DataFrame, channel: str, party: str) -> DataFrame:
+        shipped = F.col("send_order_number") if "send_order_number" in mart.columns else F.lit(None).cast("long")
+        return mart.select(F.lit(channel).alias("channel"), "order_date", "tier", F.col(party).alias("party_id"), "origin_gmv",
+                           "origin_order_number", "final_gmv", "final_order_number", shipped.alias("send_order_number"),
+                           "anchor_income", "service_income")
+    return (rows(editor, "editor", "account_id").unionByName(rows(remix, "remix", "author_id"))
+            .unionByName(rows(network, "network", "network_id")))

@@ -1,4 +1,4 @@
-"""Keeping the daily mart right as old orders change: merge, restate from the earliest touched day."""
+"""Keeping daily marts right as old orders change: merge, restate from the earliest touched day."""
 
 from __future__ import annotations
 
@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.functions.time import business_date
-from tidemart.plans import ingest
-from tidemart.plans.marts import DAILY_COLUMNS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.tables import Tables
-from tidemart.streaming.batch import restatement_of
-from tidemart.streaming.orders import broker_log, run_available, seller_log
-from tidemart.streaming.store import KeyedLog, list_versions, write_version
+from tidemart.streaming.details import CLIP_FACTS, OrderTables, follow_orders
+from tidemart.streaming.partitions import BUCKETS
+from tidemart.streaming.store import list_versions, write_version
 
 
 class DailyMartStore:
-    """The daily mart as ``order_date`` partitions plus a versioned list of live days.
+    """A daily mart as ``order_date`` partitions plus a versioned list of live days.
 
     Restating days from D overwrites the partitions of the rebuilt days; a
     day that lost all its rows is dropped from the live-day list, so readers
@@ -41,9 +38,10 @@ class DailyMartStore:
             return None
         return self.spark.read.parquet(f"{self.days}/v={versions[-1]}")
 
-    def restate(self, rebuilt: DataFrame, from_day: dt.date, version: int) -> None:
-        """Replace every day from ``from_day`` on (and undated rows) with ``rebuilt``."""
-        rebuilt = rebuilt.persist()
+    def restate(self, full: DataFrame, from_day: dt.date | None, version: int) -> None:
+        """Replace every day from ``from_day`` on, and undated rows, by those of ``full``; without a day only the latter."""
+        from_day = from_day or dt.date.max
+        rebuilt = full.where((F.col("order_date") >= F.lit(from_day)) | F.col("order_date").isNull()).persist()
         try:
             (rebuilt.write.option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
              .mode("overwrite").parquet(self.data))
@@ -62,17 +60,11 @@ class DailyMartStore:
             return self.spark.createDataFrame([], schema)
         data = self.spark.read.schema(schema).parquet(self.data)
         cond = data["order_date"].eqNullSafe(days["order_date"])
-        return data.join(F.broadcast(days), cond, "left_semi").select(*DAILY_COLUMNS)
-
-
-def earliest_stored(log: KeyedLog, batch_id: int, changed: DataFrame) -> dt.date | None:
-    """Earliest business day on which a batch's orders stood before the batch."""
-    before = log.read(before=batch_id).join(changed.select("o_id").distinct(), "o_id", "left_semi")
-    return before.agg(business_date(F.min("order_create_time")).alias("day")).first().day
+        return data.join(F.broadcast(days), cond, "left_semi").select(*schema.names)
 
 
 def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame, broker_stream: DataFrame,
-                       state: str, checkpoint: str, as_of: dt.date, compact_every: int = 20) -> DailyMartStore:
+                       state: str, checkpoint: str, as_of: dt.date, buckets: int = BUCKETS) -> DailyMartStore:
     """Merge both order feeds per micro-batch and restate the mart from the earliest business day concerned.
 
     That is the earliest day of the batch's orders as they are now or as they
@@ -81,42 +73,41 @@ def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame,
     ``root`` holds the other (batch) inputs: accounts, users, links, products,
     suppliers, handovers, campaign items and sheet grids.
     """
-    sellers = seller_log(spark, f"{state}/sellers")
-    brokers = broker_log(spark, f"{state}/brokers")
+    orders = OrderTables(spark, f"{state}/orders", buckets=buckets)
     mart = DailyMartStore(spark, f"{state}/mart")
     tables = Tables(spark, root)
-    keep = ["feed", "oid", "order_create_time"]
-    stream = (order_stream.withColumn("feed", F.lit("order"))
-              .unionByName(broker_stream.withColumn("feed", F.lit("broker")), allowMissingColumns=True))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            order_cols = [f.name for f in order_stream.schema.fields]
-            broker_cols = [f.name for f in broker_stream.schema.fields]
-            days = [r.restatement_day for r in restatement_of(batch.select(*keep)).collect()]
-            for log, feed, cols, flatten in ((sellers, "order", order_cols, ingest.flatten_seller_orders),
-                                             (brokers, "broker", broker_cols, ingest.flatten_broker_orders)):
-                rows = flatten(batch.where(F.col("feed") == feed).select(*cols))
-                log.append(batch_id, rows)
-                if days:
-                    days.append(earliest_stored(log, batch_id, rows))
-        finally:
-            batch.unpersist()
-        sellers.compact_if_due(compact_every)
-        brokers.compact_if_due(compact_every)
-        if not days:
-            return
-        # Orders that never had a creation time only touch the undated rows.
-        day = min((d for d in days if d), default=dt.date.max)
+    def restate(batch: int, day: dt.date | None) -> None:
         w = Warehouse(spark, root, as_of, tables=tables, overrides={
-            "seller_snapshot": sellers.read(), "broker_snapshot": brokers.read()})
-        rebuilt = w.daily_sales.where((F.col("order_date") >= F.lit(day)) | F.col("order_date").isNull())
-        mart.restate(rebuilt, day, batch_id)
-
-    run_available(stream, per_batch, checkpoint).awaitTermination()
+            "seller_snapshot": orders.read("sellers"), "broker_snapshot": orders.read("brokers")})
+        mart.restate(w.daily_sales, day, batch)
+    follow_orders(orders, order_stream, broker_stream, checkpoint, restate)
     return mart
 
 
+CLIP_MARTS = ("clip_editor_daily", "clip_remix_daily", "clip_network_daily")
+
+
+def refresh_clip_marts(spark: SparkSession, root: str, order_stream: DataFrame, broker_stream: DataFrame,
+                       state: str, checkpoint: str, as_of: dt.date, buckets: int = BUCKETS) -> dict[str, DailyMartStore]:
+    """As :func:`refresh_daily_mart`, for the three clip marts, which start from stored order details.
+
+    ``root`` holds the sheet grids and clip exports.
+    """
+    tables = Tables(spark, root)
+    sheets = Warehouse(spark, root, as_of, tables=tables, materialize=frozenset({"exports", "sheet_rows"}))
+    orders = OrderTables(spark, f"{state}/orders", sheets.exports, buckets)
+    marts = {name: DailyMartStore(spark, f"{state}/{name}") for name in CLIP_MARTS}
+
+    def restate(batch: int, day: dt.date | None) -> None:
+        stored = {name: orders.read(name) for name in ("order_detail", *CLIP_FACTS)}
+        w = Warehouse(spark, root, as_of, tables=tables, overrides={
+            **stored, "broker_snapshot": orders.read("brokers"), "sheet_rows": sheets.sheet_rows})
+        for name, mart in marts.items():
+            mart.restate(getattr(w, name), day, batch)
+    follow_orders(orders, order_stream, broker_stream, checkpoint, restate)
+    return marts
+
+
 def daily_schema(spark: SparkSession, root: str, as_of: dt.date) -> T.StructType:
     return Warehouse(spark, root, as_of).daily_sales.schema

@@ -22,6 +22,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Integer versions of the ``<prefix>=<n>`` folders below ``root`` that hold a finished write."""
     p, fs = _fs(spark, root)
