@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ("order_feed", "broker_feed", "grid_rows", "campaign_items", "accounts", "users", "suppliers",
-              "handovers", "products", "product_edits", "links", "reviews")
+              "supplier_classes", "handovers", "products", "product_edits", "links", "reviews")
 
 
 def duck(root: str, sql: str):

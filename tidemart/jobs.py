@@ -21,11 +21,13 @@ from tidemart.functions.time import ntz
 from tidemart.session import scratch_path
 from tidemart.sources import grids
 from tidemart.sources.schemas import BROKER_FEED
+from tidemart.sources.tables import Tables
 from tidemart.streaming import batch as inc
 from tidemart.streaming import details as detail_refresh
 from tidemart.streaming import exports as export_ingest
 from tidemart.streaming import mart as mart_refresh
 from tidemart.streaming import orders as order_stream
+from tidemart.streaming import platform
 
 
 # Models a job's plan reads more than once; those are written once and read back.
@@ -669,6 +671,12 @@ def refresh_clip_marts(spark: SparkSession, root: str, max_files: int = 100) ->
     return clips.stacked_marts(*[store.read(getattr(w, name).schema) for name, store in stores.items()])
 
 
+def sync_platform_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Take over the operational tables' changes from 2024-06-01 to 2024-06-19; returns one row per changed row."""
+    copies = platform.PlatformCopies(spark, scratch_path(spark, "platform"))
+    return platform.sync_platform(copies, Tables(spark, root), dt.datetime(2024, 6, 19, 23, 59, 59), dt.datetime(2024, 6, 1))
+
+
 def ingest_new_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Load export files as they arrive (here: files up to mid-March, then the rest), each exactly once."""
     w = _wh(spark, root)

@@ -28,10 +28,11 @@ def scan_table(spark: SparkSession, path: str, schema=None, columns: list[str] |
 class Tables:
     """Lazy accessor for the raw tables stored as ``<root>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, instead: dict[str, DataFrame] | None = None):
+        """``instead`` gives tables that are kept elsewhere."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(instead or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
