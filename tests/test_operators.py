@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemart.operators import aggregates, joins, lists, merge, windows
+from tidemart.operators.windows import rank_rows
 
 
 def test_upsert_if_newer_keeps_the_greater_version(spark):
@@ -120,3 +121,18 @@ def test_number_events_and_previous(spark):
     out = windows.number_events(df, ["k"], [F.col("t")])
     out = windows.previous_event(out, ["k"], [F.col("t")], {"t": "prev_t"}).orderBy("t").collect()
     assert [(r.n_from_start, r.n_from_end, r.prev_t) for r in out] == [(1, 3, None), (2, 2, 1), (3, 1, 2)]
+
+
+def test_ranks_count_over_the_whole_cluster(spark):
+    import random
+    r = random.Random(2)
+    rows = [(i, r.choice(["a", None, "b", "b", "b", "b"]), r.randrange(50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "i long, k string, v long").repartition(7)
+    for keys in ([], ["k"]):
+        ranked = rank_rows(df, keys, [F.col("v").desc(), "i"])
+        assert "SinglePartition" not in ranked._jdf.queryExecution().executedPlan().toString()
+        seen, want = {}, {}
+        for i, k, v in sorted(rows, key=lambda x: (-x[2], x[0])):
+            seen[k if keys else 0] = want[i] = seen.get(k if keys else 0, 0) + 1
+        assert {x.i: x.position for x in ranked.collect()} == want
+    assert rank_rows(df.limit(0), [], ["i"]).count() == 0

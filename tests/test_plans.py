@@ -43,4 +43,5 @@ def test_lookback_filter_reaches_the_scan(spark, small):
 def test_freshness_reads_only_the_columns_it_needs(spark, small):
     text = plan_text(jobs.source_freshness(spark, small))
     assert "ReadSchema: struct<fetched_at:timestamp_ntz>" in text
+    assert text.count("GreaterThanOrEqual(fetched_at") == 3
     assert "cps_order_product_view" not in text

@@ -275,9 +275,7 @@ def protected_items(spark: SparkSession, root: str) -> DataFrame:
 def high_value_items(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-date item rows above 10,000 final GMV for every account, with category levels."""
     w = _wh(spark, root)
-    accounts = w.daily_sales.select("account_id").distinct()
-    ranges = sales.account_ranges(accounts, w.periods.mtd_start, w.periods.yesterday)
-    return sales.high_value_items(w.daily_sales, ranges)
+    return sales.high_value_days(w.daily_sales, w.periods.mtd_start, w.periods.yesterday)
 
 
 def best_sellers(spark: SparkSession, root: str) -> DataFrame:

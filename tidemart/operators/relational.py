@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.operators.windows import rank_rows
+
 # Column names that clash with SQL keywords get a suffix when conformed.
 RESERVED = {"group": "group_s"}
 
@@ -74,8 +76,7 @@ def sort_pinned(df: DataFrame, col: str, first: Sequence[str] = (), last: Sequen
         prio = F.when(F.col(col) == name, F.lit(i)).otherwise(prio)
     for i, name in enumerate(last):
         prio = F.when(F.col(col) == name, F.lit(len(first) + 1 + i)).otherwise(prio)
-    w = Window.orderBy(prio, *then, F.col(col))
-    return df.withColumn(out, F.row_number().over(w))
+    return rank_rows(df, [], [prio, *then, F.col(col)], out)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators.merge import pick_per_key  # re-exported
+from tidemart.session import scratch_path
 
 
 def number_events(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -38,10 +41,27 @@ def partition_total(df: DataFrame, keys: Sequence[str], measure: Column, out: st
     return df.withColumn(out, measure.over(Window.partitionBy(*keys)))
 
 
-def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
-    """Leaderboard position per group (or overall with no keys), from 1."""
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w))
+def rank_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], out: str = "position") -> DataFrame:
+    """Position of every row under ``order``, from 1, per group of ``keys`` or overall.
+
+    The rows are sorted over the whole cluster and written once with their place
+    in their own part of the sort. Only the parts' sizes, one number each, then go
+    to the driver: a row's number is its place plus the sizes of the parts before.
+    No task ever holds all rows, nor all rows of a group.
+    """
+    path = scratch_path(df.sparkSession, "ranked")
+    df.orderBy(*keys, *order).withColumn("__id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    part, place = F.shiftright("__id", 33), F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = {r.part: r.n for r in rows.groupBy(part.cast("int").alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before = [0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
+    number = F.get(F.array(*map(F.lit, before)).cast("array<bigint>"), part.cast("int")) + place + 1
+    rows = rows.withColumn("__n", number).drop("__id")
+    if not keys:
+        return rows.withColumnRenamed("__n", out)
+    firsts = rows.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(F.min("__n").alias("__first"))
+    same = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+    return rows.join(firsts, reduce(Column.__and__, same)).select(*df.columns, (F.col("__n") - F.col("__first") + 1).alias(out))
 
 
 def dominant_value(df: DataFrame, keys: Sequence[str], values: Sequence[str], weight: Column,

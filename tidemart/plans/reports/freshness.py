@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,18 @@ def source_freshness(order_feed: DataFrame, broker_feed: DataFrame, campaign_ite
     """One row per source with its rows since ``since`` (0 when none).
 
     Feeds count rows fetched since then; export drops count data rows of
-    files whose date folder is that day or later.
+    files whose date folder is that day or later. The tests reach the scans.
     """
-    day = since.date().isoformat()
-    parts = F.split(F.col("file_path"), "/")
-    feeds = [
-        order_feed.select(F.lit("order_feed").alias("source"), (F.col("fetched_at") >= ntz(since)).alias("hit")),
-        broker_feed.select(F.lit("broker_feed").alias("source"), (F.col("fetched_at") >= ntz(since)).alias("hit")),
-        campaign_items.select(F.lit("campaign_items").alias("source"), (F.col("fetched_at") >= ntz(since)).alias("hit")),
-        grid.where(F.col("file_path").startswith("drops/")).select(
-            F.lit("exports").alias("source"),
-            ((F.get(parts, 3) >= F.lit(day)) & (F.col("row_no") > 0)).alias("hit")),
-    ]
-    stacked = feeds[0]
-    for f in feeds[1:]:
-        stacked = stacked.unionByName(f)
-    return stacked.groupBy("source").agg(F.count_if(F.col("hit")).alias("row_count"))
+    day = F.lit(since.date().isoformat())
+    fresh = F.col("fetched_at") >= ntz(since)
+    exported = F.col("file_path").startswith("drops/") & (F.col("row_no") > 0)
+    feeds = {
+        "order_feed": order_feed.where(fresh), "broker_feed": broker_feed.where(fresh),
+        "campaign_items": campaign_items.where(fresh),
+        "exports": grid.where(exported & (F.get(F.split("file_path", "/"), 3) >= day)),
+    }
+    counts = [feed.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("row_count")) for name, feed in feeds.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def export_coverage(grid: DataFrame, until) -> DataFrame:

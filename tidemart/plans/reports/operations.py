@@ -13,6 +13,7 @@ from tidemart.operators.aggregates import band_counts, with_total_row
 from tidemart.operators.joins import join_interval, join_outside_intervals
 from tidemart.operators.lists import map_id_lists
 from tidemart.operators.merge import pick_per_key
+from tidemart.operators.windows import rank_rows
 from tidemart.plans.calendar import Periods
 from tidemart.plans.reports.common import (
     between_days, commission, in_cohort, money, zero_money,
@@ -36,9 +37,9 @@ def delivery_backlog(daily: DataFrame, cohort: DataFrame, p: Periods, cutoff: dt
     rows = rows.withColumn("ship_rate", F.round(_exact_rate("send_order_number", "final_order_number"), 4)
                            .cast("decimal(10,4)")).where(F.col("ship_rate") != 1)
     rows = rows.withColumn("unshipped", F.col("final_order_number") - F.col("send_order_number"))
-    w = Window.orderBy(F.col("unshipped").desc(), "order_date", "account_id", "item_id", "item_title")
+    rows = rank_rows(rows, [], [F.col("unshipped").desc(), "order_date", "account_id", "item_id", "item_title"])
     return rows.select(
-        F.row_number().over(w).cast("int").alias("position"), "order_date", "account_id", "item_id",
+        F.col("position").cast("int").alias("position"), "order_date", "account_id", "item_id",
         "item_title", "anchor_name", "final_order_number", "send_order_number", "unshipped", "ship_rate",
         (F.col("ship_rate") < F.lit(alert_below)).alias("alert"))
 
@@ -124,11 +125,11 @@ def clip_item_ranking(orders: DataFrame, labels: DataFrame, p: Periods) -> DataF
         F.sum(F.when(valid, F.col("order_trade_amount"))).alias("lifetime_gmv"),
         F.max_by("item_title", F.struct("order_create_time", "o_id")).alias("item_title"))
     g = g.where((F.col("mtd_orders") > 0) | (F.col("y_orders") > 0))
-    wm = Window.partitionBy("owner").orderBy(F.col("mtd_orders").desc(), F.col("item_id"))
-    wy = Window.partitionBy("owner").orderBy(F.col("y_orders").desc(), F.col("item_id"))
+    g = rank_rows(g, ["owner"], [F.col("mtd_orders").desc(), "item_id"], "mtd_rank")
+    g = rank_rows(g, ["owner"], [F.col("y_orders").desc(), "item_id"], "y_rank")
     return g.select("owner", "item_id", "item_title", "mtd_orders",
-                    F.row_number().over(wm).alias("mtd_rank"), "y_orders",
-                    F.row_number().over(wy).alias("y_rank"), "lifetime_orders",
+                    F.col("mtd_rank").cast("int").alias("mtd_rank"), "y_orders",
+                    F.col("y_rank").cast("int").alias("y_rank"), "lifetime_orders",
                     money("lifetime_gmv").alias("lifetime_gmv"))
 
 
@@ -235,6 +236,13 @@ def forecast_report(forecast: DataFrame, p: Periods) -> DataFrame:
                       zero_money().alias("offline_income"))
 
 
+def top_account(facts: DataFrame) -> DataFrame:
+    """One-row frame: the account with the most orders (ties: smallest id)."""
+    counts = facts.groupBy("account_id").agg(F.count(F.lit(1)).alias("__n"))
+    return counts.agg(F.max_by("account_id", F.struct(F.col("__n"), -F.col("account_id").cast("bigint")))
+                      .alias("__top"))
+
+
 def lead_anchor(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """One-row frame: the anchor whose account has the most orders, among accounts with a named anchor (ties: smallest id)."""
     counts = facts.groupBy("account_id").agg(F.count(F.lit(1)).alias("__n"))

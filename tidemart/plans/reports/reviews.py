@@ -261,6 +261,8 @@ def review_timeline(reviews: DataFrame, products: DataFrame, suppliers: DataFram
          .join(admins, "user_id", "left"))
     role, action = classify_review(F.col("act"), F.col("result"), F.col("__admin").isNotNull())
     deny = F.concat_ws(",", F.nullif(F.col("deny_type_1"), F.lit("")), F.nullif(F.col("deny_type_2"), F.lit("")))
+    # Only the week's products go on to the windows, however long the history of reviews is.
+    r = r.join(prods.select(F.col("product_id").alias("target_id")), "target_id", "left_semi")
     r = r.select(F.col("target_id").alias("product_id"), F.col("id").alias("review_id"), "user_id", "act",
                  "result", "created_at", role.alias("role"), action.alias("action"),
                  raw_outcome(F.col("result")).alias("raw_outcome"), deny.alias("deny_type"), "advice")
@@ -293,16 +295,18 @@ def review_timeline(reviews: DataFrame, products: DataFrame, suppliers: DataFram
         "reviewer_name", "advice")
 
 
-def _distinct_if(cond: Column) -> Column:
-    return F.count_distinct(F.when(cond, F.col("product_id")))
+def count_products(timeline: DataFrame, stages: dict[str, Column]) -> DataFrame:
+    """Per BD, the products with any review in each stage.
 
+    Every product first becomes one row of flags, so no stage needs a distinct count of its own.
+    """
+    flags = timeline.groupBy("bd_name", "product_id").agg(
+        *[F.bool_or(F.coalesce(hit, F.lit(False))).alias(name) for name, hit in stages.items()])
+    return flags.groupBy("bd_name").agg(*[F.count_if(name).alias(name) for name in stages])
 
-def review_funnel(timeline: DataFrame, excluded_bds: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct products per BD at each QC and cost-review stage of the week's submissions.
 
-    Every stage is a conditional distinct count of the same product column,
-    so Spark expands each row once per count; per BD the inputs are small.
-    """
+def review_funnel(timeline: DataFrame, excluded_bds: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct products per BD at each QC and cost-review stage of the week's submissions."""
     t = timeline.where(~F.col("bd_name").isin(*excluded_bds)) if excluded_bds else timeline
     o, rl, a = F.col("outcome"), F.col("role"), F.col("action")
     rejected = o.isin("reject", "reject finally")
@@ -314,17 +318,17 @@ def review_funnel(timeline: DataFrame, excluded_bds: tuple[str, ...] = ()) -> Da
     cost_passed = last & (((rl == "cost") & (o == "pass"))
                           | (rl.isin("QC", "admin") & a.isin("withdraw", "QC withdraw") & (o == "pass")
                              & prev_cost & (F.col("last_outcome") == "pass")))
-    return t.groupBy("bd_name").agg(
-        F.count_distinct("product_id").alias("submitted"),
-        _distinct_if(o.isNull()).alias("before_qc"),
-        _distinct_if(o == "in QC").alias("in_qc"),
-        _distinct_if((F.col("role_desc_audit_num") == 1) & (rl == "QC") & rejected).alias("qc_rejected"),
-        _distinct_if((F.col("role_desc_audit_num") == 1) & (rl == "QC") & (o == "pass")).alias("qc_passed"),
-        _distinct_if((rl == "admin") & (a == "skip QC")).alias("skipped_qc"),
-        _distinct_if(last & (F.col("roles_count") == 1) & (o == "pass")).alias("in_cost"),
-        _distinct_if(cost_rejected).alias("cost_rejected"),
-        _distinct_if(cost_passed).alias("cost_passed"),
-    )
+    return count_products(t, {
+        "submitted": F.lit(True),
+        "before_qc": o.isNull(),
+        "in_qc": o == "in QC",
+        "qc_rejected": (F.col("role_desc_audit_num") == 1) & (rl == "QC") & rejected,
+        "qc_passed": (F.col("role_desc_audit_num") == 1) & (rl == "QC") & (o == "pass"),
+        "skipped_qc": (rl == "admin") & (a == "skip QC"),
+        "in_cost": last & (F.col("roles_count") == 1) & (o == "pass"),
+        "cost_rejected": cost_rejected,
+        "cost_passed": cost_passed,
+    })
 
 
 def qc_outcomes(timeline: DataFrame, excluded_bds: tuple[str, ...] = ()) -> DataFrame:
@@ -334,12 +338,9 @@ def qc_outcomes(timeline: DataFrame, excluded_bds: tuple[str, ...] = ()) -> Data
     rej = F.col("outcome").isin("reject", "reject finally")
     ok = F.col("outcome") == "pass"
     first, last = F.col("role_audit_num") == 1, F.col("role_desc_audit_num") == 1
-    g = t.groupBy("bd_name").agg(
-        _distinct_if(qc).alias("reached_qc"),
-        _distinct_if(qc & first & rej).alias("first_rejected"),
-        _distinct_if(qc & first & ok).alias("first_passed"),
-        _distinct_if(qc & last & rej).alias("last_rejected"),
-        _distinct_if(qc & last & ok).alias("last_passed"))
+    g = count_products(t, {
+        "reached_qc": qc, "first_rejected": qc & first & rej, "first_passed": qc & first & ok,
+        "last_rejected": qc & last & rej, "last_passed": qc & last & ok})
     return g.where(F.col("reached_qc") != 0)
 
 

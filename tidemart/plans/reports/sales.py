@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.numeric import format_amount, format_percent, safe_ratio
+from tidemart.functions.text import path_level
 from tidemart.operators.aggregates import with_total_row
+from tidemart.operators.windows import rank_rows
 from tidemart.plans.calendar import Periods
 from tidemart.plans.reports.common import (
     between_days, commission, in_cohort, money, standard_ratios, zero_money,
@@ -269,12 +271,21 @@ def high_value_items(daily: DataFrame, ranges: DataFrame, min_final_gmv: int = 1
     ``ranges`` holds (account_id, start_date, end_date); the range test is a
     residual on the account equi-join.
     """
-    from tidemart.functions.text import path_level
     r = ranges.select(F.col("account_id").alias("__ra"), F.col("start_date").alias("__rs"),
                       F.col("end_date").alias("__re"))
     cond = ((F.col("account_id") == F.col("__ra")) & (F.col("order_date") >= F.col("__rs"))
             & (F.col("order_date") <= F.col("__re")))
     rows = daily.where(F.col("final_gmv") > min_final_gmv).join(r, cond, "left_semi")
+    return _listed(rows)
+
+
+def high_value_days(daily: DataFrame, start: dt.date, end: dt.date, min_final_gmv: int = 10000) -> DataFrame:
+    """As :func:`high_value_items`, with the same dates for every account, which prunes the mart's days."""
+    return _listed(daily.where(between_days("order_date", start, end) & (F.col("final_gmv") > min_final_gmv)))
+
+
+def _listed(rows: DataFrame) -> DataFrame:
+    """High-value rows with their rates and category levels."""
     fr = safe_ratio("final_gmv", "origin_gmv")
     return rows.select(
         "order_date", "account_id", "item_id", "item_title", "anchor_name", "origin_gmv", "final_gmv",
@@ -284,11 +295,6 @@ def high_value_items(daily: DataFrame, ranges: DataFrame, min_final_gmv: int = 1
         path_level("item_category", -1).alias("category_3"))
 
 
-def account_ranges(accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The same date range for every account."""
-    return accounts.select("account_id", F.lit(start).alias("start_date"), F.lit(end).alias("end_date"))
-
-
 def best_sellers(daily: DataFrame, p: Periods) -> DataFrame:
     """Last week's item and anchor totals ranked by gross GMV, with rates."""
     rows = daily.where(between_days("order_date", p.week_start, p.week_end)).withColumn("commission", commission())
@@ -300,9 +306,9 @@ def best_sellers(daily: DataFrame, p: Periods) -> DataFrame:
     g = g.select(F.when(F.col("__gid") == 1, "item").otherwise("anchor").alias("level"),
                  F.when(F.col("__gid") == 1, F.col("item_id")).otherwise(F.col("anchor_name")).alias("name"),
                  "origin_gmv", "final_gmv", "origin_order_number", "final_order_number", "commission")
-    w = Window.partitionBy("level").orderBy(F.col("origin_gmv").desc_nulls_last(), F.col("name"))
+    g = rank_rows(g, ["level"], [F.col("origin_gmv").desc_nulls_last(), "name"])
     r = standard_ratios()
-    return g.select("level", "name", F.row_number().over(w).cast("int").alias("position"),
+    return g.select("level", "name", F.col("position").cast("int").alias("position"),
                     money("origin_gmv").alias("origin_gmv"), money("final_gmv").alias("final_gmv"),
                     "origin_order_number", "final_order_number", money("commission").alias("commission"),
                     r["final_rate"].alias("final_rate"), r["return_rate"].alias("return_rate"))

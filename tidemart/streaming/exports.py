@@ -12,12 +12,11 @@ from tidemart.streaming.store import list_versions, write_version
 class ExportIngest:
     """Conformed export table kept current from newly dropped files.
 
-    Each run finds files not yet in the ledger, conforms only their rows,
-    merges them into the stored table (a later drop of an order wins) and
-    writes the table as a new version; only then is the run recorded in the
-    ledger. A run stopped before its ledger entry is simply redone: its
-    table version is rewritten from the same files, so no file is skipped or
-    counted twice.
+    Each run finds files not yet in the ledger, conforms only their rows and
+    appends them to the table under the run's number; only then is the run
+    recorded in the ledger. A run stopped before its ledger entry is simply
+    redone and replaces its own rows, so no file is skipped or counted twice.
+    Readers take each order's latest drop over the finished runs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -38,10 +37,10 @@ class ExportIngest:
         return self.spark.read.parquet(*[f"{self.ledger}/run={r}" for r in runs]).select("file_path")
 
     def stored(self) -> DataFrame | None:
-        run = self.last_run()
-        if run is None:
+        runs = list_versions(self.spark, self.ledger, "run")
+        if not runs:
             return None
-        return self.spark.read.parquet(f"{self.table}/v={run}")
+        return self.spark.read.parquet(*[f"{self.table}/run={r}" for r in runs])
 
     def run(self, grid: DataFrame, available: Column | None = None) -> int:
         """Process every export file of ``grid`` (matching ``available``) not yet loaded; returns new files."""
@@ -59,10 +58,8 @@ class ExportIngest:
                 return 0
             rows = grid.join(files, "file_path", "left_semi")
             typed = grids.typed_exports(rows)
-            prev = self.stored()
-            merged = grids.latest_exports(typed if prev is None else prev.unionByName(typed), keep_order=True)
             run = (self.last_run() or 0) + 1
-            write_version(merged, self.table, "v", run)
+            write_version(grids.latest_exports(typed, keep_order=True), self.table, "run", run)
             write_version(files.withColumn("run", F.lit(run)).drop("run"), self.ledger, "run", run)
             return n
         finally:
@@ -72,4 +69,4 @@ class ExportIngest:
         table = self.stored()
         if table is None:
             return grids.latest_exports(grids.typed_exports(self.spark.createDataFrame([], grids.GRID_SCHEMA)))
-        return table.select(*grids.EXPORT_COLUMNS)
+        return grids.latest_exports(table)
