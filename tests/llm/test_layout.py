@@ -50,6 +50,25 @@ def test_text_repeated_on_a_host_is_boilerplate(spark):
     assert all(got[i] == own(i) + "\nPage " + " ".join(prose(i, 12).split()) for i in range(1, 6))
 
 
+def test_articles_in_wrappers_and_copies_keep_their_text(spark):
+    def words(i, n=30):
+        return " ".join(f"w{i}n{j}" for j in range(n))
+
+    notice = "Our made up notice stands on every page of this host and says nothing at all"
+    pages = {
+        0: f"<div class='layout has-sidebar'><nav>Menu</nav><article><p>{words(0)}</p><aside>x</aside></article></div>",
+        1: f"<form><main><p>{words(1)}</p><div class=comments>c</div></main><input></form>",
+        2: f"<p>{words(2)}</p>", 3: f"<p>{words(2)}</p>", 4: f"<p>{words(2)}</p>",
+        5: f"<article><h2 class='section-header'>Part</h2><p>{words(5)}</p></article>",
+    }
+    pages |= {i: f"<article><p>{words(i)}</p><p>{notice}</p><p>{words(i // 2)}</p></article>" for i in range(6, 20)}
+    rows = [(i, "http://a.org/" if i > 5 else f"http://h{i // 2}.org/", p) for i, p in pages.items()]
+    out = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    got = {r.page_id: r.text for r in out.collect()}
+    assert [got[i] for i in range(6)] == [words(0), words(1), words(2), words(2), words(2), "Part\n" + words(5)]
+    assert all(got[i] == words(i) + "\n" + words(i // 2) for i in range(6, 20))
+
+
 def plain_removal(texts):
     seen, out = set(), []
     for text in texts:

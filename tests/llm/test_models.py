@@ -142,19 +142,34 @@ def test_toxic_texts_are_told_apart(spark):
     assert toxicity.score_documents(rows, nothing).where("predicted = 1").count() == 0
 
 
-def test_block_search_is_exact():
+def test_search_equals_the_cosine_with_every_example():
     r = np.random.default_rng(3)
-    rarity = 1 + 3 * r.random(50)
-    vectors = [(np.sort(r.choice(50, r.integers(0, 6), False)), None) for _ in range(700)]
-    vectors = [(t, r.integers(1, 4, len(t))) for t, _ in vectors]
-    index = toxicity.ExampleIndex.build(toxicity.TermFilter(np.arange(50, dtype=np.uint64)), rarity, vectors, np.zeros(700))
-    dense = np.zeros((700, 50))
-    for i, (t, n) in enumerate(vectors):
-        if len(t):
-            dense[i, t] = index.weigh(rarity, t, n)
-    for t, n in vectors[:60]:
-        if len(t):
-            query = np.zeros(50)
-            query[t] = index.weigh(rarity, t, n)
-            best = np.sort(dense @ query)[::-1][:15]
-            np.testing.assert_allclose(index.nearest(t, n)[1], best[best > 0], atol=1e-9)
+    for size, examples in ((5, 3), (60, 700), (400, 300)):
+        weights = r.random(size) ** 3 * r.choice([0, 1, 1], size)
+        chance = 1 / np.arange(1, size + 1)
+
+        def text():
+            words = np.unique(r.choice(size, r.integers(0, 40), p=chance / chance.sum()))
+            return words, r.integers(1, 4, len(words))
+
+        def dense(words, counts):
+            out = np.zeros(size)
+            out[words] = (1 + np.log(counts)) * weights[words]
+            return out / max(np.sqrt((out ** 2).sum()), 1e-300)
+        vectors = [text() for _ in range(examples)]
+        labels = r.integers(0, 2, examples).astype(float)
+        index = toxicity.ExampleIndex.build(np.arange(size, dtype=np.uint64), weights, vectors, labels)
+        every = np.array([dense(*v) for v in vectors])
+        for query in [text() for _ in range(100)]:
+            best = np.sort(every @ dense(*query))[::-1][:15]
+            np.testing.assert_allclose(index.nearest(*query)[1], best[best > 0], atol=1e-9)
+
+
+def test_a_rare_toxic_word_is_enough(spark):
+    texts = [prose(i, 150, 3000) + (insults(i) if i % 4 == 0 else "") for i in range(300)]
+    for i in range(8, 48, 4):  # a made-up insult that a few examples hold instead of the frequent ones
+        texts[i] = prose(i, 150, 3000) + " vorkelhund"
+    rows = spark.createDataFrame(list(enumerate([*texts, prose(999, 150, 3000) + " vorkelhund"])), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    got = toxicity.score_documents(rows.where("doc_id = 300"), toxicity.train(rows, labels)).first()
+    assert got.predicted == 1 and got.evidence > 0

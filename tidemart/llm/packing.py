@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
 END_TOKEN = 1
 CLOSING = ".,;:!?)]}\"'*$#%&"
-CACHED_WORDS = 700_000
+CACHED_WORDS = 120_000  # kept twice at most, at about 250 bytes each
 GROUP_ROWS = 200_000
 TOLERANCE = 0.002  # of the number of sequences
 
@@ -37,7 +37,8 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes; words not met before are encoded when looked up.
 
     The tokenizer ignores case and never joins characters across white space, nor
-    a letter or digit with the punctuation after it, so words share their stem's ids.
+    a letter or digit with the punctuation after it, so words share their stem's ids
+    and only stems are kept.
     """
 
     def __init__(self, path: str) -> None:
@@ -55,14 +56,12 @@ class WordIds(dict):
         if ids is None:
             stem = word.rstrip(CLOSING)
             if stem != word and stem[-1:].isalnum() and stem[-1] != "\u0130":  # its lower case ends in a mark
-                ids = self[stem] + self[word[len(stem):]]
-            else:
-                latin = word.isalpha() and max(word) < "\u0250"
-                if latin and word != (lower := word.lower()):
-                    ids = self[lower]
-                else:
-                    found = (self.letters if latin else self.tokenizer).encode_batch_fast([word], add_special_tokens=False)
-                    ids = array("I", found[0].ids).tobytes()
+                return self[stem] + self[word[len(stem):]]
+            latin = word.isalpha() and max(word) < "\u0250"
+            if latin and word != (lower := word.lower()):
+                return self[lower]
+            found = (self.letters if latin else self.tokenizer).encode(word, add_special_tokens=False)
+            ids = array("I", found.ids).tobytes()
         self[word] = ids
         return ids
 

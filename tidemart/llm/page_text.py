@@ -1,11 +1,13 @@
 """Main text of web pages.
 
 Markup settles most blocks: what stands in an article is text, what stands in
-menus, notices or comments is not. The rest is judged by repetition. The token
-streams outside articles are joined per host, and substrings that start alike
-for several tokens on distinct pages are boilerplate. Only those first tokens
-of each suffix matter, so the suffixes are grouped by them, which spreads even
-one host's pages over the cluster. Unique runs stay.
+menus, notices or comments is not. An article inside a wrapper that looks like one
+of those still counts if the page has no other. The rest is judged by repetition.
+The token streams of a host's pages are joined, and substrings that start alike for
+many tokens on most of its pages are boilerplate. Only those first tokens of each
+suffix matter, so the suffixes are grouped by them, which spreads even one host's
+pages over the cluster. Unique runs stay. Inside articles, where people quote each
+other, only whole blocks are judged.
 """
 
 from __future__ import annotations
@@ -15,12 +17,15 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.components import stored
 from tidemart.llm.url_filter import url_host
 
-REPEATED_TOKENS = 6
+REPEATED_TOKENS = 10
+LEAST_PAGES = 3
+LEAST_SHARE = 0.5  # of the host's different pages
 
 SKIPPED = frozenset("script style noscript template iframe object svg math canvas title head textarea select datalist".split())
 CHROME_TAGS = frozenset("nav header footer aside form menu dialog button label".split())
@@ -42,7 +47,9 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 NAME = re.compile(r"[A-Za-z]+")
 
-MAIN, OPEN, CHROME = 0, 1, 2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+MAIN, OPEN, CHROME, INNER = 0, 1, 2, 3  # INNER: an article within chrome
 
 
 def _zone(tag: str, attributes: str) -> int:
@@ -55,7 +62,7 @@ def _zone(tag: str, attributes: str) -> int:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return CHROME
             if name == "role" and value in CHROME_ROLES or name in ("class", "id") and not CHROME_NAMES.isdisjoint(
-                    NAME.findall(value)) and tag not in ("html", "body", *MAIN_TAGS):
+                    NAME.findall(value)) and tag not in ("html", "body", *MAIN_TAGS, *HEADINGS):
                 return CHROME
             if name == "role" and value == "main" or name == "itemprop" and value == "articlebody":
                 zone = MAIN
@@ -109,7 +116,11 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
                     break
             above = stack[-1][1] if stack else OPEN
             own = _zone(tag, match[3])
-            stack.append((tag, CHROME if CHROME in (own, above) else MAIN if MAIN in (own, above) else OPEN))
+            if own == OPEN:
+                own = above
+            elif own == MAIN and above in (CHROME, INNER):
+                own = INNER
+            stack.append((tag, own))
         new = stack[-1][1] if stack else OPEN
         if new != zone:
             close()
@@ -119,54 +130,40 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The main text of pages that mark it; for others their open blocks. Both with the tokens outside articles."""
+    """The blocks that may be a page's text, whether markup says so, and the blocks outside of them."""
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
             part = batch.slice(first, 500)
-            texts, opens, outside = [], [], []
+            texts, marked, outside = [], [], []
             for page in part.column("html").to_pylist():
                 blocks = page_blocks(page or "")
-                main = [t for zone, t in blocks if zone == MAIN]
-                texts.append("\n".join(main))
-                opens.append([] if main else [t for zone, t in blocks if zone == OPEN])
-                outside.append([t for zone, t in blocks if zone == CHROME or zone == OPEN and main])
+                zones = {zone for zone, _ in blocks}
+                chosen = next((zone for zone in (MAIN, INNER) if zone in zones), OPEN)
+                texts.append([t for zone, t in blocks if zone == chosen])
+                marked.append(chosen != OPEN)
+                outside.append([t for zone, t in blocks if zone != chosen])
             kind = pa.list_(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("row", "key", "url", "host")), pa.array(texts, pa.string()),
-                 pa.array(opens, kind), pa.array(outside, kind)], READ_COLUMNS)
+                [*(part.column(c) for c in ("key", "url", "host")), pa.array(texts, kind), pa.array(marked), pa.array(outside, kind)],
+                ["key", "url", "host", "blocks", "marked", "outside"])
 
 
-READ_COLUMNS = ["row", "key", "url", "host", "text", "open", "outside"]
-READ = "row long, key long, url string, host string, text string, open array<string>, outside array<string>"
+READ = "key long, url string, host string, blocks array<string>, marked boolean, outside array<string>"
 
 
-def _suffixes(blocks: str, depth: int):
-    """Starts of the host's suffixes: a hash of the first ``depth`` tokens at every position of each block."""
-    tokens = F.filter(F.split(F.lower("block"), " "), lambda t: t != "")
+def _starts(pages: DataFrame, blocks: Column, depth: int) -> DataFrame:
+    """(host, content, place, at, start): a hash of the first ``depth`` tokens at every position of each block."""
     starts = F.transform(F.sequence(F.lit(0), F.greatest(F.size("tokens") - depth, F.lit(0))),
                          lambda i: F.struct(i.alias("at"), F.xxhash64(F.array_join(F.slice("tokens", i + 1, depth), " ")).alias("start")))
+    return (pages.select("host", "content", F.posexplode(blocks).alias("place", "block"))
+            .select("host", "content", "place", F.split(F.lower("block"), " ").alias("tokens"))
+            .select("host", "content", "place", F.explode(starts).alias("s")).select("host", "content", "place", "s.*"))
+
 
-    def expand(pages: DataFrame) -> DataFrame:
-        return (pages.select("row", "host", F.posexplode(blocks).alias("place", "block"))
-                .select("row", "host", "place", tokens.alias("tokens"))
-                .select("row", "host", "place", F.explode(starts).alias("s")).select("row", "host", "place", "s.*"))
-    return expand
-
-
-def _without_boilerplate(depth: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for blocks, hits in zip(batch.column("open").to_pylist(), batch.column("hits").to_pylist(), strict=True):
-                covered: dict[int, set] = {}
-                for hit in hits or ():
-                    covered.setdefault(hit["place"], set()).update(range(hit["at"], hit["at"] + depth))
-                kept = [" ".join(t for i, t in enumerate(b.split(" ")) if i not in covered.get(place, ()))
-                        for place, b in enumerate(blocks)]
-                texts.append("\n".join(filter(None, kept)))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("url"), pa.array(texts, pa.string())],
-                                             ["key", "url", "text"])
-    return run
+def _whole(pages: DataFrame, blocks: Column) -> DataFrame:
+    """As :func:`_starts`, with one hash of each whole block at position -1."""
+    return (pages.select("host", "content", F.posexplode(blocks).alias("place", "block"))
+            .select("host", "content", "place", F.lit(-1).alias("at"), F.xxhash64(F.lower("block"), F.lit("whole")).alias("start")))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html",
@@ -175,22 +172,32 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
 
     A page with an article or main element yields that element's blocks, less
     menus, notices, forms, comments and the like. Other pages yield the blocks
-    that markup leaves open, less every run of ``depth`` or more tokens (or a
-    whole shorter block) that stands outside the articles of another page of the
-    host too. Null and empty pages have an empty text. Repeated rows are read one
-    by one; other columns are ignored.
+    that markup leaves open, less every run of ``depth`` or more tokens that is
+    boilerplate: it stands on at least ``LEAST_PAGES`` different pages of the host
+    and on ``LEAST_SHARE`` of them all. Whole blocks of any length are left out by
+    the same rule, in articles too. Copies of a page count as one. Null and empty
+    pages have an empty text. Repeated rows come back as often as given; other
+    columns are ignored. Memory follows the longest page.
     """
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("key"),
-                        F.col(url).alias("url"), url_host(F.col(url)).alias("host"), F.col(page).alias("html"))
-    read = rows.mapInArrow(_read, READ)
-    every = _suffixes("blocks", depth)(read.select("row", "host", F.concat("open", "outside").alias("blocks")))
-    repeated = (every.groupBy("host", "start").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-                .where("first != last").select("host", "start"))
-    unmarked = read.where(F.size("open") > 0)
-    hits = (_suffixes("open", depth)(unmarked).join(repeated, ["host", "start"])
-            .groupBy("row").agg(F.collect_list(F.struct("place", "at")).alias("hits")))
-    judged = (unmarked.select("row", "key", "url", "open").join(hits, "row", "left").select("key", "url", "open", "hits")
-              .mapInArrow(_without_boilerplate(depth), "key long, url string, text string"))
-    texts = read.where(F.size("open") == 0).select("key", "url", "text").unionAll(judged)
+    rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"),
+                        F.col(page).alias("html"))
+    read = stored(rows.mapInArrow(_read, READ).withColumn("content", F.xxhash64("host", "blocks")), "pages")
+    every = F.concat("blocks", "outside")
+    open_part = F.when(F.col("marked"), F.col("outside")).otherwise(every)
+    seen = _starts(read, open_part, depth).unionAll(_whole(read, every)).select("host", "start", "content").distinct()
+    sizes = read.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    repeated = (seen.groupBy("host", "start").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+                .join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("host", "start"))
+    mine = _starts(read.where(~F.col("marked")), F.col("blocks"), depth).unionAll(_whole(read, F.col("blocks")))
+    hits = (mine.join(repeated, ["host", "start"]).groupBy("content")
+            .agg(F.collect_set(F.struct("place", "at")).alias("hits")))
+
+    def unique(block: Column, place: Column) -> Column:
+        own = F.filter("hits", lambda h: h["place"] == place)
+        tokens = F.filter(F.split(block, " "), lambda _, i: ~F.exists(own, lambda h: (i >= h["at"]) & (i < h["at"] + depth)))
+        return F.when(F.exists(own, lambda h: h["at"] < 0), "").otherwise(F.array_join(tokens, " "))
+    kept = F.when(F.col("hits").isNull(), F.col("blocks")).otherwise(
+        F.filter(F.transform("blocks", unique), lambda block: block != ""))
+    texts = read.join(hits, "content", "left").select("key", "url", F.array_join(kept, "\n").alias("text"))
     return texts.select(F.col("key").alias(key), F.col("url").alias(url), "text",
                         F.length("text").cast("long").alias("n_chars"))

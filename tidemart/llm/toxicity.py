@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts show which words and word beginnings set toxic documents apart.
-Over those terms, weighted by their rarity in the whole corpus, each document is
-compared with the labelled examples by exact cosine. The examples lie in an
-inverted index whose blocks know their greatest weights, so blocks that cannot
-hold a near enough example are skipped without changing the result.
+Texts are compared by the exact cosine of their TF-IDF vectors over whole texts.
+Every word of the labelled examples counts, weighted by its frequency in the text,
+its rarity in the whole corpus and how surely it leans to one class: two texts are
+alike if they share words that tell, not just a topic. The examples lie in an
+inverted index in blocks that know the greatest weight of each of their words.
+Blocks that cannot hold a near enough example are skipped without changing the result.
 """
 
 from __future__ import annotations
@@ -18,151 +19,176 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm import arrays
+from tidemart.llm.components import stored
 
-BEGINNINGS = (4, 5, 6)
-MAX_EXAMPLES = 10_000
-MAX_TERMS = 2000
+MAX_EXAMPLES = 4000
 NEIGHBOURS = 15
 BLOCK = 64
-MIN_CHI2 = 40.0
-PRIOR_WEIGHT = 0.1
+FIRST_BLOCKS = 3
+LIGHT = 0.02  # of a cosine, which the words looked up last can add together
+VOTE_POWER = 2
+PRIOR_WEIGHT = 0.002
 
 
-def term_hashes(data: np.ndarray, offsets: np.ndarray, powers: arrays.Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and of the first bytes of longer ones, and the row each belongs to."""
+def term_counts(data: np.ndarray, offsets: np.ndarray, powers: arrays.Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, word hash, count) of the distinct words of each text, ordered by row and hash."""
     starts, ends, rows = arrays.words(data, offsets, arrays.ALNUM_WORDS)
-    hashes, owners = [arrays.word_hashes(data, starts, ends, powers)], [rows]
-    for size in BEGINNINGS:
-        longer = ends - starts > size
-        first = starts[longer]
-        hashes.append(arrays.word_hashes(data, first, first + size, powers) + np.uint64(size))
-        owners.append(rows[longer])
-    return np.concatenate(hashes), np.concatenate(owners)
-
-
-class TermFilter:
-    """Finds the few chosen terms among many hashes; a small bit table settles most of them."""
-
-    def __init__(self, terms: np.ndarray) -> None:
-        self.terms = terms
-        self.table = np.zeros(1 << 16, bool)
-        self.table[terms >> np.uint64(48)] = True
-
-    def counts(self, data: np.ndarray, offsets: np.ndarray, powers: arrays.Powers
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row, term, count) of the chosen terms in each text, ordered by row and term."""
-        hashes, rows = term_hashes(data, offsets, powers)
-        likely = np.flatnonzero(self.table[hashes >> np.uint64(48)])
-        term = arrays.found(self.terms, hashes[likely])
-        pair = (rows[likely] * max(1, len(self.terms)) + term)[term >= 0]
-        pair, n = np.unique(pair, return_counts=True)
-        return *np.divmod(pair, max(1, len(self.terms))), n
-
-
-def _class_counts(examples: DataFrame) -> DataFrame:
-    """(term, toxic, clean): labelled documents of each class that hold each term."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = arrays.Powers()
-        for batch in batches:
-            label = batch.column("label").to_numpy()
-            for first, data, offsets in arrays.text_slices(batch.column("text")):
-                hashes, rows = term_hashes(data, offsets, powers)
-                order = np.lexsort((rows, hashes))
-                hashes, rows = hashes[order], rows[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-                terms, place = np.unique(hashes[new], return_inverse=True)
-                toxic = np.bincount(place, label[first + rows[new]], len(terms)).astype(np.int64)
-                total = np.bincount(place, minlength=len(terms))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(terms.view(np.int64)), pa.array(toxic), pa.array(total - toxic)],
-                    ["term", "toxic", "clean"])
-    return (examples.select("label", "text").mapInArrow(run, "term long, toxic long, clean long")
-            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    hashes = arrays.word_hashes(data, starts, ends, powers)
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows) + 1, bool)
+    new[1:-1] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    first = np.flatnonzero(new[:-1]) if len(rows) else np.empty(0, np.int64)
+    return rows[first], hashes[first], np.diff(np.append(first, len(rows)))
 
 
-def _document_frequency(documents: DataFrame, terms) -> dict[int, int]:
-    """Number of documents of the corpus that hold each chosen term."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, powers = terms.value, arrays.Powers()
-        total = np.zeros(len(chosen.terms), np.int64)
-        for batch in batches:
-            for _, data, offsets in arrays.text_slices(batch.column("text")):
-                total += np.bincount(chosen.counts(data, offsets, powers)[1], minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
-    rows = documents.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return {r.term: r.n for r in rows.collect()}
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start to its end, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def leaning(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean: float) -> np.ndarray:
+    """How surely a word leans to either class, from the documents of each that hold it.
+
+    That is the fourth power of its log odds in standard deviations, so that the
+    many words that lean a little by chance don't add up to one that tells.
+    """
+    odds = np.log((toxic + 0.5) / (all_toxic + 1)) - np.log((clean + 0.5) / (all_clean + 1))
+    return (odds ** 2 / (1 / (toxic + 0.5) + 1 / (clean + 0.5))) ** 2
 
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of the examples as postings by term, in blocks of examples with their greatest weights."""
+    """Unit vectors of the examples, by example and as postings by word.
 
-    terms: TermFilter
-    rarity: np.ndarray
-    labels: np.ndarray
-    starts: np.ndarray
-    examples: np.ndarray
+    The postings of a word are cut into entries, one per block of examples, which
+    know the greatest weight in them.
+    """
+
+    words: np.ndarray  # sorted hashes; words are known by their place here
     weights: np.ndarray
-    peaks: np.ndarray
+    labels: np.ndarray
+    vectors: tuple[np.ndarray, np.ndarray, np.ndarray]  # first position of each example, word, weight
+    postings: tuple[np.ndarray, np.ndarray]  # example, weight
+    entries: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # first entry of each word; block, greatest weight, first posting
+    greatest: np.ndarray
     plain_rate: float
 
     @classmethod
-    def build(cls, terms: TermFilter, rarity: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]],
+    def build(cls, words: np.ndarray, weights: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]],
               labels: np.ndarray) -> ExampleIndex:
-        """Index examples given as (term, count) arrays; those without any term only set the plain rate."""
-        plain = np.array([not len(t) for t, _ in vectors], bool)
-        rate = (labels[plain].sum() + 0.5 * 0.1) / (plain.sum() + 0.5)
-        full = np.flatnonzero(~plain)
-        # Examples with the same leading term share blocks, which makes the greatest weights telling.
-        full = full[np.argsort([vectors[i][0][np.argmax(vectors[i][1] * rarity[vectors[i][0]])] for i in full],
-                               kind="stable")] if len(full) else full
-        blocks = -(-len(full) // BLOCK)
-        term, example, weight = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-        for place, i in enumerate(full):
-            t, w = vectors[i][0], cls.weigh(rarity, *vectors[i])
-            term.append(t)
-            example.append(np.full(len(t), place))
-            weight.append(w)
-        term, example, weight = map(np.concatenate, (term, example, weight))
-        order = np.lexsort((example, term))
-        term, example, weight = term[order], example[order], weight[order]
-        peaks = np.zeros((len(rarity), blocks))
-        np.maximum.at(peaks, (term, example // BLOCK), weight)
-        starts = np.searchsorted(term * max(1, blocks) + example // BLOCK, np.arange(len(rarity) * blocks + 1))
-        return cls(terms, rarity, labels[full], starts, example, weight, peaks, float(rate))
-
-    @staticmethod
-    def weigh(rarity: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * rarity[terms]
-        return weights / np.sqrt((weights ** 2).sum())
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Index examples given as (word, count) arrays."""
+        units = [unit_vector(weights, *v) for v in vectors]
+        # Examples with the same leading word share blocks, which makes the greatest weights telling.
+        order = np.argsort([words[np.argmax(w)] if len(w) else -1 for words, w in units], kind="stable")
+        sizes = np.array([len(units[i][0]) for i in order], np.int64)
+        word, weight = (np.concatenate([np.empty(0, t), *(units[i][j] for i in order)]) for j, t in ((0, np.int64), (1, float)))
+        example = np.repeat(np.arange(len(order)), sizes)
+        by_word = np.argsort(word, kind="stable")
+        blocks = len(order) // BLOCK + 1
+        held, start = np.unique(word[by_word] * blocks + example[by_word] // BLOCK, return_index=True)
+        peak = np.maximum.reduceat(weight[by_word], start) if len(start) else np.empty(0)
+        greatest = np.zeros(len(words))
+        np.maximum.at(greatest, word, weight)
+        rate = (labels.sum() + 0.05) / (len(labels) + 0.5)
+        return cls(words, weights, labels[order], (np.append(0, np.cumsum(sizes)), word, weight),
+                   (example[by_word], weight[by_word]),
+                   (np.searchsorted(held // blocks, np.arange(len(words) + 1)), held % blocks, peak, np.append(start, len(word))),
+                   greatest, float(rate))
+
+    def nearest(self, words: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """(examples, cosines) of the ``k`` most similar examples, best first; ties go to the earlier one."""
-        weights = self.weigh(self.rarity, terms, counts)
-        bounds = weights @ self.peaks[terms]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                a, b = self.starts[t * self.peaks.shape[1] + block:][:2]
-                scores[self.examples[a:b] - block * BLOCK] += w * self.weights[a:b]
-            near = np.flatnonzero(scores)
-            places = np.concatenate((places, near + block * BLOCK))
-            cosines = np.concatenate((cosines, scores[near]))
-            best = np.lexsort((places, -cosines.round(12)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> float:
-        """Share of toxic examples among the nearest, weighted by similarity and smoothed by the plain rate."""
-        if not len(terms) or not len(self.labels):
-            return self.plain_rate
-        places, cosines = self.nearest(terms, counts)
-        votes = cosines ** 2
-        return float((votes @ self.labels[places] + PRIOR_WEIGHT * self.plain_rate) / (votes.sum() + PRIOR_WEIGHT))
+        words, weights = unit_vector(self.weights, words, counts)
+        impact = weights * self.greatest[words]
+        order = np.argsort(impact, kind="stable")
+        light = order[np.cumsum(impact[order]) <= LIGHT]
+        near, scores = self._similar(words, weights, light, k)
+        if near is None:
+            near, scores = self._similar(words, weights, light[:0], k)
+        best = np.lexsort((near, -scores.round(12)))[:k]
+        return near[best], scores[best]
+
+    def _similar(self, words: np.ndarray, weights: np.ndarray, light: np.ndarray, k: int) -> tuple[np.ndarray | None, np.ndarray]:
+        """Examples that can be among the ``k`` nearest, with their cosines.
+
+        ``light`` words hardly matter but are the most frequent: they are only looked
+        up for examples that come near enough without them. None if that leaves too few.
+        """
+        first, block, peak, start = self.entries
+        spare = (weights[light] * self.greatest[words[light]]).sum()
+        heavy = np.ones(len(words), bool)
+        heavy[light] = False
+        a, b = first[words[heavy]], first[words[heavy] + 1]
+        entry, weight = ranges(a, b), np.repeat(weights[heavy], b - a)
+        own = block[entry]
+        bounds = np.bincount(own, weight * peak[entry], len(self.labels) // BLOCK + 1) + spare
+
+        def scores_in(chosen: np.ndarray) -> np.ndarray:
+            some = chosen[own]
+            a, b = start[entry[some]], start[entry[some] + 1]
+            at = ranges(a, b)
+            return np.bincount(self.postings[0][at], np.repeat(weight[some], b - a) * self.postings[1][at], len(self.labels))
+
+        def worst(scores: np.ndarray) -> float:
+            return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        ahead = bounds >= np.partition(bounds, -FIRST_BLOCKS)[-FIRST_BLOCKS] if len(bounds) > FIRST_BLOCKS else bounds >= 0
+        scores = scores_in(ahead)
+        more = ~ahead & (bounds >= worst(scores) - 1e-12)
+        if more.any():
+            scores += scores_in(more)
+        least = worst(scores) - spare - 1e-12
+        if not len(light):
+            near = np.flatnonzero((scores > 0) & (scores >= least))
+            return near, scores[near]
+        if least <= 0:
+            return None, scores
+        near = np.flatnonzero(scores >= least)
+        a, b = self.vectors[0][near], self.vectors[0][near + 1]
+        at = ranges(a, b)
+        by_word = np.argsort(words[light])
+        place = arrays.found(words[light][by_word], self.vectors[1][at])
+        rest = np.where(place >= 0, weights[light][by_word][place], 0) * self.vectors[2][at]
+        return near, scores[near] + np.bincount(np.repeat(np.arange(len(near)), b - a), rest, len(near))
+
+    def score(self, words: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+        """Share of toxic examples among the nearest, weighted by similarity, and the similarity of the nearest toxic one."""
+        places, cosines = self.nearest(words, counts)
+        votes = cosines ** VOTE_POWER
+        share = (votes @ self.labels[places] + PRIOR_WEIGHT * self.plain_rate) / (votes.sum() + PRIOR_WEIGHT)
+        return float(share), float((cosines * self.labels[places]).max(initial=0))
+
+
+def unit_vector(weights: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words with their weights in a text, scaled to length one; words that tell nothing have no part."""
+    found = (1 + np.log(counts)) * weights[words]
+    some = found > 0
+    return words[some], found[some] / max(np.sqrt((found ** 2).sum()), 1e-300)
+
+
+def _word_counts(texts: DataFrame, vocabulary, label: bool) -> pa.Table:
+    """(word, n, toxic): texts that hold each word, of the vocabulary if one is given, and the toxic ones among them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, powers = vocabulary and vocabulary.value, arrays.Powers()
+        total = np.zeros(len(known) if vocabulary else 0, np.int64)
+        for batch in batches:
+            for first, data, offsets in arrays.text_slices(batch.column("text")):
+                rows, hashes, _ = term_counts(data, offsets, powers)
+                if vocabulary:
+                    at = arrays.found(known, hashes)
+                    total += np.bincount(at[at >= 0], minlength=len(total))
+                    continue
+                toxic = batch.column("label").to_numpy()[first + rows]
+                words, place = np.unique(hashes, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words))),
+                     pa.array(np.bincount(place, toxic, len(words)).astype(np.int64))], ["word", "n", "toxic"])
+        if vocabulary:
+            some = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some]), pa.array(np.zeros(len(some), np.int64))],
+                                             ["word", "n", "toxic"])
+    return (texts.select("text", *["label"] * label).mapInArrow(run, "word long, n long, toxic long")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow())
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -171,71 +197,66 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     ``labels`` holds (key, label 0/1); rows with a null in either teach nothing.
     At most about ``max_examples`` rows are used, chosen by a hash of the key.
-    Term rarities are counted over all ``documents``.
+    Word rarities are counted over all ``documents``.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("long").alias("label")).dropna()
     share = min(1.0, max_examples / max(1, marks.count()))
     marks = marks.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * share)
-    examples = texts.join(F.broadcast(marks), "key")  # at most about max_examples short rows
-    counts = _class_counts(examples)
-    sizes = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    toxic, clean = float(sizes[0]), float(sizes[1] - sizes[0])
-    n, a, b = F.lit(toxic + clean), F.col("toxic"), F.col("clean")
-    chi2 = n * (a * (clean - b) - b * (toxic - a)) ** 2 / ((a + b) * (n - a - b) * toxic * clean)
-    telling = (counts.where((a * clean > b * toxic) & (a + b < n)).withColumn("chi2", chi2)
-               .where(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS)
-               .select("term").collect()) if toxic and clean else []
-    terms = TermFilter(np.sort(np.array([r.term for r in telling], np.int64).view(np.uint64)))
-    shared = spark.sparkContext.broadcast(terms)
-    held = _document_frequency(texts, shared) if telling else {}
-    total = texts.count()
-    rarity = np.array([1 + np.log((1 + total) / (1 + held.get(i, 0))) for i in range(len(telling))])
+    examples = stored(texts.join(F.broadcast(marks), "key"), "examples")  # at most about max_examples short rows
+    counts = _word_counts(examples, None, label=True)
+    hashes, n, toxic = (counts[c].to_numpy() for c in ("word", "n", "toxic"))
+    order = np.argsort(hashes.view(np.uint64))
+    words, n, toxic = hashes.view(np.uint64)[order], n[order], toxic[order]
+    known = spark.sparkContext.broadcast(words)
+    held = _word_counts(texts, known, label=False)
+    frequency = np.zeros(len(words))
+    frequency[held["word"].to_numpy()] = held["n"].to_numpy()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = arrays.Powers()
         for batch in batches:
-            found = [([], []) for _ in range(batch.num_rows)]
             for first, data, offsets in arrays.text_slices(batch.column("text")):
-                for row, term, count in zip(*(x.tolist() for x in shared.value.counts(data, offsets, powers)),
-                                            strict=True):
-                    found[first + row][0].append(term)
-                    found[first + row][1].append(count)
-            kind = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([x[0] for x in found], kind), pa.array([x[1] for x in found], kind)],
-                ["label", "terms", "counts"])
-    rows = (examples.select("label", "text", "key").mapInArrow(vectors, "label long, terms array<long>, counts array<long>")
-            .collect())
-    rows.sort()
-    pairs = [(np.array(r.terms, np.int64), np.array(r.counts, np.int64)) for r in rows]
-    return ExampleIndex.build(terms, rarity, pairs, np.array([r.label for r in rows], float))
+                rows, hashes, count = term_counts(data, offsets, powers)
+                bounds = pa.array(np.searchsorted(rows, np.arange(len(offsets))), pa.int32())
+                own = batch.slice(first, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("key"), own.column("label"),
+                     pa.ListArray.from_arrays(bounds, pa.array(arrays.found(known.value, hashes))),
+                     pa.ListArray.from_arrays(bounds, pa.array(count))], ["key", "label", "words", "counts"])
+    kind = examples.schema["key"].dataType.simpleString()
+    rows = examples.mapInArrow(vectors, f"key {kind}, label long, words array<long>, counts array<long>").orderBy("key").toArrow()
+    marks = rows["label"].to_numpy().astype(float)
+    pairs = [(np.asarray(w.values), np.asarray(c.values)) for w, c in zip(rows["words"], rows["counts"], strict=True)]
+    weights = np.log((1 + texts.count()) / (1 + frequency)) * leaning(toxic, n - toxic, marks.sum(), (1 - marks).sum())
+    return ExampleIndex.build(words, weights, pairs, marks)
 
 
 def score_documents(documents: DataFrame, index: ExampleIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, score, predicted, evidence) for each document, from its whole text.
 
     ``score`` is between 0 and 1, higher for toxic; ``predicted`` is 1 from 0.5.
-    ``evidence`` is the number of telling terms found. Null and empty texts get
-    the rate of examples without such terms. Repeated rows are scored one by
-    one; other columns are ignored.
+    ``evidence`` is the similarity of the nearest toxic example among those that
+    voted, 0 without one. Texts that share no telling word with any example, null
+    and empty ones included, get the share of toxic examples. Repeated rows are
+    scored one by one; other columns are ignored. Memory follows the longest text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, powers = shared.value, arrays.Powers()
         for batch in batches:
-            scores, evidence = [np.empty(0)], [np.empty(0, np.int64)]
+            found = []
             for _, data, offsets in arrays.text_slices(batch.column("text")):
-                row, term, count = index.terms.counts(data, offsets, powers)
-                bounds = np.searchsorted(row, np.arange(len(offsets)))
-                scores.append(np.array([index.score(term[a:b], count[a:b])
-                                        for a, b in zip(bounds[:-1], bounds[1:], strict=True)]))
-                evidence.append(np.diff(bounds))
-            score = np.concatenate(scores)
+                rows, hashes, counts = term_counts(data, offsets, powers)
+                words = arrays.found(index.words, hashes)
+                rows, words, counts = (x[words >= 0] for x in (rows, words, counts))
+                bounds = np.searchsorted(rows, np.arange(len(offsets)))
+                found += [index.score(words[a:b], counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            score, evidence = (np.array(x, float) for x in zip(*found, strict=True)) if found else (np.empty(0),) * 2
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
-                 pa.array(np.concatenate(evidence))], ["key", "score", "predicted", "evidence"])
+                [batch.column("key"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(evidence)],
+                ["key", "score", "predicted", "evidence"])
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "key long, score double, predicted int, evidence long").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, "key long, score double, predicted int, evidence double").withColumnRenamed("key", key)
