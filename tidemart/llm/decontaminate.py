@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm import arrays
+from tidemart.llm.components import stored
 
 WINDOW, GRAM = 13, 5
 BLOCK_BYTES = 16 << 20
@@ -144,6 +145,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "d
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     found = None
+    if blocks > 1:  # every pass must see the same row numbers
+        rows = stored(rows, "numbered")
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
         index = spark.sparkContext.broadcast(ItemIndex(part.column("id").to_pylist(), part.column("text")))

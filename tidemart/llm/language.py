@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.llm import arrays
@@ -180,6 +180,8 @@ class LanguageModel:
         """(key, chars, entropies): letters and word ends of each text, and its cross-entropy per one in each language."""
         rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
         kind = rows.schema["key"].dataType.simpleString()
+        if len(self.blocks) > 1:  # every pass must see the same row numbers
+            rows = stored(rows, "numbered")
 
         def add(block):
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +229,8 @@ def train(documents: DataFrame, language: str = "lang", text: str = "text", bloc
 
     Grams are counted over all rows and all of them count. The model is read in
     blocks of about ``block_values`` numbers, so any size works. Calibration uses
-    the start of about ``calibration_rows`` texts, chosen by a hash of the text.
+    about ``calibration_rows`` different whole texts, as many of each language,
+    chosen by a hash of the text.
     """
     documents = documents.select(F.col(language).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     grams = stored(count_grams(documents), "grams")
@@ -239,9 +242,12 @@ def train(documents: DataFrame, language: str = "lang", text: str = "text", bloc
     blocks = [documents.sparkSession.sparkContext.broadcast(Block(
         table.where(F.pmod(F.xxhash64("part", "key"), F.lit(count)) == i).toArrow(), len(names))) for i in range(count)]
     model = LanguageModel(names, blocks, alphabet)
-    rows = max(1, documents.count())
-    part = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * calibration_rows / rows)
-    model.calibrate(stored(part.select("lang", F.substring("text", 1, 2000).alias("text")).limit(2 * calibration_rows), "sample"))
+    hashed = documents.withColumn("hash", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = (hashed.select("lang", "hash").distinct().withColumn("rank", rank)
+              .where(F.col("rank") <= calibration_rows // max(1, len(names)) + 1).drop("rank"))
+    sample = hashed.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])  # about calibration_rows hashes
+    model.calibrate(stored(sample.select("lang", "text"), "sample"))
     return model
 
 
