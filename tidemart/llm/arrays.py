@@ -7,12 +7,14 @@ word hashes come from prefix sums, so no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -51,6 +53,14 @@ def text_slices(column, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarr
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system, which worker processes would else keep from task to task."""
+    pa.default_memory_pool().release_unused()
+    if TRIM:
+        TRIM(0)
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from tidemart.llm.arrays import give_back
 from tidemart.llm.components import stored
 
 SEQUENCE_TOKENS = 2048
@@ -86,6 +87,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
+        give_back()
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.arrays import give_back
 from tidemart.llm.components import connected_components, stored
 
 HASH_SEED = 42
@@ -48,6 +49,7 @@ def fingerprints(documents: DataFrame, key: str = "doc_id", text: str = "text",
             values = [fingerprint(x.as_py() or b"", shingle) for x in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(np.array(values, np.uint64).view(np.int64))], ["key", "fingerprint"])
+            give_back()
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, "key long, fingerprint long")
 

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tidemart.llm import arrays
 from tidemart.llm.components import stored
 
-MAX_EXAMPLES = 4000
+MAX_EXAMPLES = 3000
 NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 3
-LIGHT = 0.02  # of a cosine, which the words looked up last can add together
+LIGHT = 0.01  # of a cosine, which the words looked up last can add together
 VOTE_POWER = 2
 PRIOR_WEIGHT = 0.002
 
@@ -134,10 +134,12 @@ class ExampleIndex:
             return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
         ahead = bounds >= np.partition(bounds, -FIRST_BLOCKS)[-FIRST_BLOCKS] if len(bounds) > FIRST_BLOCKS else bounds >= 0
         scores = scores_in(ahead)
-        more = ~ahead & (bounds >= worst(scores) - 1e-12)
+        least = worst(scores)
+        more = ~ahead & (bounds >= least - 1e-12)
         if more.any():
             scores += scores_in(more)
-        least = worst(scores) - spare - 1e-12
+            least = worst(scores)
+        least -= spare + 1e-12
         if not len(light):
             near = np.flatnonzero((scores > 0) & (scores >= least))
             return near, scores[near]
