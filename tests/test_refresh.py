@@ -14,6 +14,7 @@ from tidemart.plans.details import ORDER_FACT_COLUMNS
 from tidemart.plans.warehouse import Warehouse
 from tidemart.sources.tables import Tables
 from tidemart.streaming.details import CLIP_FACTS, OrderTables
+from tidemart.streaming.mart import DailyMartStore
 from tidemart.streaming.partitions import PartitionedTable
 
 
@@ -114,3 +115,11 @@ def test_an_update_leaves_partitions_without_matches_alone(spark, tmp_path):
         assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "a", 1), (1, "b", 20), (2, "a", 3), (3, None, 4)]
     assert kept and all(p.exists() for p in kept)
     assert table.update_where(2, F.col("name") == "z", {"n": 0}) == []
+
+
+def test_a_restated_day_is_one_file(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("date_add(date'2024-01-01', cast(id % 10 as int)) order_date", "id")
+    mart = DailyMartStore(spark, str(tmp_path))
+    mart.restate(rows, dt.date(2024, 1, 1), 0)
+    assert len(list(tmp_path.glob("data/order_date=*/*.parquet"))) == 10
+    assert mart.read(rows.schema).count() == 400

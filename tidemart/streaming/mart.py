@@ -43,8 +43,9 @@ class DailyMartStore:
         from_day = from_day or dt.date.max
         rebuilt = full.where((F.col("order_date") >= F.lit(from_day)) | F.col("order_date").isNull()).persist()
         try:
-            (rebuilt.write.option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
-             .mode("overwrite").parquet(self.data))
+            # Rows of a day meet in one task first: else every task writes a small file for every day.
+            (rebuilt.hint("rebalance", "order_date").write.option("partitionOverwriteMode", "dynamic")
+             .partitionBy("order_date").mode("overwrite").parquet(self.data))
             new_days = rebuilt.select("order_date").distinct()
             prev = self.live_days(before_version=version)
             if prev is not None:
