@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemart import jobs
-from tidemart.plans import ingest
+from tidemart.plans import ingest, ownership
 from tidemart.sources import grids
 from tidemart.sources.schemas import ORDER_FEED
 from tidemart.sources.tables import Tables
@@ -78,6 +78,13 @@ def test_refresh_daily_mart_equals_batch_mart(spark, small):
     same(jobs.refresh_daily_mart(spark, small, max_files=9), jobs.daily_sales(spark, small))
 
 
+def test_refresh_daily_mart_finds_owners_once_for_all_batches(spark, small, monkeypatch):
+    build, calls = ownership.item_ownership, []
+    monkeypatch.setattr(ownership, "item_ownership", lambda *args: calls.append(1) or build(*args))
+    jobs.refresh_daily_mart(spark, small, max_files=60)
+    assert len(calls) == 2  # once for the batches, once for the schema of the result
+
+
 def test_export_ingest_loads_each_file_once(spark, small):
     grid = Tables(spark, small)["grid_rows"]
     job = export_ingest.ExportIngest(spark, fresh_dir())

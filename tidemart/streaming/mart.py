@@ -64,6 +64,10 @@ class DailyMartStore:
         return data.join(F.broadcast(days), cond, "left_semi").select(*schema.names)
 
 
+# What the daily mart joins to the orders; a run computes it once, for all its batches.
+MART_INPUTS = ("account_dim", "rate_overrides", "item_ownership", "clip_order_ids")
+
+
 def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame, broker_stream: DataFrame,
                        state: str, checkpoint: str, as_of: dt.date, buckets: int = BUCKETS) -> DailyMartStore:
     """Merge both order feeds per micro-batch and restate the mart from the earliest business day concerned.
@@ -77,10 +81,12 @@ def refresh_daily_mart(spark: SparkSession, root: str, order_stream: DataFrame,
     orders = OrderTables(spark, f"{state}/orders", buckets=buckets)
     mart = DailyMartStore(spark, f"{state}/mart")
     tables = Tables(spark, root)
+    others = Warehouse(spark, root, as_of, tables=tables, materialize=frozenset(MART_INPUTS))
 
     def restate(batch: int, day: dt.date | None) -> None:
         w = Warehouse(spark, root, as_of, tables=tables, overrides={
-            "seller_snapshot": orders.read("sellers"), "broker_snapshot": orders.read("brokers")})
+            "seller_snapshot": orders.read("sellers"), "broker_snapshot": orders.read("brokers"),
+            **{name: getattr(others, name) for name in MART_INPUTS}})
         mart.restate(w.daily_sales, day, batch)
     follow_orders(orders, order_stream, broker_stream, checkpoint, restate)
     return mart
