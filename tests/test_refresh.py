@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,18 @@ def test_a_restated_day_is_one_file(spark, tmp_path):
     mart.restate(rows, dt.date(2024, 1, 1), 0)
     assert len(list(tmp_path.glob("data/order_date=*/*.parquet"))) == 10
     assert mart.read(rows.schema).count() == 400
+
+
+def test_a_large_feed_lands_as_one_file_for_each_small_day(spark, small):
+    feed = Tables(spark, small)["order_feed"].repartition(8)
+    size, partitions = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name) for name in (size, partitions)}
+    spark.conf.set(size, "20k")
+    spark.conf.set(partitions, "2")
+    try:
+        landed = jobs._land_feed(spark, feed, "orders")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = list(Path(landed).glob("land_day=*/part-*"))
+    assert len(files) == len({f.parent for f in files}) > 100

@@ -54,8 +54,11 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/staged={batch}")
 
     def publish(self, batch: int) -> None:
-        """Overwrite the partitions of a batch; repeating it changes nothing."""
-        (self.staged(batch).hint("rebalance", self.by).write.option("partitionOverwriteMode", "dynamic")
+        """Overwrite the partitions of a batch; repeating it changes nothing.
+
+        The copy is not shuffled again: a partition gets a file from each task that reads it.
+        """
+        (self.staged(batch).write.option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy(self.by).mode("overwrite").parquet(f"{self.root}/table"))
 
     def update_where(self, batch: int, predicate: Column, values: dict) -> list:

@@ -49,7 +49,7 @@ def list_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
 def write_version(df: DataFrame, root: str, prefix: str, version: int, fmt: str = "parquet") -> str:
     """Write ``df`` as version ``version`` (overwriting a partial or replayed write of that version)."""
     path = f"{root}/{prefix}={version}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").option("compression", "zstd").format(fmt).save(path)
     return path
 
 
