@@ -32,6 +32,15 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(documents(spark), empty).collect()} == {"und"}
 
 
+def test_doubt_is_judged_by_every_row(spark):
+    # Made up: one odd text stands in a third of the rows.
+    train = [(speech("aa", i), "aa") for i in range(40)] + [("zq xw vk " * 4, "aa")] * 20
+    rows = spark.createDataFrame(train, "text string, lang string")
+    model = language.train(rows)
+    own = np.array([r.entropies[0] for r in model.entropies(rows, "lang", "text").collect()])
+    assert abs(model.limits[0] - (np.quantile(own, 0.99, method="inverted_cdf") + 3 * own.std())) < 0.005
+
+
 @dataclass
 class PlainModel:
     """Log-probabilities by order: sorted gram keys with a column per language, and back-off weights by context."""
