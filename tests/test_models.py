@@ -30,17 +30,19 @@ def test_supplier_ownership_periods(spark):
 
 def test_daily_measures_of_one_group(spark):
     t = dt.datetime(2024, 3, 2, 10)
-    rows = [("o1", "a", "i", "T", 1, "settled", D("100"), t, t, D("9"), None),
-            ("o2", "a", "i", "T", 2, "invalid", D("50"), t, None, D("0"), None),
-            ("o3", "a", "i", "T", 3, "paid", D("30"), t, None, D("2.7"), D("1"))]
+    rows = [("o1", "a", "i", "T", 1, "settled", D("100"), t, t, D("9"), None, D("9"), D("2")),
+            ("o2", "a", "i", "T", 2, "invalid", D("50"), t, None, D("0"), None, D("4"), D("3")),
+            ("o3", "a", "i", "T", 3, "paid", D("30"), t, None, D("2.7"), D("1"), None, None)]
     facts = spark.createDataFrame(rows, "o_id string, account_id string, item_id string, item_title string, "
                                   "num int, order_status string, order_trade_amount decimal(20,5), "
                                   "order_create_time timestamp_ntz, send_time timestamp_ntz, "
-                                  "estimated_income decimal(20,5), estimated_service_income decimal(20,5)")
+                                  "estimated_income decimal(20,5), estimated_service_income decimal(20,5), "
+                                  "settlement_amount decimal(20,5), broker_settlement_amount decimal(20,5)")
     r = marts.aggregate_daily(facts, dt.date(2024, 6, 20)).first()
     assert (r.origin_gmv, r.origin_order_number, r.origin_item_number) == (D("180"), 3, 6)
     assert (r.final_gmv, r.final_order_number, r.final_item_number) == (D("130"), 2, 4)
     assert (r.settlement_gmv, r.settlement_order_number, r.settlement_income) == (D("100"), 1, D("9"))
+    assert r.settlement_service_income == D("2")
     assert r.send_order_number == 1 and r.estimated_income == D("11.7") and r.estimated_service_income == D("1")
     assert r.order_date == dt.date(2024, 3, 2)
 
