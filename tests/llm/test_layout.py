@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tidemart.llm import packing, page_text, repeats
+from tidemart.session import checkpoint_root
 
 PAGES = {
     "<html><head><title>x</title><style>p{}</style><script>var t='</p>'</script></head><body><nav><a>Home</a></nav>"
@@ -69,6 +71,27 @@ def test_articles_in_wrappers_and_copies_keep_their_text(spark):
     assert all(got[i] == words(i) + "\n" + words(i // 2) for i in range(6, 20))
 
 
+def test_texts_are_not_kept_on_disk(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, f"http://h{i % 3}.org/", f"<article><p>{rng.bytes(2000).hex()}</p></article>") for i in range(300)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    out = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {(r.page_id, r.n_chars) for r in out.collect()} == {(i, 4000) for i in range(300)}
+    assert sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - before) < 100_000
+
+
+@pytest.mark.parametrize("share", [0, 1])
+def test_hosts_in_one_task_or_many_lose_the_same_boilerplate(spark, monkeypatch, share):
+    monkeypatch.setattr(page_text, "TASK_SHARE", share)
+    menu = "Our menu of made up words has more than ten of them in all"
+    rows = [(i, f"http://h{i % 4}.org/", f"<div>own{i} {menu} {prose(i, 20)}</div><p>Top</p>") for i in range(40)]
+    rows += [(i, "http://few.org/", f"<div>own{i} {menu}</div><p>Top</p>") for i in (40, 41)]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert got == {i: " ".join(f"own{i} {prose(i, 20)}".split()) if i < 40 else f"own{i} {menu}\nTop" for i in range(42)}
+
+
 def plain_removal(texts):
     seen, out = set(), []
     for text in texts:
